@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Options
-from ..operators import baselines, changes, deltas, profiles, templates, verdicts
+from ..operators import baselines, changes, consistency, deltas, history, profiles, templates, verdicts
 from ..operators import notifications as notes
+from ..sources import archives
 from ..sources import lines as line_source
+from ..sources import reports as report_source
 from ..sources import runs as run_source
 from ..sources import sinks
-from ..session import run_dir
+from ..session import checkpoint_dir, run_dir
 from ..tables import Tables
 from .context import RunDiff
 
@@ -282,3 +284,79 @@ def upsert_notifications(spark: SparkSession, root: str) -> DataFrame:
     accepted = v.where(F.col("reject_reason").isNull())
     snap = notes.upsert_notifications(Tables(spark, root).posted_messages, accepted)
     return sinks.write_table(snap, run_dir(spark, "notifications"))
+
+
+# ---------------------------------------------------------------- history reports
+
+
+def workflow_health_daily(spark: SparkSession, root: str) -> DataFrame:
+    d = _diff(spark, root)
+    return history.workflow_health_daily(d.verdicts, d.runs)
+
+
+def cold_start_reasons(spark: SparkSession, root: str) -> DataFrame:
+    d = _diff(spark, root)
+    return history.cold_start_reasons(d.resolved, d.runs)
+
+
+def baseline_fanout(spark: SparkSession, root: str) -> DataFrame:
+    d = _diff(spark, root)
+    return history.baseline_fanout(d.resolved, d.runs, d.verdicts)
+
+
+def error_pattern_history(spark: SparkSession, root: str) -> DataFrame:
+    d = _diff(spark, root)
+    return history.error_pattern_history(d.classified, d.runs)
+
+
+def baseline_lineage(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_dir(spark)
+    return history.baseline_lineage(_diff(spark, root).resolved)
+
+
+def approx_distinct_templates(spark: SparkSession, root: str) -> DataFrame:
+    d = _diff(spark, root)
+    return history.approx_distinct_templates(d.profile_rows, d.runs, d.opts.distinct_rsd)
+
+
+def approx_log_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    d = _diff(spark, root)
+    return history.approx_log_length_quantiles(d.runs, d.stats, d.opts.quantile_accuracy)
+
+
+def daily_template_diffs(spark: SparkSession, root: str) -> DataFrame:
+    return history.daily_template_diffs(_diff(spark, root).templated)
+
+
+# ---------------------------------------------------------------- stored logs and reports
+
+
+def read_log_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of every readable stored archive; unreadable or empty ones are listed with a reason."""
+    t = Tables(spark, root)
+    base = run_dir(spark, "archives")
+    parsed = sinks.write_table(archives.parse_archives(t.log_archives, t.artifacts), f"{base}/parsed")
+    sinks.write_table(archives.archive_problems(parsed), f"{base}/problems")
+    return archives.read_log_archives(parsed)
+
+
+def archive_log_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Does each readable archive hold the same log as the line table for its run?"""
+    t = Tables(spark, root)
+    arch = archives.read_log_archives(archives.parse_archives(t.log_archives, t.artifacts))
+    return consistency.archive_log_consistency(arch, line_source.clean_lines(t.log_lines), DEFAULT.block_size)
+
+
+def read_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Readable stored reports; the unreadable ones are quarantined with their report_id."""
+    parsed = report_source.parse_reports(Tables(spark, root).stored_reports)
+    sinks.write_table(report_source.unreadable_reports(parsed), run_dir(spark, "reports_quarantine"))
+    return report_source.read_reports(parsed)
+
+
+def read_report_changes(spark: SparkSession, root: str) -> DataFrame:
+    return report_source.read_report_changes(report_source.parse_reports(Tables(spark, root).stored_reports))
+
+
+def report_kind_counts(spark: SparkSession, root: str) -> DataFrame:
+    return report_source.report_kind_counts(read_report_changes(spark, root))

@@ -245,7 +245,7 @@ verdicts AS (
 
 
 def _with(ctes: str, body: str) -> str:
-    return "WITH " + ctes.strip() + "\n" + body.strip() + "\n"
+    return "WITH RECURSIVE " + ctes.strip() + "\n" + body.strip() + "\n"
 
 
 INGEST_LOG_LINES_SQL = _with(_LINES, "SELECT run_id, line_no, ts, line FROM lines")
@@ -389,3 +389,34 @@ def all_statements() -> dict[str, str]:
         if name.endswith("_SQL") and isinstance(value, str):
             out[name[: -len("_SQL")].lower()] = value
     return out
+
+DAILY_TEMPLATE_DIFFS_SQL = _with(
+    _TEMPLATED + r""",
+day_counts AS (
+  SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, template_id, count(*)::BIGINT AS n
+  FROM templated WHERE ts IS NOT NULL GROUP BY ALL
+),
+bounds AS (SELECT min(day) AS first_day, max(day) AS last_day FROM day_counts),
+keyed AS (
+  SELECT day AS d, template_id FROM day_counts
+  UNION SELECT CAST(day + INTERVAL 1 DAY AS DATE) AS d, template_id FROM day_counts
+)""",
+    "SELECT CAST(k.d AS TIMESTAMP) AT TIME ZONE 'UTC' AS window_start, k.template_id, "
+    "coalesce(p.n, 0)::BIGINT AS previous_count, coalesce(c.n, 0)::BIGINT AS current_count, "
+    "(coalesce(c.n, 0) - coalesce(p.n, 0))::BIGINT AS delta "
+    "FROM keyed k CROSS JOIN bounds b "
+    "LEFT JOIN day_counts c ON c.day = k.d AND c.template_id = k.template_id "
+    "LEFT JOIN day_counts p ON p.day = CAST(k.d - INTERVAL 1 DAY AS DATE) AND p.template_id = k.template_id "
+    "WHERE k.d > b.first_day AND k.d <= b.last_day",
+)
+
+BASELINE_LINEAGE_SQL = _with(
+    _RESOLVED + r""",
+chain AS (
+  SELECT run_id, run_id AS at_run, 0 AS steps FROM resolved
+  UNION ALL
+  SELECT c.run_id, r.baseline_run_id, c.steps + 1
+  FROM chain c JOIN resolved r ON r.run_id = c.at_run WHERE r.baseline_run_id IS NOT NULL
+)""",
+    "SELECT run_id, max(steps)::BIGINT AS depth, arg_max(at_run, steps) AS root_run_id FROM chain GROUP BY run_id",
+)
