@@ -142,7 +142,7 @@ def line_references(ranked: DataFrame, templated: DataFrame, cap: int) -> DataFr
     shuffle as well as after it, so a template covering a third of a huge run
     still ships at most ``cap`` rows per task.
     """
-    keys = ranked.select("run_id", "template_id").unionByName(
+    keys = ranked.select(F.col("current_run_id").alias("run_id"), "template_id").unionByName(
         ranked.select(F.col("baseline_run_id").alias("run_id"), "template_id")
     ).distinct()
     lines = templated.select("run_id", "line_no", "template_id").join(keys, ["run_id", "template_id"], "left_semi")
@@ -153,13 +153,13 @@ def line_references(ranked: DataFrame, templated: DataFrame, cap: int) -> DataFr
         .groupBy("run_id", "template_id")
         .agg(F.array_sort(F.collect_list("line_no")).alias("refs"))
     )
-    cur = refs.select("run_id", "template_id", F.col("refs").alias("changed_line_refs"))
+    cur = refs.select(F.col("run_id").alias("current_run_id"), "template_id", F.col("refs").alias("changed_line_refs"))
     prev = refs.select(F.col("run_id").alias("baseline_run_id"), "template_id", F.col("refs").alias("baseline_line_refs"))
     empty = F.array().cast("array<bigint>")
     return (
-        ranked.select("run_id", "rank", "template_id", "baseline_run_id")
+        ranked.select("run_id", "rank", "template_id", "baseline_run_id", "current_run_id")
         .join(prev, ["baseline_run_id", "template_id"], "left")
-        .join(cur, ["run_id", "template_id"], "left")
+        .join(cur, ["current_run_id", "template_id"], "left")
         .select(
             "run_id", "rank", "template_id",
             F.coalesce("baseline_line_refs", empty).alias("baseline_line_refs"),

@@ -15,19 +15,31 @@ from pyspark.sql import functions as F
 
 
 def paired(resolved: DataFrame) -> DataFrame:
-    """Pairs that have a baseline: run_id (current side) and baseline_run_id (previous side)."""
-    return resolved.where(F.col("baseline_run_id").isNotNull()).select("run_id", "baseline_run_id")
+    """Pairs that have a baseline.  ``run_id`` keys the pair and is also its current
+    side (``current_run_id``); ``baseline_run_id`` is the previous side."""
+    return resolved.where(F.col("baseline_run_id").isNotNull()).select(
+        "run_id", F.col("run_id").alias("current_run_id"), "baseline_run_id"
+    )
+
+
+def user_pairs(pairs: DataFrame) -> DataFrame:
+    """User-chosen pairs (pair_id, baseline_run_id, run_id) in the shape the pair
+    operators take: the pair key in ``run_id`` and the current side in ``current_run_id``."""
+    return pairs.select(
+        F.col("pair_id").alias("run_id"), F.col("run_id").alias("current_run_id"), "baseline_run_id"
+    )
 
 
 def pair_sizes(pairs: DataFrame, stats: DataFrame) -> DataFrame:
     """Lines on each side of each pair (0 for an empty log)."""
-    cur = stats.select("run_id", F.col("lines_observed").alias("current_lines"))
+    cur = stats.select(F.col("run_id").alias("current_run_id"), F.col("lines_observed").alias("current_lines"))
     prev = stats.select(F.col("run_id").alias("baseline_run_id"), F.col("lines_observed").alias("previous_lines"))
     return (
-        pairs.join(cur, "run_id", "left")
+        pairs.join(cur, "current_run_id", "left")
         .join(prev, "baseline_run_id", "left")
         .select(
             "run_id",
+            "current_run_id",
             "baseline_run_id",
             F.coalesce("previous_lines", F.lit(0)).cast("long").alias("previous_lines"),
             F.coalesce("current_lines", F.lit(0)).cast("long").alias("current_lines"),
@@ -37,13 +49,14 @@ def pair_sizes(pairs: DataFrame, stats: DataFrame) -> DataFrame:
 
 def _two_sides(sized_pairs: DataFrame, items: DataFrame, item_keys: list[str], measures: list[str]) -> DataFrame:
     """Union of the current-side and previous-side rows of ``items`` for every pair."""
-    cur = sized_pairs.join(items, "run_id", "inner").select(
-        "run_id", "baseline_run_id", "previous_lines", "current_lines", *item_keys,
+    cur_items = items.withColumnRenamed("run_id", "current_run_id")
+    cur = sized_pairs.join(cur_items, "current_run_id", "inner").select(
+        "run_id", "current_run_id", "baseline_run_id", "previous_lines", "current_lines", *item_keys,
         *[F.col(m).alias(f"cur_{m}") for m in measures], *[F.lit(None).cast(items.schema[m].dataType).alias(f"prev_{m}") for m in measures],
     )
     prev_items = items.withColumnRenamed("run_id", "baseline_run_id")
     prev = sized_pairs.join(prev_items, "baseline_run_id", "inner").select(
-        "run_id", "baseline_run_id", "previous_lines", "current_lines", *item_keys,
+        "run_id", "current_run_id", "baseline_run_id", "previous_lines", "current_lines", *item_keys,
         *[F.lit(None).cast(items.schema[m].dataType).alias(f"cur_{m}") for m in measures], *[F.col(m).alias(f"prev_{m}") for m in measures],
     )
     return cur.unionByName(prev)
@@ -59,6 +72,7 @@ def template_deltas(sized_pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     both = _two_sides(sized_pairs, items, ["template_id"], ["n", "template", "is_error"])
     agg = both.groupBy("run_id", "template_id").agg(
         F.first("baseline_run_id").alias("baseline_run_id"),
+        F.first("current_run_id").alias("current_run_id"),
         F.coalesce(F.sum("prev_n"), F.lit(0)).cast("long").alias("previous_count"),
         F.coalesce(F.sum("cur_n"), F.lit(0)).cast("long").alias("current_count"),
         F.first("previous_lines").alias("previous_lines"),
@@ -77,6 +91,7 @@ def template_deltas(sized_pairs: DataFrame, profiles: DataFrame) -> DataFrame:
         prev_f.alias("previous_frequency"),
         cur_f.alias("current_frequency"),
         "baseline_run_id",
+        "current_run_id",
         "previous_lines",
         "current_lines",
         "template",

@@ -67,6 +67,33 @@ VALIDATION_COLUMNS = ("run_id", "created_at", "body_sha256", "reject_reason", "p
 NOTIFICATION_COLUMNS = ("surface", "target", "run_id", "created_at", "body", "source")
 
 
+def _merge(both: DataFrame) -> DataFrame:
+    order = F.struct("created_at", "run_id", "_incoming", F.coalesce("_mid", F.lit(-1).cast("long")), "body")
+    row = F.struct("run_id", "created_at", "body", "source", "_mid")
+    return (
+        both.groupBy("surface", "target")
+        .agg(F.max_by(row, order).alias("_w"))
+        .select("surface", "target", "_w.run_id", "_w.created_at", "_w.body", "_w.source", F.col("_w._mid").alias("message_id"))
+    )
+
+
+def _incoming_rows(incoming: DataFrame) -> DataFrame:
+    return incoming.select(
+        "surface", "target", "run_id", "created_at", "body",
+        F.lit("incoming").alias("source"), F.lit(1).alias("_incoming"), F.lit(None).cast("long").alias("_mid"),
+    )
+
+
+def merge_notifications(state: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Fold accepted messages into a notifications state that keeps ``source`` and
+    ``message_id``; the result is the same as one upsert over all messages so far."""
+    s = state.select(
+        "surface", "target", "run_id", "created_at", "body", "source",
+        F.when(F.col("source") == "incoming", 1).otherwise(0).alias("_incoming"), F.col("message_id").cast("long").alias("_mid"),
+    )
+    return _merge(s.unionByName(_incoming_rows(incoming)))
+
+
 def upsert_notifications(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """One current message per (surface, target).
 
@@ -80,15 +107,4 @@ def upsert_notifications(existing: DataFrame, incoming: DataFrame) -> DataFrame:
         "surface", "target", "run_id", "created_at", "body",
         F.lit("existing").alias("source"), F.lit(0).alias("_incoming"), F.col("message_id").cast("long").alias("_mid"),
     )
-    i = incoming.select(
-        "surface", "target", "run_id", "created_at", "body",
-        F.lit("incoming").alias("source"), F.lit(1).alias("_incoming"), F.lit(None).cast("long").alias("_mid"),
-    )
-    both = e.unionByName(i)
-    order = F.struct("created_at", "run_id", "_incoming", F.coalesce("_mid", F.lit(-1).cast("long")), "body")
-    row = F.struct("run_id", "created_at", "body", "source")
-    return (
-        both.groupBy("surface", "target")
-        .agg(F.max_by(row, order).alias("_w"))
-        .select("surface", "target", "_w.run_id", "_w.created_at", "_w.body", "_w.source")
-    )
+    return _merge(e.unionByName(_incoming_rows(incoming))).select(*NOTIFICATION_COLUMNS)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +17,20 @@ from ..config import DEFAULT, Options
 from ..operators import baselines, changes, deltas, profiles, sequences, templates, verdicts
 from ..sources import lines as line_source
 from ..sources import runs as run_source
+from ..sources import sinks
 from ..tables import Tables
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    """Mark a shared intermediate for reuse within and across jobs.
+
+    Spark matches cached plans by their content, so two jobs over the same
+    inputs share one copy.  Spilled blocks live on executor disks; a lost
+    executor's blocks are recomputed from the plan.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 class RunDiff:
     """Every run of the history compared with its last green run.
 
@@ -34,12 +46,14 @@ class RunDiff:
         artifacts: DataFrame | None = None,
         options: Options = DEFAULT,
         probe_runs: DataFrame | None = None,
+        user_pairs: DataFrame | None = None,
     ):
         self.log_lines = log_lines
         self.workflow_runs = workflow_runs
         self.artifacts = artifacts
         self.opts = options
         self.probe_runs = probe_runs
+        self.user_pairs = user_pairs
 
     @classmethod
     def load(cls, spark: SparkSession, root: str, options: Options = DEFAULT) -> "RunDiff":
@@ -49,24 +63,31 @@ class RunDiff:
     # lines and templates
     @cached_property
     def lines(self) -> DataFrame:
-        return line_source.clean_lines(self.log_lines)
+        raw = self.log_lines
+        if self.probe_runs is not None:
+            # Only the probes and their candidate baselines need their logs read.
+            needed = self.probes.select("run_id").unionByName(
+                self.candidates.select(F.col("candidate_run_id").alias("run_id"))
+            )
+            raw = raw.join(needed.where(F.col("run_id").isNotNull()).distinct(), "run_id", "left_semi")
+        return line_source.clean_lines(raw)
 
     @cached_property
     def templated(self) -> DataFrame:
-        return templates.extract_templates(self.lines)
+        return _kept(templates.extract_templates(self.lines))
 
     @cached_property
     def profile_rows(self) -> DataFrame:
-        return profiles.profile_rows(self.templated)
+        return _kept(profiles.profile_rows(self.templated))
 
     @cached_property
     def stats(self) -> DataFrame:
-        return profiles.run_stats(self.profile_rows)
+        return _kept(profiles.run_stats(self.profile_rows))
 
     # runs and pairs
     @cached_property
     def runs(self) -> DataFrame:
-        return run_source.normalize_runs(self.workflow_runs)
+        return _kept(run_source.normalize_runs(self.workflow_runs))
 
     @cached_property
     def probes(self) -> DataFrame:
@@ -85,18 +106,22 @@ class RunDiff:
     def resolved(self) -> DataFrame:
         if self.artifacts is None:
             raise ValueError("baseline resolution needs the artifacts table")
-        return baselines.resolve_baselines(
-            self.probes, self.candidates, self.artifacts, self.stats.select("run_id"), self.opts.baseline_artifact_name
+        return _kept(
+            baselines.resolve_baselines(
+                self.probes, self.candidates, self.artifacts, self.stats.select("run_id"), self.opts.baseline_artifact_name
+            )
         )
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return deltas.pair_sizes(deltas.paired(self.resolved), self.stats)
+        if self.user_pairs is not None:
+            return _kept(deltas.pair_sizes(deltas.user_pairs(self.user_pairs), self.stats))
+        return _kept(deltas.pair_sizes(deltas.paired(self.resolved), self.stats))
 
     # template comparison
     @cached_property
     def deltas(self) -> DataFrame:
-        return deltas.template_deltas(self.pairs, self.profile_rows)
+        return _kept(deltas.template_deltas(self.pairs, self.profile_rows))
 
     @cached_property
     def divergences(self) -> DataFrame:
@@ -104,7 +129,7 @@ class RunDiff:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return changes.classify_changes(self.deltas, self.opts)
+        return _kept(changes.classify_changes(self.deltas, self.opts))
 
     @cached_property
     def ranked(self) -> DataFrame:
@@ -117,7 +142,7 @@ class RunDiff:
 
     @cached_property
     def transitions(self) -> DataFrame:
-        return sequences.transition_probabilities(self.ngrams)
+        return _kept(sequences.transition_probabilities(self.ngrams))
 
     @cached_property
     def entropies(self) -> DataFrame:
@@ -125,7 +150,7 @@ class RunDiff:
 
     @cached_property
     def bigrams(self) -> DataFrame:
-        return deltas.bigram_deltas(self.pairs, self.transitions)
+        return _kept(deltas.bigram_deltas(self.pairs, self.transitions))
 
     @cached_property
     def rate_changes(self) -> DataFrame:
@@ -150,5 +175,17 @@ class RunDiff:
     def described(self) -> DataFrame:
         return changes.describe_changes(self.ranked)
 
+    def store(self, name: str, path: str, columns: tuple[str, ...] | None = None, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Write intermediate ``name`` to ``path`` and use the written table from now on.
+
+        Later steps then read the table instead of recomputing its plan, so the
+        lineage is cut at every stored step and a failure re-runs one step only.
+        """
+        df = getattr(self, name)
+        stored = sinks.write_table(df.select(*columns) if columns else df, path, partition_by)
+        if columns is None:
+            self.__dict__[name] = stored
+        return stored
+
     def with_runs(self, df: DataFrame, cols: tuple[str, ...] = ("workflow_id", "created_at")) -> DataFrame:
         return df.join(self.runs.select("run_id", *cols), "run_id", "inner")

@@ -8,24 +8,38 @@ wrote, read back.
 
 from __future__ import annotations
 
-import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Options
-from ..operators import baselines, changes, consistency, deltas, history, profiles, templates, verdicts
+from ..operators import baselines, changes, consistency, deltas, history, profiles, render, templates, verdicts
 from ..operators import notifications as notes
 from ..sources import archives
 from ..sources import lines as line_source
 from ..sources import reports as report_source
 from ..sources import runs as run_source
 from ..sources import sinks
-from ..session import checkpoint_dir, run_dir
+from ..session import configure, run_dir
+from ..streaming import ingest, run_diffs, window_diffs
+from ..streaming import notifications as stream_notes
 from ..tables import Tables
 from .context import RunDiff
 
 
+def job(fn):
+    """Mark a job: it pins the session settings the library relies on (UTC, adaptive
+    execution) before building its plan."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, root: str, *args, **kwargs) -> DataFrame:
+        configure(spark)
+        return fn(spark, root, *args, **kwargs)
+
+    return run
+
+
 def _diff(spark: SparkSession, root: str, options: Options = DEFAULT) -> RunDiff:
     return RunDiff.load(spark, root, options)
 
@@ -33,6 +47,7 @@ def _diff(spark: SparkSession, root: str, options: Options = DEFAULT) -> RunDiff
 # ---------------------------------------------------------------- lines and runs
 
 
+@job
 def ingest_log_lines(spark: SparkSession, root: str) -> DataFrame:
     """Clean lines table, written partitioned by run bucket; reports replays dropped."""
     out = run_dir(spark, "lines")
@@ -43,6 +58,7 @@ def ingest_log_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out).select(*line_source.LINE_COLUMNS)
 
 
+@job
 def normalize_runs(spark: SparkSession, root: str) -> DataFrame:
     """Clean run table, written to the warehouse; unreadable payloads are quarantined."""
     raw = Tables(spark, root).workflow_runs
@@ -51,6 +67,7 @@ def normalize_runs(spark: SparkSession, root: str) -> DataFrame:
     return sinks.write_table(run_source.normalize_runs(raw).select(*run_source.RUN_COLUMNS), f"{base}/runs")
 
 
+@job
 def orphan_log_lines(spark: SparkSession, root: str) -> DataFrame:
     """Runs that have log lines but no run record."""
     t = Tables(spark, root)
@@ -70,37 +87,44 @@ def orphan_log_lines(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- templates and profiles
 
 
+@job
 def extract_templates(spark: SparkSession, root: str) -> DataFrame:
     return _diff(spark, root).templated.select("run_id", "line_no", "template", "template_id", "is_error")
 
 
+@job
 def template_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Per-run template histogram, written as the profiles table."""
     rows = _diff(spark, root).profile_rows
     return sinks.write_table(profiles.template_profiles(rows), run_dir(spark, "profiles"))
 
 
+@job
 def template_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Template dictionary over all logs, written as a table."""
     cat = templates.template_catalog(_diff(spark, root).profile_rows)
     return sinks.write_table(cat, run_dir(spark, "templates"))
 
 
+@job
 def input_provenance(spark: SparkSession, root: str) -> DataFrame:
     d = _diff(spark, root)
     return profiles.input_provenance(d.runs, d.stats)
 
 
+@job
 def template_ngrams(spark: SparkSession, root: str) -> DataFrame:
     return _diff(spark, root).ngrams
 
 
+@job
 def transition_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Transition table, written to the warehouse."""
     t = _diff(spark, root).transitions.select("run_id", "src", "dst", "n", "probability")
     return sinks.write_table(t, run_dir(spark, "transitions"))
 
 
+@job
 def branching_entropy(spark: SparkSession, root: str) -> DataFrame:
     return _diff(spark, root).entropies.select("run_id", "src", "n_out", "entropy_bits")
 
@@ -108,16 +132,19 @@ def branching_entropy(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- baselines
 
 
+@job
 def last_green_runs(spark: SparkSession, root: str) -> DataFrame:
     d = _diff(spark, root)
     return d.candidates
 
 
+@job
 def resolve_baselines(spark: SparkSession, root: str) -> DataFrame:
     """Pairs table: every run with its baseline or a cold-start reason."""
     return sinks.write_table(_diff(spark, root).resolved, run_dir(spark, "pairs"))
 
 
+@job
 def publish_baselines(spark: SparkSession, root: str, retention_days: int = DEFAULT.retention_days) -> DataFrame:
     """Store each eligible run's log as a future baseline.
 
@@ -133,6 +160,7 @@ def publish_baselines(spark: SparkSession, root: str, retention_days: int = DEFA
     return sinks.write_table(stored, f"{base}/index")
 
 
+@job
 def expire_baselines(spark: SparkSession, root: str, as_of: str = "2026-06-09T00:00:00Z") -> DataFrame:
     return baselines.expire_baselines(Tables(spark, root).artifacts, as_of)
 
@@ -140,38 +168,47 @@ def expire_baselines(spark: SparkSession, root: str, as_of: str = "2026-06-09T00
 # ---------------------------------------------------------------- deltas
 
 
+@job
 def template_deltas(spark: SparkSession, root: str) -> DataFrame:
     return _diff(spark, root).deltas.select(*deltas.TEMPLATE_DELTA_COLUMNS)
 
 
+@job
 def kl_divergence(spark: SparkSession, root: str) -> DataFrame:
     return _diff(spark, root).divergences.select("run_id", "kl_divergence")
 
 
+@job
 def js_stability(spark: SparkSession, root: str) -> DataFrame:
     return _diff(spark, root).divergences.select("run_id", "js_divergence", "stability_score")
 
 
+@job
 def new_templates(spark: SparkSession, root: str) -> DataFrame:
     return deltas.new_templates(_diff(spark, root).deltas)
 
 
+@job
 def vanished_templates(spark: SparkSession, root: str) -> DataFrame:
     return deltas.vanished_templates(_diff(spark, root).deltas)
 
 
+@job
 def new_ngrams(spark: SparkSession, root: str) -> DataFrame:
     return deltas.new_ngrams(_diff(spark, root).bigrams)
 
 
+@job
 def vanished_ngrams(spark: SparkSession, root: str) -> DataFrame:
     return deltas.vanished_ngrams(_diff(spark, root).bigrams)
 
 
+@job
 def ngram_rate_changes(spark: SparkSession, root: str) -> DataFrame:
     return _diff(spark, root).rate_changes
 
 
+@job
 def branching_deltas(spark: SparkSession, root: str) -> DataFrame:
     return _diff(spark, root).branching
 
@@ -179,25 +216,30 @@ def branching_deltas(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- changes
 
 
+@job
 def classify_changes(spark: SparkSession, root: str) -> DataFrame:
     return _diff(spark, root).classified.select(*changes.CLASSIFIED_COLUMNS)
 
 
+@job
 def new_error_patterns(spark: SparkSession, root: str) -> DataFrame:
     c = changes.significant_of_kind(_diff(spark, root).classified, "new_error_pattern")
     return c.select("run_id", "template_id", "current_count", "severity", "polarity", "significance")
 
 
+@job
 def escalated_patterns(spark: SparkSession, root: str) -> DataFrame:
     c = changes.significant_of_kind(_diff(spark, root).classified, "escalated_pattern")
     return c.select("run_id", "template_id", "previous_count", "current_count", "severity", "polarity", "significance")
 
 
+@job
 def resolved_patterns(spark: SparkSession, root: str) -> DataFrame:
     c = changes.significant_of_kind(_diff(spark, root).classified, "resolved_pattern")
     return c.select("run_id", "template_id", "previous_count", "severity", "polarity", "significance")
 
 
+@job
 def frequency_shifts(spark: SparkSession, root: str) -> DataFrame:
     c = changes.significant_of_kind(_diff(spark, root).classified, "frequency_shift")
     return c.select(
@@ -206,25 +248,30 @@ def frequency_shifts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def rank_changes(spark: SparkSession, root: str) -> DataFrame:
     """Ranked changes table, written to the warehouse."""
     r = _diff(spark, root).ranked.select(*changes.RANKED_COLUMNS)
     return sinks.write_table(r, run_dir(spark, "ranked_changes"))
 
 
+@job
 def top_changes(spark: SparkSession, root: str, k: int = DEFAULT.top_k) -> DataFrame:
     return changes.top_changes(_diff(spark, root).ranked, k)
 
 
+@job
 def describe_changes(spark: SparkSession, root: str) -> DataFrame:
     return _diff(spark, root).described.select("run_id", "rank", "summary", "evidence")
 
 
+@job
 def line_references(spark: SparkSession, root: str, cap: int = DEFAULT.line_ref_cap) -> DataFrame:
     d = _diff(spark, root)
     return changes.line_references(d.ranked, d.templated, cap)
 
 
+@job
 def change_summaries(spark: SparkSession, root: str) -> DataFrame:
     return _diff(spark, root).summaries.select("run_id", "total_changes", "significant_changes", "suppressed_changes")
 
@@ -232,12 +279,14 @@ def change_summaries(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- verdicts
 
 
+@job
 def run_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Verdicts table, written to the warehouse."""
     v = _diff(spark, root).verdicts.select(*verdicts.VERDICT_COLUMNS)
     return sinks.write_table(v, run_dir(spark, "verdicts"))
 
 
+@job
 def gate_runs(spark: SparkSession, root: str, fail_on: str = "none") -> DataFrame:
     return verdicts.gate_runs(_diff(spark, root).verdicts, fail_on)
 
@@ -246,8 +295,6 @@ def route_notifications(
     spark: SparkSession, root: str, pr_level: str = "always", commit_level: str = "never"
 ) -> DataFrame:
     """Routing of every run's message; the outbox of rendered messages is written too."""
-    from ..operators import render
-
     d = _diff(spark, root)
     routed = verdicts.route_notifications(d.verdicts, d.runs, pr_level, commit_level)
     digests = render.render_digests(d, Tables(spark, root).pull_requests)
@@ -259,6 +306,7 @@ def route_notifications(
 # ---------------------------------------------------------------- notifications
 
 
+@job
 def resolve_pull_requests(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return notes.resolve_pull_requests(run_source.normalize_runs(t.workflow_runs), t.pull_requests)
@@ -271,6 +319,7 @@ def _validated(spark: SparkSession, root: str, expected_workflow: str | None = N
     return notes.validate_outbox(t.outbox, runs, prs, expected_workflow)
 
 
+@job
 def validate_outbox(spark: SparkSession, root: str, expected_workflow: str | None = None) -> DataFrame:
     """Validation of every distinct outbox row; rejected rows go to a quarantine table."""
     v = _validated(spark, root, expected_workflow)
@@ -278,6 +327,7 @@ def validate_outbox(spark: SparkSession, root: str, expected_workflow: str | Non
     return v.select(*notes.VALIDATION_COLUMNS)
 
 
+@job
 def upsert_notifications(spark: SparkSession, root: str) -> DataFrame:
     """Current message per PR or commit, written as a new snapshot of the notifications table."""
     v = _validated(spark, root)
@@ -289,41 +339,48 @@ def upsert_notifications(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- history reports
 
 
+@job
 def workflow_health_daily(spark: SparkSession, root: str) -> DataFrame:
     d = _diff(spark, root)
     return history.workflow_health_daily(d.verdicts, d.runs)
 
 
+@job
 def cold_start_reasons(spark: SparkSession, root: str) -> DataFrame:
     d = _diff(spark, root)
     return history.cold_start_reasons(d.resolved, d.runs)
 
 
+@job
 def baseline_fanout(spark: SparkSession, root: str) -> DataFrame:
     d = _diff(spark, root)
     return history.baseline_fanout(d.resolved, d.runs, d.verdicts)
 
 
+@job
 def error_pattern_history(spark: SparkSession, root: str) -> DataFrame:
     d = _diff(spark, root)
     return history.error_pattern_history(d.classified, d.runs)
 
 
+@job
 def baseline_lineage(spark: SparkSession, root: str) -> DataFrame:
-    checkpoint_dir(spark)
-    return history.baseline_lineage(_diff(spark, root).resolved)
+    return history.baseline_lineage(_diff(spark, root).resolved, run_dir(spark, "lineage"))
 
 
+@job
 def approx_distinct_templates(spark: SparkSession, root: str) -> DataFrame:
     d = _diff(spark, root)
     return history.approx_distinct_templates(d.profile_rows, d.runs, d.opts.distinct_rsd)
 
 
+@job
 def approx_log_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     d = _diff(spark, root)
     return history.approx_log_length_quantiles(d.runs, d.stats, d.opts.quantile_accuracy)
 
 
+@job
 def daily_template_diffs(spark: SparkSession, root: str) -> DataFrame:
     return history.daily_template_diffs(_diff(spark, root).templated)
 
@@ -331,6 +388,7 @@ def daily_template_diffs(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- stored logs and reports
 
 
+@job
 def read_log_archives(spark: SparkSession, root: str) -> DataFrame:
     """Lines of every readable stored archive; unreadable or empty ones are listed with a reason."""
     t = Tables(spark, root)
@@ -340,6 +398,7 @@ def read_log_archives(spark: SparkSession, root: str) -> DataFrame:
     return archives.read_log_archives(parsed)
 
 
+@job
 def archive_log_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Does each readable archive hold the same log as the line table for its run?"""
     t = Tables(spark, root)
@@ -347,6 +406,7 @@ def archive_log_consistency(spark: SparkSession, root: str) -> DataFrame:
     return consistency.archive_log_consistency(arch, line_source.clean_lines(t.log_lines), DEFAULT.block_size)
 
 
+@job
 def read_reports(spark: SparkSession, root: str) -> DataFrame:
     """Readable stored reports; the unreadable ones are quarantined with their report_id."""
     parsed = report_source.parse_reports(Tables(spark, root).stored_reports)
@@ -354,9 +414,193 @@ def read_reports(spark: SparkSession, root: str) -> DataFrame:
     return report_source.read_reports(parsed)
 
 
+@job
 def read_report_changes(spark: SparkSession, root: str) -> DataFrame:
     return report_source.read_report_changes(report_source.parse_reports(Tables(spark, root).stored_reports))
 
 
+@job
 def report_kind_counts(spark: SparkSession, root: str) -> DataFrame:
     return report_source.report_kind_counts(read_report_changes(spark, root))
+
+
+# ---------------------------------------------------------------- rendering
+
+
+@job
+def render_reports(spark: SparkSession, root: str) -> DataFrame:
+    return render.render_reports(_diff(spark, root))
+
+
+@job
+def render_digests(spark: SparkSession, root: str) -> DataFrame:
+    return render.render_digests(_diff(spark, root), Tables(spark, root).pull_requests)
+
+
+@job
+def write_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Store one nested JSON report per pair (JSON lines) and return what was stored."""
+    out = run_dir(spark, "reports")
+    reports = render.assemble_reports(_diff(spark, root))
+    reports.select("run_id", "baseline_run_id", "report.*").write.mode("overwrite").json(out)
+    stored = spark.read.schema(report_source.REPORT_FILE_SCHEMA).json(out)
+    return stored.select(
+        "run_id", "baseline_run_id", "report_version",
+        F.col("summary.total_changes").alias("total_changes"),
+        F.col("summary.significant_changes").alias("significant_changes"),
+        F.col("summary.js_divergence").alias("js_divergence"),
+        F.size("ranked_changes").cast("long").alias("n_changes"),
+        F.lit(out).alias("path"),
+    )
+
+
+# ---------------------------------------------------------------- whole jobs
+
+DIFF_ALL_COLUMNS = (
+    "run_id", "baseline_run_id", "cold_start_reason", "state", "total_changes", "significant_changes",
+    "js_divergence", "top_kind", "top_template_id",
+)
+
+
+def run_summary(d: RunDiff) -> DataFrame:
+    """Per run: baseline or cold-start reason, verdict, divergence and top change."""
+    top = d.ranked.where(F.col("rank") == 1).select(
+        "run_id", F.col("kind").alias("top_kind"), F.col("template_id").alias("top_template_id")
+    )
+    return (
+        d.verdicts.join(d.resolved.select("run_id", "baseline_run_id", "cold_start_reason"), "run_id", "left")
+        .join(d.divergences.select("run_id", "js_divergence"), "run_id", "left")
+        .join(top, "run_id", "left")
+        .select(*DIFF_ALL_COLUMNS)
+    )
+
+
+@job
+def diff_all(spark: SparkSession, root: str, out: str, options: Options = DEFAULT) -> DataFrame:
+    """The whole comparison, from raw tables to a verdict per run, keeping every table.
+
+    Writes under ``out``: quarantined run records and archives, the clean lines
+    (partitioned by run bucket), the runs, templates, profiles, transitions,
+    pairs, deltas, ranked changes and verdicts, and the baseline store seeded
+    from this history.  Each stored table is read back for the next step.
+    """
+    t = Tables(spark, root)
+    sinks.write_table(run_source.unparseable_payloads(t.workflow_runs), f"{out}/quarantine/run_records")
+    sinks.write_table(
+        archives.archive_problems(archives.parse_archives(t.log_archives, t.artifacts)), f"{out}/quarantine/archives"
+    )
+    line_source.write_lines(t.log_lines, f"{out}/lines", block_size=options.block_size)
+    lines = spark.read.parquet(f"{out}/lines")
+    d = RunDiff(lines, t.workflow_runs, t.artifacts, options)
+    d.__dict__["lines"] = lines.withColumn("ingested_at", F.lit(None).cast("timestamp"))
+    d.store("runs", f"{out}/runs")
+    d.store("profile_rows", f"{out}/profiles")
+    sinks.write_table(templates.template_catalog(d.profile_rows), f"{out}/templates")
+    d.store("transitions", f"{out}/transitions")
+    d.store("resolved", f"{out}/pairs")
+    d.store("deltas", f"{out}/deltas")
+    d.store("ranked", f"{out}/ranked_changes")
+    d.store("verdicts", f"{out}/verdicts")
+    stored = baselines.baseline_candidates(d.runs, d.stats, options.retention_days)
+    sinks.write_table(stored, f"{out}/baseline_store/index")
+    logs = d.lines.select("run_id", "line_no", "ts", "line").join(stored.select("run_id"), "run_id", "left_semi")
+    sinks.overwrite_partitions(
+        logs.repartition("run_id", F.floor(F.col("line_no") / options.block_size)), f"{out}/baseline_store/logs", ("run_id",)
+    )
+    return sinks.write_table(run_summary(d), f"{out}/summary")
+
+
+@job
+def diff_all_runs(spark: SparkSession, root: str) -> DataFrame:
+    return diff_all(spark, root, run_dir(spark, "diff_all_runs"))
+
+
+PAIR_DIFF_COLUMNS = ("pair_id", "total_changes", "significant_changes", "kl_divergence", "js_divergence", "state")
+
+
+def diff_pairs(spark: SparkSession, log_lines: DataFrame, pairs: DataFrame, options: Options = DEFAULT) -> DataFrame:
+    """Diff user-chosen pairs (pair_id, baseline_run_id, run_id) without baseline lookup.
+
+    A run with no lines is an empty log.  State is clean without a significant
+    change, regression when a significant change has regression polarity, else
+    drift.
+    """
+    d = RunDiff(log_lines, None, None, options, user_pairs=pairs)
+    sig = F.coalesce("significant_changes", F.lit(0)).cast("long")
+    state = (
+        F.when(sig == 0, verdicts.CLEAN)
+        .when(F.coalesce("has_regression", F.lit(False)), verdicts.REGRESSION)
+        .otherwise(verdicts.DRIFT)
+    )
+    return (
+        d.pairs.select("run_id")
+        .join(d.summaries, "run_id", "left")
+        .join(d.divergences, "run_id", "left")
+        .select(
+            F.col("run_id").alias("pair_id"),
+            F.coalesce("total_changes", F.lit(0)).cast("long").alias("total_changes"),
+            sig.alias("significant_changes"),
+            "kl_divergence",
+            "js_divergence",
+            state.alias("state"),
+        )
+    )
+
+
+def backfill(
+    spark: SparkSession, root: str, verdicts_path: str, start_day: str = "2026-03-01", end_day: str = "2026-06-01",
+    options: Options = DEFAULT,
+) -> DataFrame:
+    """Recompute verdicts of runs created in [start_day, end_day) and replace only those
+    day partitions of the verdicts table at ``verdicts_path``.
+
+    Baselines may come from before the range: the whole history stays the
+    candidate set, only the probes are restricted.
+    """
+    t = Tables(spark, root)
+    runs = run_source.normalize_runs(t.workflow_runs)
+    day = F.to_date("created_at")
+    in_range = runs.where((day >= F.lit(start_day).cast("date")) & (day < F.lit(end_day).cast("date")))
+    d = RunDiff(t.log_lines, t.workflow_runs, t.artifacts, options, probe_runs=in_range.select("run_id"))
+    rows = d.verdicts.join(runs.select("run_id", day.alias("day")), "run_id", "inner")
+    sinks.overwrite_partitions(rows.select("run_id", *verdicts.VERDICT_COLUMNS[1:], "day"), verdicts_path, ("day",))
+    written = spark.read.parquet(verdicts_path)
+    return written.where((F.col("day") >= F.lit(start_day).cast("date")) & (F.col("day") < F.lit(end_day).cast("date"))).select(
+        "run_id", "day", "state", "total_changes", "significant_changes", "regression"
+    )
+
+
+@job
+def backfill_verdicts(spark: SparkSession, root: str, start_day: str = "2026-03-01", end_day: str = "2026-06-01") -> DataFrame:
+    return backfill(spark, root, f"{run_dir(spark, 'verdicts_by_day')}", start_day, end_day)
+
+
+# ---------------------------------------------------------------- streams, run to completion
+
+
+@job
+def stream_ingest_lines(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "stream_ingest_lines")
+    ingest.ingest_stream(spark, root, out)
+    return ingest.ingested_lines(spark, out)
+
+
+@job
+def stream_run_diffs(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "stream_run_diffs")
+    run_diffs.run_diff_stream(spark, root, out)
+    return run_diffs.streamed_verdicts(spark, out)
+
+
+@job
+def stream_window_diffs(spark: SparkSession, root: str, lateness: str = "3 days") -> DataFrame:
+    out = run_dir(spark, "stream_window_diffs")
+    window_diffs.window_diff_stream(spark, root, out, lateness)
+    return window_diffs.streamed_window_diffs(spark, out)
+
+
+@job
+def stream_notifications(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "stream_notifications")
+    stream_notes.notification_stream(spark, root, out)
+    return stream_notes.current_notifications(spark, root, out)

@@ -40,12 +40,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    """Folder for the tables the jobs write: ``spark.logdelta.warehouse`` or, by default,
-    a ``logdelta`` folder beside the session's checkpoint folder."""
+    """Folder for the tables the jobs write, all shared folders named by the cluster:
+    ``spark.logdelta.warehouse`` if set, else a folder beside the session's
+    checkpoint folder, else one inside Spark's SQL warehouse."""
     found = spark.conf.get(WAREHOUSE_CONF, None)
     if found:
         return found.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/logdelta-warehouse"
+    ck = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if ck:
+        return ck.rstrip("/") + "/logdelta-warehouse"
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/logdelta"
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
