@@ -291,6 +291,7 @@ def gate_runs(spark: SparkSession, root: str, fail_on: str = "none") -> DataFram
     return verdicts.gate_runs(_diff(spark, root).verdicts, fail_on)
 
 
+@job
 def route_notifications(
     spark: SparkSession, root: str, pr_level: str = "always", commit_level: str = "never"
 ) -> DataFrame:
