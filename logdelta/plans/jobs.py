@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Options
-from ..operators import baselines, changes, consistency, deltas, history, profiles, render, templates, verdicts
+from ..operators import baselines, changes, consistency, deltas, history, profiles, refine, render, templates, verdicts
 from ..operators import notifications as notes
 from ..sources import archives
 from ..sources import lines as line_source
@@ -106,6 +106,14 @@ def template_catalog(spark: SparkSession, root: str) -> DataFrame:
     return sinks.write_table(cat, run_dir(spark, "templates"))
 
 
+@job
+def refine_templates(spark: SparkSession, root: str, min_variants: int = DEFAULT.min_variants) -> DataFrame:
+    """Lines re-templated with their workflow's learned dictionary, which is written as a table."""
+    d = _diff(spark, root)
+    refined = refine.refine_templates(d.templated, d.runs, min_variants)
+    return sinks.write_table(refined.select(*refine.REFINED_COLUMNS), run_dir(spark, "refined_templates"))
+
+
 @job
 def input_provenance(spark: SparkSession, root: str) -> DataFrame:
     d = _diff(spark, root)
