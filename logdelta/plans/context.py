@@ -17,20 +17,40 @@ from ..config import DEFAULT, Options
 from ..operators import baselines, changes, deltas, profiles, sequences, templates, verdicts
 from ..sources import lines as line_source
 from ..sources import runs as run_source
+from ..session import run_dir
 from ..sources import sinks
 from ..tables import Tables
 
 
 def _kept(df: DataFrame) -> DataFrame:
-    """Mark a shared intermediate for reuse within and across jobs.
+    """Keep a line-level intermediate for reuse by the steps of one job.
 
-    Spark matches cached plans by their content, so two jobs over the same
-    inputs share one copy.  Spilled blocks live on executor disks; a lost
-    executor's blocks are recomputed from the plan.
+    Spilled blocks live on executor disks; a lost executor's blocks are
+    recomputed from the plan, which is a scan of the lines table.
     """
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+# Intermediates that several later steps share, each with the name of the table
+# it is written as.  A written step is read back, so later plans start from a
+# scan of a table instead of repeating the whole lineage: planning stays small,
+# nothing is computed twice, and a lost executor re-runs one step only.
+STAGED_TABLES = {
+    "runs": "runs",
+    "profile_rows": "profiles",
+    "stats": "run_stats",
+    "resolved": "pairs",
+    "pairs": "sized_pairs",
+    "deltas": "deltas",
+    "classified": "classified_changes",
+    "ranked": "ranked_changes",
+    "transitions": "transitions",
+    "bigrams": "bigram_deltas",
+    "summaries": "change_summaries",
+    "verdicts": "verdicts",
+}
+
+
 class RunDiff:
     """Every run of the history compared with its last green run.
 
@@ -47,6 +67,7 @@ class RunDiff:
         options: Options = DEFAULT,
         probe_runs: DataFrame | None = None,
         user_pairs: DataFrame | None = None,
+        stage_dir: str | None = None,
     ):
         self.log_lines = log_lines
         self.workflow_runs = workflow_runs
@@ -54,6 +75,14 @@ class RunDiff:
         self.opts = options
         self.probe_runs = probe_runs
         self.user_pairs = user_pairs
+        self.stage_dir = stage_dir
+
+    def _staged(self, name: str, df: DataFrame) -> DataFrame:
+        """Write step ``name`` as its table under ``stage_dir`` (a fresh folder in
+        the warehouse when none was given) and return the table read back."""
+        if self.stage_dir is None:
+            self.stage_dir = run_dir(df.sparkSession, "steps")
+        return sinks.write_table(df, f"{self.stage_dir}/{STAGED_TABLES[name]}")
 
     @classmethod
     def load(cls, spark: SparkSession, root: str, options: Options = DEFAULT) -> "RunDiff":
@@ -78,16 +107,16 @@ class RunDiff:
 
     @cached_property
     def profile_rows(self) -> DataFrame:
-        return _kept(profiles.profile_rows(self.templated))
+        return self._staged("profile_rows", profiles.profile_rows(self.templated))
 
     @cached_property
     def stats(self) -> DataFrame:
-        return _kept(profiles.run_stats(self.profile_rows))
+        return self._staged("stats", profiles.run_stats(self.profile_rows))
 
     # runs and pairs
     @cached_property
     def runs(self) -> DataFrame:
-        return _kept(run_source.normalize_runs(self.workflow_runs))
+        return self._staged("runs", run_source.normalize_runs(self.workflow_runs))
 
     @cached_property
     def probes(self) -> DataFrame:
@@ -106,22 +135,23 @@ class RunDiff:
     def resolved(self) -> DataFrame:
         if self.artifacts is None:
             raise ValueError("baseline resolution needs the artifacts table")
-        return _kept(
+        return self._staged(
+            "resolved",
             baselines.resolve_baselines(
                 self.probes, self.candidates, self.artifacts, self.stats.select("run_id"), self.opts.baseline_artifact_name
-            )
+            ),
         )
 
     @cached_property
     def pairs(self) -> DataFrame:
         if self.user_pairs is not None:
-            return _kept(deltas.pair_sizes(deltas.user_pairs(self.user_pairs), self.stats))
-        return _kept(deltas.pair_sizes(deltas.paired(self.resolved), self.stats))
+            return self._staged("pairs", deltas.pair_sizes(deltas.user_pairs(self.user_pairs), self.stats))
+        return self._staged("pairs", deltas.pair_sizes(deltas.paired(self.resolved), self.stats))
 
     # template comparison
     @cached_property
     def deltas(self) -> DataFrame:
-        return _kept(deltas.template_deltas(self.pairs, self.profile_rows))
+        return self._staged("deltas", deltas.template_deltas(self.pairs, self.profile_rows))
 
     @cached_property
     def divergences(self) -> DataFrame:
@@ -129,11 +159,11 @@ class RunDiff:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return _kept(changes.classify_changes(self.deltas, self.opts))
+        return self._staged("classified", changes.classify_changes(self.deltas, self.opts))
 
     @cached_property
     def ranked(self) -> DataFrame:
-        return changes.rank_changes(self.classified)
+        return self._staged("ranked", changes.rank_changes(self.classified))
 
     # sequences
     @cached_property
@@ -142,7 +172,7 @@ class RunDiff:
 
     @cached_property
     def transitions(self) -> DataFrame:
-        return _kept(sequences.transition_probabilities(self.ngrams))
+        return self._staged("transitions", sequences.transition_probabilities(self.ngrams))
 
     @cached_property
     def entropies(self) -> DataFrame:
@@ -150,7 +180,7 @@ class RunDiff:
 
     @cached_property
     def bigrams(self) -> DataFrame:
-        return _kept(deltas.bigram_deltas(self.pairs, self.transitions))
+        return self._staged("bigrams", deltas.bigram_deltas(self.pairs, self.transitions))
 
     @cached_property
     def rate_changes(self) -> DataFrame:
@@ -163,29 +193,20 @@ class RunDiff:
     # outcomes
     @cached_property
     def summaries(self) -> DataFrame:
-        return changes.change_summaries(
-            self.pairs, self.deltas, self.branching, self.rate_changes, self.classified, self.opts.entropy_tolerance
+        return self._staged(
+            "summaries",
+            changes.change_summaries(
+                self.pairs, self.deltas, self.branching, self.rate_changes, self.classified, self.opts.entropy_tolerance
+            ),
         )
 
     @cached_property
     def verdicts(self) -> DataFrame:
-        return verdicts.run_verdicts(self.probes, self.resolved, self.summaries)
+        return self._staged("verdicts", verdicts.run_verdicts(self.probes, self.resolved, self.summaries))
 
     @cached_property
     def described(self) -> DataFrame:
         return changes.describe_changes(self.ranked)
 
-    def store(self, name: str, path: str, columns: tuple[str, ...] | None = None, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        """Write intermediate ``name`` to ``path`` and use the written table from now on.
-
-        Later steps then read the table instead of recomputing its plan, so the
-        lineage is cut at every stored step and a failure re-runs one step only.
-        """
-        df = getattr(self, name)
-        stored = sinks.write_table(df.select(*columns) if columns else df, path, partition_by)
-        if columns is None:
-            self.__dict__[name] = stored
-        return stored
-
     def with_runs(self, df: DataFrame, cols: tuple[str, ...] = ("workflow_id", "created_at")) -> DataFrame:
         return df.join(self.runs.select("run_id", *cols), "run_id", "inner")

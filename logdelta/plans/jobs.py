@@ -500,16 +500,14 @@ def diff_all(spark: SparkSession, root: str, out: str, options: Options = DEFAUL
     )
     line_source.write_lines(t.log_lines, f"{out}/lines", block_size=options.block_size)
     lines = spark.read.parquet(f"{out}/lines")
-    d = RunDiff(lines, t.workflow_runs, t.artifacts, options)
+    # Every shared step is written under ``out`` as it is first used (runs,
+    # profiles, run_stats, pairs, sized_pairs, deltas, classified_changes,
+    # ranked_changes, transitions, bigram_deltas, change_summaries, verdicts).
+    d = RunDiff(lines, t.workflow_runs, t.artifacts, options, stage_dir=out)
     d.__dict__["lines"] = lines.withColumn("ingested_at", F.lit(None).cast("timestamp"))
-    d.store("runs", f"{out}/runs")
-    d.store("profile_rows", f"{out}/profiles")
+    for step in ("runs", "profile_rows", "transitions", "resolved", "deltas", "ranked", "verdicts"):
+        getattr(d, step)
     sinks.write_table(templates.template_catalog(d.profile_rows), f"{out}/templates")
-    d.store("transitions", f"{out}/transitions")
-    d.store("resolved", f"{out}/pairs")
-    d.store("deltas", f"{out}/deltas")
-    d.store("ranked", f"{out}/ranked_changes")
-    d.store("verdicts", f"{out}/verdicts")
     stored = baselines.baseline_candidates(d.runs, d.stats, options.retention_days)
     sinks.write_table(stored, f"{out}/baseline_store/index")
     logs = d.lines.select("run_id", "line_no", "ts", "line").join(stored.select("run_id"), "run_id", "left_semi")
