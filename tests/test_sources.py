@@ -5,9 +5,12 @@ import io
 import json
 import zipfile
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from logdelta.sources import archives, lines, reports, runs
+from logdelta.sources.archives import archive_lines
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
 
@@ -128,3 +131,32 @@ def test_reports(spark):
     assert ch[(1, 2)].baseline_line_refs is None
     counts = {(r.kind, r.severity): (r.n_changes, r.n_reports, r.n_regression) for r in reports.report_kind_counts(reports.read_report_changes(parsed)).collect()}
     assert counts == {("vanished_template", "medium"): (2, 2, 0), ("new_error_pattern", "critical"): (2, 2, 2)}
+
+
+def _whole_decode(data: bytes) -> list[str]:
+    pieces = data.decode("utf-8", errors="replace").split("\n")
+    if pieces and pieces[-1] == "":
+        pieces.pop()
+    return [p[:-1] if p.endswith("\r") else p for p in pieces]
+
+
+@settings(max_examples=60, deadline=None)
+@given(
+    st.lists(
+        st.one_of(
+            st.binary(max_size=40),
+            st.sampled_from([b"\n", b"\r\n", b"\r", "é€😀".encode(), b"\xe2\x82", b"\xff"]),
+        ),
+        max_size=30,
+    ),
+    st.integers(min_value=0, max_value=3),
+)
+def test_streamed_archive_lines_equal_whole_decode(parts, pad_kb):
+    # Padding of several KB moves multi-byte characters across the decoder's chunk edges.
+    data = b"x" * (pad_kb * 4093) + b"".join(parts)
+    lines, problem = archive_lines(_zip([("job.log", data)]))
+    if not data:
+        assert problem == "empty_entry"
+    else:
+        assert problem is None
+        assert lines == _whole_decode(data)
