@@ -91,11 +91,15 @@ RANKED_COLUMNS = ("run_id", "rank", "template_id", "kind", "tier", "significance
 
 
 def top_changes(ranked: DataFrame, k: int) -> DataFrame:
-    """The first k ranked changes of each pair and how many were left out."""
-    n = F.count(F.lit(1)).over(Window.partitionBy("run_id"))
+    """The first k ranked changes of each pair and how many were left out.
+
+    Ranks run 1..n within a pair, so n is the greatest rank: a partial
+    aggregate, joined to the k kept rows.
+    """
+    sizes = ranked.groupBy("run_id").agg(F.max("rank").alias("_n"))
     return (
-        ranked.withColumn("_n", n)
-        .where(F.col("rank") <= k)
+        ranked.where(F.col("rank") <= k)
+        .join(sizes, "run_id", "inner")
         .select(
             "run_id", "rank", "template_id", "kind", "significance",
             F.greatest(F.col("_n") - k, F.lit(0)).cast("long").alias("remaining"),

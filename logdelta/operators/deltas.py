@@ -10,7 +10,7 @@ never a rescan of its lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -111,8 +111,10 @@ def divergences(sized_pairs: DataFrame, deltas: DataFrame, smoothing: float) ->
     as (count + a) / (N + a V).  Two empty sides give 0 (stability 1).
     """
     a = F.lit(float(smoothing))
-    v = F.count(F.lit(1)).over(Window.partitionBy("run_id"))
-    d = deltas.withColumn("_v", v)
+    # V per pair is an aggregate joined back rather than a window, so a pair with
+    # very many templates is a skewed join key that adaptive execution splits.
+    sizes = deltas.groupBy("run_id").agg(F.count(F.lit(1)).alias("_v"))
+    d = deltas.join(sizes, "run_id", "inner")
     p = (F.col("previous_count") + a) / (F.col("previous_lines") + a * F.col("_v"))
     q = (F.col("current_count") + a) / (F.col("current_lines") + a * F.col("_v"))
     d = d.withColumn("_p", p).withColumn("_q", q).withColumn("_m", (F.col("_p") + F.col("_q")) / 2)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PROFILE_COLUMNS = ("run_id", "template_id", "n", "frequency")
@@ -12,9 +12,11 @@ def profile_rows(templated: DataFrame) -> DataFrame:
     """Count of each template per run, with its share of the run's lines.
 
     The count is combined map-side, so even a run holding a large share of all
-    lines leaves each task with one row per template.  The run total is a window
-    over these few rows.  Template text, error flag and time span ride along for
-    later steps.
+    lines leaves each task with one row per template.  The run total comes
+    from an aggregate of these rows joined back on run_id, not a window: a run
+    with very many templates is then one skewed join key, which adaptive
+    execution splits, instead of one window sorted on a single task.  Template
+    text, error flag and time span ride along for later steps.
     """
     counts = templated.groupBy("run_id", "template_id").agg(
         F.count(F.lit(1)).alias("n"),
@@ -23,8 +25,8 @@ def profile_rows(templated: DataFrame) -> DataFrame:
         F.min("ts").alias("min_ts"),
         F.max("ts").alias("max_ts"),
     )
-    total = F.sum("n").over(Window.partitionBy("run_id"))
-    return counts.withColumn("run_lines", total).withColumn("frequency", F.col("n") / F.col("run_lines"))
+    totals = counts.groupBy("run_id").agg(F.sum("n").alias("run_lines"))
+    return counts.join(totals, "run_id", "inner").withColumn("frequency", F.col("n") / F.col("run_lines"))
 
 
 def template_profiles(profiles: DataFrame) -> DataFrame:
