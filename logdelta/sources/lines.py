@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import strip_trailing_cr
@@ -49,3 +49,44 @@ def write_lines(log_lines: DataFrame, path: str, buckets: int = 64, block_size:
     total = log_lines.count()
     kept = written.count()
     return {"path": path, "rows_in": total, "rows_written": kept, "replayed_rows_dropped": total - kept}
+
+
+# Default rule for the run id of a log file: the digits of a ``run_id=`` folder
+# (as Spark writes partitioned output), else the last group of digits in the
+# file name.
+RUN_ID_FROM_PATH = r"(?:run_id=(\d+)/)|(\d+)[^/0-9]*$"
+
+
+def read_logs(spark, path: str, run_id_pattern: str = RUN_ID_FROM_PATH) -> DataFrame:
+    """Read a corpus of plain or gzip text logs into lines (run_id, line_no, ts, line).
+
+    Lines end at LF only; one trailing CR is removed.  ``line_no`` counts from 0
+    in file order.  A text scan has no row index, so each row gets
+    ``monotonically_increasing_id()`` straight on the scan, which increases
+    within a split, and the split is named by ``_metadata.file_block_start``.
+    Rows are numbered inside each split and shifted by the line count of the
+    file's earlier splits, taken from a per-split count table, so a huge log
+    file is numbered by as many tasks as it has splits.  ``run_id`` comes from
+    the first non-empty group of ``run_id_pattern`` matched against the path (the first match of its groups in turn).
+    """
+    scanned = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_seq"),
+    )
+    sizes = scanned.groupBy("_file", "_split").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_file", "_split", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    inner = F.row_number().over(Window.partitionBy("_file", "_split").orderBy("_seq")) - 1
+    numbered = scanned.withColumn("_inner", inner).join(offsets, ["_file", "_split"], "inner")
+    run_id = F.coalesce(
+        F.nullif(F.regexp_extract("_file", run_id_pattern, 1), F.lit("")),
+        F.nullif(F.regexp_extract("_file", run_id_pattern, 2), F.lit("")),
+    ).cast("long")
+    return numbered.select(
+        run_id.alias("run_id"),
+        (F.col("_offset") + F.col("_inner")).cast("long").alias("line_no"),
+        F.lit(None).cast("timestamp").alias("ts"),
+        strip_trailing_cr("line").alias("line"),
+    )
