@@ -18,10 +18,11 @@ def profile_rows(templated: DataFrame) -> DataFrame:
     execution splits, instead of one window sorted on a single task.  Template
     text, error flag and time span ride along for later steps.
     """
-    counts = templated.groupBy("run_id", "template_id").agg(
+    # Template text and error flag follow from the template id, so they are
+    # grouping keys rather than first() values: every aggregate buffer is then
+    # fixed-width and Spark plans a hash aggregate instead of sorting the lines.
+    counts = templated.groupBy("run_id", "template_id", "template", "is_error").agg(
         F.count(F.lit(1)).alias("n"),
-        F.first("template").alias("template"),
-        F.first("is_error").alias("is_error"),
         F.min("ts").alias("min_ts"),
         F.max("ts").alias("max_ts"),
     )

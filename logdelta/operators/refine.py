@@ -85,7 +85,7 @@ def refined_dictionary(lines: DataFrame, min_variants: int = 4) -> DataFrame:
     ``lines`` carries workflow_id, template and template_id of the first pass
     and the original line.
     """
-    first = lines.groupBy("workflow_id", "template_id").agg(F.first("template").alias("template"))
+    first = lines.select("workflow_id", "template_id", "template").distinct()
     exploded = first.select("workflow_id", "template_id", F.posexplode(tokens("template")).alias("pos", "tok"))
     restored = exploded.join(constant_positions(lines), ["workflow_id", "template_id", "pos"], "left").select(
         "workflow_id", "template_id", "pos", F.coalesce("value", "tok").alias("tok")
