@@ -24,6 +24,7 @@ map-side, so a template holding a third of all lines sends one row per task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,7 +91,9 @@ def refined_dictionary(lines: DataFrame, min_variants: int = 4) -> DataFrame:
     restored = exploded.join(constant_positions(lines), ["workflow_id", "template_id", "pos"], "left").select(
         "workflow_id", "template_id", "pos", F.coalesce("value", "tok").alias("tok")
     )
-    step1 = _assemble(restored, "tok")
+    # One row per template, read by three branches below; kept so the line-level
+    # statistics behind it are computed once.
+    step1 = _assemble(restored, "tok").persist(StorageLevel.MEMORY_AND_DISK)
 
     # Each word position k of a template gives the key "the template with k
     # masked"; templates sharing a key differ only at k.
