@@ -40,6 +40,10 @@ class Options:
     # Refinement: a word position becomes variable when at least this many
     # templates differ only there.
     min_variants: int = 4
+    # Compare runs on templates refined per workflow (see operators.refine)
+    # instead of first-pass templates; both sides of a pair then share their
+    # workflow's dictionary.
+    refine_templates: bool = False
     # Accuracy of percentile_approx (1/accuracy is the rank error).
     quantile_accuracy: int = 100000
     # Relative standard deviation of approx_count_distinct.

@@ -143,16 +143,18 @@ def refine_templates(templated: DataFrame, runs: DataFrame, min_variants: int =
     """Re-template every line with its workflow's refined dictionary.
 
     ``templated`` is the first-pass output (run_id, line_no, line, template,
-    template_id, is_error); ``runs`` maps run_id to workflow_id.  Lines of runs
-    without a run record keep their first-pass template.
+    template_id, is_error, and any other columns, which are kept); ``runs``
+    maps run_id to workflow_id.  Lines of runs without a run record keep their
+    first-pass template.  Each first-pass template maps to one refined template
+    per workflow, so refinement only merges templates, never splits them.
     """
     with_wf = templated.join(runs.select("run_id", "workflow_id"), "run_id", "left")
     known = with_wf.where(F.col("workflow_id").isNotNull())
     dictionary = refined_dictionary(known, min_variants)
     out = with_wf.join(dictionary, ["workflow_id", "template_id"], "left")
+    kept = [c for c in templated.columns if c not in ("template", "template_id", "is_error")]
     return out.select(
-        "run_id",
-        "line_no",
+        *kept,
         "workflow_id",
         F.col("template_id").alias("base_template_id"),
         F.coalesce("refined_template", "template").alias("template"),

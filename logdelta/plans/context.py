@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Options
-from ..operators import baselines, changes, deltas, profiles, sequences, templates, verdicts
+from ..operators import baselines, changes, deltas, profiles, refine, sequences, templates, verdicts
 from ..sources import lines as line_source
 from ..sources import runs as run_source
 from ..session import run_dir
@@ -103,7 +103,12 @@ class RunDiff:
 
     @cached_property
     def templated(self) -> DataFrame:
-        return _kept(templates.extract_templates(self.lines))
+        t = templates.extract_templates(self.lines)
+        if self.opts.refine_templates and self.workflow_runs is not None:
+            # The dictionary is learned from the lines in scope: the whole
+            # history, or the probes and their baselines when restricted.
+            t = refine.refine_templates(t, self.runs, self.opts.min_variants)
+        return _kept(t)
 
     @cached_property
     def profile_rows(self) -> DataFrame:

@@ -8,6 +8,7 @@ wrote, read back.
 
 from __future__ import annotations
 
+import dataclasses
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
@@ -294,6 +295,17 @@ def run_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return sinks.write_table(v, run_dir(spark, "verdicts"))
 
 
+@job
+def refined_run_verdicts(spark: SparkSession, root: str, min_variants: int = DEFAULT.min_variants) -> DataFrame:
+    """Verdicts of every run when runs are compared on templates refined per workflow.
+
+    Same rows and columns as run_verdicts; set beside it, it shows how much of
+    the drift came from values that the first pass left literal or masked.
+    """
+    opts = dataclasses.replace(DEFAULT, refine_templates=True, min_variants=min_variants)
+    return _diff(spark, root, opts).verdicts.select(*verdicts.VERDICT_COLUMNS)
+
+
 @job
 def gate_runs(spark: SparkSession, root: str, fail_on: str = "none") -> DataFrame:
     return verdicts.gate_runs(_diff(spark, root).verdicts, fail_on)

@@ -2,8 +2,12 @@
 
 from pyspark.sql import functions as F
 
+from logdelta.config import Options
 from logdelta.operators.refine import refine_templates
 from logdelta.operators.templates import extract_templates
+from logdelta.plans.context import RunDiff
+
+from .conftest import sf_dir
 
 
 def _lines(spark, rows):
@@ -76,3 +80,17 @@ def test_result_ignores_input_order(spark):
     b = {(r.run_id, r.line_no): (r.template, r.is_error) for r in refine_templates(templated, run_df).collect()}
     assert a == b
     assert {t for t, _ in a.values()} == {"color <*> <*> ok"}
+
+
+def test_refined_comparison_covers_every_run_and_only_merges_templates(spark):
+    root = sf_dir("sf0.001")
+    first = RunDiff.load(spark, root)
+    refined = RunDiff.load(spark, root, Options(refine_templates=True))
+    runs_a = sorted(r.run_id for r in first.verdicts.select("run_id").collect())
+    runs_b = sorted(r.run_id for r in refined.verdicts.select("run_id").collect())
+    assert runs_a == runs_b
+    a = {r.run_id: (r.lines_observed, r.unique_templates) for r in first.stats.collect()}
+    b = {r.run_id: (r.lines_observed, r.unique_templates) for r in refined.stats.collect()}
+    assert a.keys() == b.keys()
+    assert all(b[k][0] == a[k][0] and b[k][1] <= a[k][1] for k in a)
+    assert sum(v[1] for v in b.values()) < sum(v[1] for v in a.values())
