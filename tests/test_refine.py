@@ -1,5 +1,10 @@
 """Template refinement: constant masked values come back, varying words are masked."""
 
+import re
+from collections import Counter, defaultdict
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from logdelta.config import Options
@@ -94,3 +99,70 @@ def test_refined_comparison_covers_every_run_and_only_merges_templates(spark):
     assert a.keys() == b.keys()
     assert all(b[k][0] == a[k][0] and b[k][1] <= a[k][1] for k in a)
     assert sum(v[1] for v in b.values()) < sum(v[1] for v in a.values())
+
+
+def _brute_force(rows, workflow_of, min_variants):
+    """The refinement rules written out directly in Python over all lines at once."""
+    token_edge = re.compile(r"(?<=\S)(?=\s)|(?<=\s)(?=\S)")
+    level = re.compile(r"(?i)^[\[\(<]*(TRACE|DEBUG|INFO|NOTICE|WARN|WARNING|ERROR|FATAL|CRITICAL|PANIC)[\]\)>:,;.]*$")
+    first = {k: re.sub(r"(?<!\S)\S*[0-9]\S*", "<*>", line) for k, line in rows.items()}
+    values = defaultdict(list)
+    for k, line in rows.items():
+        wf = workflow_of[k[0]]
+        for i, (t, v) in enumerate(zip(token_edge.split(first[k]), token_edge.split(line))):
+            if t == "<*>":
+                values[(wf, first[k], i)].append(v)
+    step1 = {}
+    for k in rows:
+        wf = workflow_of[k[0]]
+        toks = token_edge.split(first[k])
+        for i, t in enumerate(toks):
+            vs = values.get((wf, first[k], i))
+            if t == "<*>" and len(vs) >= 2 and len(set(vs)) == 1:
+                toks[i] = vs[0]
+        step1[(wf, first[k])] = toks
+    variants = Counter()
+    for (wf, _), toks in step1.items():
+        for i, t in enumerate(toks):
+            if re.search(r"\S", t) and not re.search("[0-9]", t) and t != "<*>" and not level.match(t):
+                variants[(wf, i, tuple(toks[:i]) + ("<*>",) + tuple(toks[i + 1 :]))] += 1
+    final = {}
+    for (wf, tmpl), toks in step1.items():
+        out = list(toks)
+        for i, t in enumerate(toks):
+            key = (wf, i, tuple(toks[:i]) + ("<*>",) + tuple(toks[i + 1 :]))
+            if variants.get(key, 0) >= min_variants:
+                out[i] = "<*>"
+        final[(wf, tmpl)] = "".join(out)
+    return {k: final[(workflow_of[k[0]], first[k])] for k in rows}
+
+
+WORDS = ["INFO", "ERROR:", "step", "alder", "cinder", "kelp", "wren", "done", "x1", "42", "30000ms", "a-7", "ok"]
+SPACES = [" ", " ", "  ", "\t"]
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.integers(1, 4),
+            st.lists(st.tuples(st.sampled_from(WORDS), st.sampled_from(SPACES)), min_size=1, max_size=4),
+        ),
+        min_size=1,
+        max_size=30,
+    ),
+    st.integers(2, 4),
+)
+def test_refinement_equals_brute_force(spark, lines, min_variants):
+    rows = {}
+    for n, (run, words) in enumerate(lines):
+        rows[(run, n)] = "".join(w + s for w, s in words).rstrip(" ")
+    workflow_of = {1: 1, 2: 1, 3: 2, 4: 2}
+    expected = _brute_force(rows, workflow_of, min_variants)
+    got = _refined(
+        spark,
+        [(run, n, None, line) for (run, n), line in rows.items()],
+        list(workflow_of.items()),
+        min_variants,
+    )
+    assert {k: t for k, (t, _) in got.items()} == expected
