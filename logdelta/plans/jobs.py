@@ -384,6 +384,12 @@ def error_pattern_history(spark: SparkSession, root: str) -> DataFrame:
     return history.error_pattern_history(d.classified, d.runs)
 
 
+@job
+def template_churn_by_workflow(spark: SparkSession, root: str) -> DataFrame:
+    d = _diff(spark, root)
+    return history.template_churn(d.profile_rows, d.runs)
+
+
 @job
 def baseline_lineage(spark: SparkSession, root: str) -> DataFrame:
     return history.baseline_lineage(_diff(spark, root).resolved, run_dir(spark, "lineage"))

@@ -410,6 +410,29 @@ keyed AS (
     "WHERE k.d > b.first_day AND k.d <= b.last_day",
 )
 
+TEMPLATE_CHURN_BY_WORKFLOW_SQL = _with(
+    _PROFILES + "," + _RUNS + r""",
+run_week AS (
+  SELECT run_id, workflow_id, CAST(date_trunc('week', created_at) AS DATE) AS week_start FROM runs
+),
+seen AS (
+  SELECT DISTINCT w.workflow_id, w.week_start, p.template_id FROM profiles p JOIN run_week w USING (run_id)
+),
+span AS (
+  SELECT workflow_id, template_id, min(week_start) AS first_week, max(week_start) AS last_week FROM seen GROUP BY ALL
+),
+weekly AS (SELECT workflow_id, week_start, count(*) AS n_templates FROM seen GROUP BY ALL),
+run_weeks AS (
+  SELECT w.workflow_id, w.week_start, count(*) AS n_runs FROM stats s JOIN run_week w USING (run_id) GROUP BY ALL
+),
+firsts AS (SELECT workflow_id, first_week AS week_start, count(*) AS n FROM span GROUP BY ALL),
+lasts AS (SELECT workflow_id, last_week AS week_start, count(*) AS n FROM span GROUP BY ALL)""",
+    "SELECT k.workflow_id, k.week_start, coalesce(r.n_runs, 0)::BIGINT AS n_runs, k.n_templates::BIGINT AS n_templates, "
+    "coalesce(f.n, 0)::BIGINT AS n_first_seen, coalesce(l.n, 0)::BIGINT AS n_last_seen "
+    "FROM weekly k LEFT JOIN run_weeks r USING (workflow_id, week_start) "
+    "LEFT JOIN firsts f USING (workflow_id, week_start) LEFT JOIN lasts l USING (workflow_id, week_start)",
+)
+
 BASELINE_LINEAGE_SQL = _with(
     _RESOLVED + r""",
 chain AS (
