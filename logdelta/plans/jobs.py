@@ -390,6 +390,12 @@ def template_churn_by_workflow(spark: SparkSession, root: str) -> DataFrame:
     return history.template_churn(d.profile_rows, d.runs)
 
 
+@job
+def flaky_error_patterns(spark: SparkSession, root: str, min_repeats: int = 2) -> DataFrame:
+    d = _diff(spark, root)
+    return history.flaky_error_patterns(d.classified, d.runs, min_repeats)
+
+
 @job
 def baseline_lineage(spark: SparkSession, root: str) -> DataFrame:
     return history.baseline_lineage(_diff(spark, root).resolved, run_dir(spark, "lineage"))

@@ -360,6 +360,18 @@ ERROR_PATTERN_HISTORY_SQL = _with(
     "FROM classified c JOIN runs r ON r.run_id = c.run_id "
     "WHERE c.significant AND c.kind IN ('new_error_pattern', 'escalated_pattern', 'resolved_pattern') GROUP BY ALL",
 )
+FLAKY_ERROR_PATTERNS_SQL = _with(
+    _CLASSIFIED,
+    "SELECT r.workflow_id, r.base_branch, c.template_id, "
+    "count(*) FILTER (WHERE c.kind = 'new_error_pattern')::BIGINT AS n_appeared, "
+    "count(*) FILTER (WHERE c.kind = 'resolved_pattern')::BIGINT AS n_resolved, "
+    "min(r.created_at) AS first_at, max(r.created_at) AS last_at, "
+    "(count(*) FILTER (WHERE c.kind = 'new_error_pattern') >= 2 "
+    " AND count(*) FILTER (WHERE c.kind = 'resolved_pattern') >= 2) AS flaky "
+    "FROM classified c JOIN runs r ON r.run_id = c.run_id "
+    "WHERE c.significant AND c.kind IN ('new_error_pattern', 'resolved_pattern') GROUP BY ALL",
+)
+
 ORPHAN_LOG_LINES_SQL = _with(
     _LINES,
     "SELECT run_id, count(*)::BIGINT AS n_lines, min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at "
