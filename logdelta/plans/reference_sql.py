@@ -49,7 +49,8 @@ parsed AS (
   SELECT *,
          CASE WHEN json_valid(payload) THEN json_type(payload::JSON) = 'OBJECT' ELSE false END AS ok,
          lower(trim(event)) = 'pull_request' AS is_pr,
-         regexp_replace(json_extract_string(payload, '$.ref'), '^refs/heads/', '') AS plain_ref
+         CASE WHEN json_valid(payload)
+              THEN regexp_replace(json_extract_string(payload, '$.ref'), '^refs/heads/', '') END AS plain_ref
   FROM latest
 ),
 runs AS (
