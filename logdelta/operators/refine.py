@@ -49,12 +49,17 @@ def tokens(text: Column | str) -> Column:
 
 
 def _masked_values(lines: DataFrame) -> DataFrame:
-    """One row per masked token of every line: (workflow_id, template_id, pos, value)."""
+    """One row per masked token of every line: (workflow_id, template_id, pos, value).
+
+    Both token arrays are built once per line; the lambda only indexes them.
+    """
+    split = lines.select(
+        "workflow_id", "template_id", tokens("template").alias("_tt"), tokens("line").alias("_lt")
+    )
     pairs = F.transform(
-        tokens("template"),
-        lambda t, i: F.struct(i.alias("pos"), t.alias("tok"), tokens("line")[i].alias("value")),
+        "_tt", lambda t, i: F.struct(i.alias("pos"), t.alias("tok"), F.col("_lt")[i].alias("value"))
     )
-    return lines.select(
+    return split.select(
         "workflow_id", "template_id", F.explode(F.filter(pairs, lambda p: p["tok"] == F.lit(MASK))).alias("p")
     ).select("workflow_id", "template_id", "p.pos", "p.value")
 
