@@ -49,26 +49,32 @@ def tokens(text: Column | str) -> Column:
 
 
 def _masked_values(lines: DataFrame) -> DataFrame:
-    """One row per masked token of every line: (workflow_id, template_id, pos, value).
+    """One row per masked token of every line: (run_id, template_id, pos, value).
 
     Both token arrays are built once per line; the lambda only indexes them.
     """
-    split = lines.select(
-        "workflow_id", "template_id", tokens("template").alias("_tt"), tokens("line").alias("_lt")
-    )
+    split = lines.select("run_id", "template_id", tokens("template").alias("_tt"), tokens("line").alias("_lt"))
     pairs = F.transform(
         "_tt", lambda t, i: F.struct(i.alias("pos"), t.alias("tok"), F.col("_lt")[i].alias("value"))
     )
     return split.select(
-        "workflow_id", "template_id", F.explode(F.filter(pairs, lambda p: p["tok"] == F.lit(MASK))).alias("p")
-    ).select("workflow_id", "template_id", "p.pos", "p.value")
+        "run_id", "template_id", F.explode(F.filter(pairs, lambda p: p["tok"] == F.lit(MASK))).alias("p")
+    ).select("run_id", "template_id", "p.pos", "p.value")
+
 
+def constant_positions(templated: DataFrame, run_workflows: DataFrame) -> DataFrame:
+    """Masked positions whose value never varies over at least two lines of the workflow.
 
-def constant_positions(lines: DataFrame) -> DataFrame:
-    """Masked positions whose value never varies over at least two lines of the workflow."""
-    stats = _masked_values(lines).groupBy("workflow_id", "template_id", "pos").agg(
+    Count, min and max are first taken per run, straight from the lines, and then
+    combined per workflow, which is exact because all three combine; so lines
+    never need their workflow attached.
+    """
+    per_run = _masked_values(templated).groupBy("run_id", "template_id", "pos").agg(
         F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")
     )
+    stats = per_run.join(run_workflows, "run_id", "inner").groupBy("workflow_id", "template_id", "pos").agg(
+        F.sum("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")
+    )
     return stats.where((F.col("n") >= 2) & (F.col("lo") == F.col("hi"))).select(
         "workflow_id", "template_id", "pos", F.col("lo").alias("value")
     )
@@ -85,15 +91,20 @@ def _assemble(exploded: DataFrame, tok: str) -> DataFrame:
     ).select("workflow_id", "template_id", F.transform("_t", lambda x: x["tok"]).alias("tokens"))
 
 
-def refined_dictionary(lines: DataFrame, min_variants: int = 4) -> DataFrame:
+def refined_dictionary(templated: DataFrame, run_workflows: DataFrame, min_variants: int = 4) -> DataFrame:
     """(workflow_id, template_id) -> refined template, id and error flag.
 
-    ``lines`` carries workflow_id, template and template_id of the first pass
-    and the original line.
+    ``templated`` holds first-pass lines (run_id, line, template, template_id);
+    ``run_workflows`` maps run_id to workflow_id.  Templates are reduced to
+    one row per (run, template) before they meet the run table.
     """
-    first = lines.select("workflow_id", "template_id", "template").distinct()
+    run_templates = templated.select("run_id", "template_id", "template").distinct()
+    first = run_templates.join(run_workflows, "run_id", "inner").select(
+        "workflow_id", "template_id", "template"
+    ).distinct()
     exploded = first.select("workflow_id", "template_id", F.posexplode(tokens("template")).alias("pos", "tok"))
-    restored = exploded.join(constant_positions(lines), ["workflow_id", "template_id", "pos"], "left").select(
+    constants = constant_positions(templated, run_workflows)
+    restored = exploded.join(constants, ["workflow_id", "template_id", "pos"], "left").select(
         "workflow_id", "template_id", "pos", F.coalesce("value", "tok").alias("tok")
     )
     # One row per template, read by three branches below; kept so the line-level
@@ -153,10 +164,16 @@ def refine_templates(templated: DataFrame, runs: DataFrame, min_variants: int =
     first-pass template.  Each first-pass template maps to one refined template
     per workflow, so refinement only merges templates, never splits them.
     """
-    with_wf = templated.join(runs.select("run_id", "workflow_id"), "run_id", "left")
-    known = with_wf.where(F.col("workflow_id").isNotNull())
-    dictionary = refined_dictionary(known, min_variants)
-    out = with_wf.join(dictionary, ["workflow_id", "template_id"], "left")
+    run_workflows = runs.select("run_id", "workflow_id").where(F.col("workflow_id").isNotNull())
+    dictionary = refined_dictionary(templated, run_workflows, min_variants)
+    # The dictionary reaches the lines as one row per (run, template), so the
+    # lines take part in a single join.
+    mapping = (
+        templated.select("run_id", "template_id").distinct()
+        .join(run_workflows, "run_id", "inner")
+        .join(dictionary, ["workflow_id", "template_id"], "inner")
+    )
+    out = templated.join(mapping, ["run_id", "template_id"], "left")
     kept = [c for c in templated.columns if c not in ("template", "template_id", "is_error")]
     return out.select(
         *kept,
