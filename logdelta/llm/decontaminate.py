@@ -49,22 +49,25 @@ def _slot(grams: np.ndarray) -> np.ndarray:
     return ((grams * _SPREAD) >> np.uint64(64 - _TABLE_BITS)).astype(np.int32)
 
 
-def banded_distance(passage: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int, int]:
+def banded_distance(passage: np.ndarray, text: np.ndarray, low: int, high: int, budget: int) -> tuple[int, int]:
     """Fewest edits that turn ``passage`` into a part of ``text``, and where that part ends, over
-    alignments whose diagonals lie from ``low`` to ``high``."""
-    diagonals = np.arange(low, high + 1)
+    alignments whose diagonals lie from ``low`` to ``high``; any number above ``budget`` if that is not enough."""
+    diagonals = np.arange(low, high + 1, dtype=np.int32)
     far = len(passage) + len(text)
-    cost = np.where((diagonals >= 0) & (diagonals <= len(text)), 0, far)
-    steps = np.arange(len(diagonals))
+    cost = np.where((diagonals >= 0) & (diagonals <= len(text)), 0, far).astype(np.int32)
+    steps = np.arange(len(diagonals), dtype=np.int32)
     padded = np.full(len(passage) + len(diagonals), -1, np.int16)
     start, end = max(low, 0), min(low + len(padded), len(text))
     padded[start - low : max(end - low, start - low)] = text[start:end]
-    for row, letter in enumerate(passage):
-        here = diagonals + row + 1
+    for row, letter in enumerate(passage.tolist()):
         step = cost + (padded[row : row + len(diagonals)] != letter)
-        step[:-1] = np.minimum(step[:-1], cost[1:] + 1)
-        step[(here < 0) | (here > len(text))] = far
+        np.minimum(step[:-1], cost[1:] + 1, out=step[:-1])
+        # Places before the text and after it are out of reach.
+        step[: max(-low - row - 1, 0)] = far
+        step[max(len(text) - low - row, 0) :] = far
         cost = np.minimum.accumulate(step - steps) + steps
+        if row % 8 == 7 and cost.min() > budget:
+            return budget + 1, 0
     best = int(cost.argmin())
     return int(cost[best]), int(diagonals[best]) + len(passage)
 
@@ -90,18 +93,25 @@ class PassageIndex:
         order = np.argsort(every, kind="stable")
         self.grams, self.first, self.times = np.unique(every[order], return_index=True, return_counts=True)
         self.owner, self.place = owner[order], place[order]
-        self.table = np.zeros(1 << _TABLE_BITS, bool)
-        self.table[_slot(self.grams)] = True
-        self.width = int(self.edits.max(initial=0)) + 1
+        # For each slot the place after its last gram in sorted order, and where another gram of the same slot may be.
+        slots = _slot(self.grams)
+        self.table = np.zeros(1 << _TABLE_BITS, np.int32)
+        self.table[slots] = np.arange(1, len(slots) + 1)
+        self.crowded = np.bincount(slots, minlength=1 << _TABLE_BITS) > 1
+        self.width = self.edits + 1
 
     def _shared(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Passage and diagonal of every q-gram that the text shares with a passage."""
         owners, diagonals = [], []
         for start in range(0, max(len(data) - Q + 1, 0), _AT_ONCE):
             grams = _grams(data[start : start + _AT_ONCE + Q - 1])
-            at = np.flatnonzero(self.table[_slot(grams)])
-            found = np.searchsorted(self.grams, grams[at])
-            same = self.grams[np.minimum(found, len(self.grams) - 1)] == grams[at]
+            slots = _slot(grams)
+            found = self.table[slots]
+            at = np.flatnonzero(found)
+            found, some = found[at] - 1, grams[at]
+            crowded = np.flatnonzero(self.crowded[slots[at]])
+            found[crowded] = np.minimum(np.searchsorted(self.grams, some[crowded]), len(self.grams) - 1)
+            same = self.grams[found] == some
             at, found = at[same], found[same]
             times = self.times[found]
             entry = np.repeat(self.first[found] - np.cumsum(times) + times, times) + np.arange(times.sum())
@@ -118,17 +128,18 @@ class PassageIndex:
         if len(owner) < self.needed.min():
             return []
         # Any diagonals of one match lie in two neighbouring strips, so each two strips form a band; bands overlap by half.
-        strip = (diagonal + (1 << 40)) // self.width
+        strip = diagonal // self.width[owner] + (1 << 40)
         keys, counts = np.unique((owner.astype(np.int64) << 42) | strip, return_counts=True)
         after = np.minimum(np.searchsorted(keys, keys + 1), len(keys) - 1)
         in_band = counts + np.where(keys[after] == keys + 1, counts[after], 0)
         letters = np.frombuffer(data, np.uint8)
         best: dict[int, tuple[int, int]] = {}
         for key in keys[in_band >= self.needed[keys >> 42]].tolist():
-            item, low = key >> 42, (key & ((1 << 42) - 1)) * self.width - (1 << 40)
+            item, width = key >> 42, int(self.width[key >> 42])
+            low = ((key & ((1 << 42) - 1)) - (1 << 40)) * width
             if item in best and best[item][0] == 0:
                 continue
-            edits, end = banded_distance(self.passages[item], letters, low - self.width, low + 3 * self.width)
+            edits, end = banded_distance(self.passages[item], letters, low - width, low + 3 * width, int(self.edits[item]))
             if edits <= self.edits[item] and (item not in best or edits < best[item][0]):
                 best[item] = (edits, end)
         found = []

@@ -105,8 +105,8 @@ def test_banded_distance_is_the_edit_distance_to_the_best_part():
             for t, other in enumerate(text):
                 new.append(min(row[t] + (letter != other), row[t + 1] + 1, new[-1] + 1))
             row = new
-        found, _ = decontaminate.banded_distance(np.array(passage, np.uint8), np.array(text, np.uint8), -15, 20)
-        assert found == min(row)
+        found, _ = decontaminate.banded_distance(np.array(passage, np.uint8), np.array(text, np.uint8), -15, 20, 6)
+        assert found == min(row) or found > 6 < min(row)
 
 
 def test_vocabulary_gives_the_ids_of_the_tokenizers_library():
