@@ -2,34 +2,22 @@
 
 from __future__ import annotations
 
-import os
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..tables import is_file, table_path
+
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of table ``name`` under ``root``: a folder ``name`` or ``name.parquet``,
     or the single file ``name.parquet``."""
-    schema = spark.read.parquet(_static_path(root, name)).schema
-    reader = spark.readStream.schema(schema)
+    path = table_path(spark, root, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder = f"{root.rstrip('/')}/{name}"
-    single = f"{root.rstrip('/')}/{name}.parquet"
-    if "://" not in root and os.path.isfile(single):
+    if is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
-    if "://" not in root and os.path.isdir(folder):
-        return reader.parquet(folder)
-    return reader.parquet(single)
-
-
-def _static_path(root: str, name: str) -> str:
-    folder = f"{root.rstrip('/')}/{name}"
-    if "://" not in root and os.path.isdir(folder):
-        return folder
-    return f"{root.rstrip('/')}/{name}.parquet"
+    return reader.parquet(path)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -47,35 +35,17 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
-def run_stream(writer, checkpoint: str, available_now: bool = True, flush_watermark: bool = False, idle_timeout: float = 120.0):
+def run_stream(writer, checkpoint: str, available_now: bool = True):
     """Start the stream with its checkpoint.
 
-    With ``available_now`` it processes what is there and stops.  With
-    ``flush_watermark`` it also waits for the batch without input that Spark runs
-    once the watermark has moved, which is the batch that emits windows closed
-    by the last input, and then stops.
+    With ``available_now`` it processes what is there, emits what the last input has
+    closed, and returns when it is done, however long that takes; else it runs until stopped.
     """
-    q = writer.option("checkpointLocation", checkpoint)
-    if available_now and not flush_watermark:
-        handle = q.trigger(availableNow=True).start()
-        handle.awaitTermination()
-        return handle
-    handle = q.trigger(processingTime="0 seconds").start()
+    writer = writer.option("checkpointLocation", checkpoint)
     if not available_now:
-        return handle
-    handle.processAllAvailable()
-    last_data = handle.lastProgress["batchId"] if handle.lastProgress else -1
-    deadline = time.monotonic() + idle_timeout
-    while time.monotonic() < deadline:
-        p = handle.lastProgress
-        if p and p["batchId"] > last_data and p["numInputRows"] == 0:
-            break
-        if handle.exception() is not None:
-            break
-        time.sleep(0.2)
-    handle.stop()
-    if handle.exception() is not None:
-        raise handle.exception()
+        return writer.trigger(processingTime="0 seconds").start()
+    handle = writer.trigger(availableNow=True).start()
+    handle.awaitTermination()
     return handle
 
 

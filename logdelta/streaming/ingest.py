@@ -4,36 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..functions import strip_trailing_cr
-from ..sources.lines import LINE_COLUMNS
+from ..sources.lines import LINE_COLUMNS, ingest_log_lines
 from .common import first_per_key, read_batches, run_stream, table_stream, write_batch
 
 LINE_SCHEMA = "run_id BIGINT, line_no BIGINT, ts TIMESTAMP, line STRING"
 
 
 def ingest_stream(
-    spark: SparkSession, root: str, out: str, replay_horizon: str = "3 days", max_files_per_trigger: int | None = None,
-    available_now: bool = True,
+    spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None, available_now: bool = True,
 ):
     """Stream ``log_lines`` into a clean lines table under ``out``.
 
-    Replays carry the ingestion time of the original, so de-duplication keys on
-    (run_id, line_no) with a watermark on ``ingested_at``: its state holds each
-    key for ``replay_horizon`` and then drops it, so it stays bounded.  Lines
-    whose ``ts`` is far behind are kept; lateness is judged by ingestion time.
+    Files may arrive in any order and at any time: no line is ever too late. Replays are
+    dropped inside each micro-batch, and ``ingested_lines`` drops those that came in several, so the stream keeps no state.
     """
     stream = table_stream(spark, root, "log_lines", max_files_per_trigger)
-    clean = (
-        stream.withWatermark("ingested_at", replay_horizon)
-        .dropDuplicatesWithinWatermark(["run_id", "line_no"])
-        .withColumn("line", strip_trailing_cr("line"))
-        .select(*LINE_COLUMNS)
-    )
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, f"{out}/lines", batch_id)
+        write_batch(ingest_log_lines(df), f"{out}/lines", batch_id)
 
-    return run_stream(clean.writeStream.foreachBatch(batch), f"{out}/_checkpoint", available_now)
+    return run_stream(stream.writeStream.foreachBatch(batch), f"{out}/_checkpoint", available_now)
 
 
 def ingested_lines(spark: SparkSession, out: str) -> DataFrame:

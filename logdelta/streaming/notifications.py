@@ -28,19 +28,20 @@ def notification_stream(
     messages go to a quarantine folder with their reason.  The merge is the
     one-message-per-target rule, so a duplicate upload has no effect.
     """
-    t = Tables(spark, root)
-    runs = normalize_runs(t.workflow_runs)
-    prs = notes.resolve_pull_requests(runs, t.pull_requests)
     stream = table_stream(spark, root, "outbox", max_files_per_trigger)
 
     def snapshot(batch_id: int) -> DataFrame:
         if batch_id < 0:
-            return t.posted_messages.select(
+            return Tables(spark, root).posted_messages.select(
                 "surface", "target", "run_id", "created_at", "body", F.lit("existing").alias("source"), "message_id"
             )
         return spark.read.schema(STATE_SCHEMA).parquet(f"{out}/snapshots/batch_id={batch_id}")
 
     def batch(uploads: DataFrame, batch_id: int) -> None:
+        # Opened for every micro-batch, so runs and pull requests that came meanwhile are known.
+        t = Tables(spark, root)
+        runs = normalize_runs(t.workflow_runs)
+        prs = notes.resolve_pull_requests(runs, t.pull_requests)
         checked = notes.validate_outbox(uploads, runs, prs, expected_workflow)
         checked.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
             f"{out}/quarantine/batch_id={batch_id}"

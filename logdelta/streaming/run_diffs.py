@@ -9,8 +9,10 @@ from ..config import DEFAULT, Options
 from ..operators import baselines
 from ..operators.verdicts import VERDICT_COLUMNS
 from ..plans.context import RunDiff
+from ..session import run_dir
+from ..sources.lines import ingest_log_lines
 from ..sources.runs import RAW_COLUMNS
-from ..tables import Tables
+from ..tables import Tables, remove
 from .common import first_per_key, read_batches, run_stream, table_stream, write_batch
 
 VERDICT_SCHEMA = "run_id BIGINT, state STRING, total_changes BIGINT, significant_changes BIGINT, regression BOOLEAN"
@@ -27,10 +29,10 @@ def run_diff_stream(
     operators (reading only the logs of those runs and their baselines), seeds
     the baseline store with them, and writes both by batch id.  A run that
     already has a verdict is not diffed again, so a re-delivered record adds
-    nothing and a late run does not revise earlier verdicts.
+    nothing and a late run does not revise earlier verdicts.  Logs and stored baselines
+    are looked up anew for every micro-batch, so those that arrive while the stream runs are seen, and the
+    tables of intermediate steps are deleted when the batch is done.
     """
-    t = Tables(spark, root)
-    log_lines, artifacts = t.log_lines, t.artifacts
     stream = table_stream(spark, root, "workflow_runs", max_files_per_trigger)
 
     def batch(records: DataFrame, batch_id: int) -> None:
@@ -39,10 +41,15 @@ def run_diff_stream(
         arrived = records.select("run_id").distinct()
         done = read_batches(spark, f"{out}/verdicts", VERDICT_SCHEMA).where(F.col("batch_id") < batch_id)
         arrived = arrived.join(done.select("run_id"), "run_id", "left_anti")
-        d = RunDiff(log_lines, history, artifacts, options, probe_runs=arrived)
+        t = Tables(spark, root)
+        steps = run_dir(spark, "stream_steps")
+        d = RunDiff(t.log_lines, history, t.artifacts, options, probe_runs=arrived, stage_dir=steps)
         write_batch(d.verdicts.select(*VERDICT_COLUMNS), f"{out}/verdicts", batch_id)
         seeded = baselines.baseline_candidates(d.probes, d.stats, options.retention_days)
-        write_batch(seeded, f"{out}/baseline_store", batch_id)
+        write_batch(seeded, f"{out}/baseline_store/index", batch_id)
+        logs = ingest_log_lines(t.log_lines).join(seeded.select("run_id"), "run_id", "left_semi")
+        write_batch(logs, f"{out}/baseline_store/logs", batch_id)
+        remove(spark, steps)
 
     return run_stream(stream.writeStream.foreachBatch(batch), f"{out}/_checkpoint", available_now)
 

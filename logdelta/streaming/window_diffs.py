@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,13 @@ DIFF_SCHEMA = "window_start TIMESTAMP, template_id STRING, previous_count BIGINT
 DIFF_COLUMNS = ("window_start", "template_id", "previous_count", "current_count", "delta")
 
 
+def watermark(spark: SparkSession, checkpoint: str, batch_id: int) -> datetime:
+    """The event-time watermark that a micro-batch runs with, from the stream's offset log."""
+    log = spark.read.text(f"{checkpoint}/offsets/{batch_id}")
+    millis = F.get_json_object("value", "$.batchWatermarkMs").cast("long")
+    return log.agg(F.timestamp_millis(F.max(millis))).first()[0]
+
+
 def window_diff_stream(
     spark: SparkSession, root: str, out: str, lateness: str = "3 days", max_files_per_trigger: int | None = None,
     available_now: bool = True,
@@ -23,7 +32,8 @@ def window_diff_stream(
     The watermark trails the largest ``ts`` seen by ``lateness``; a window is
     emitted (append mode) once its end is at or below the watermark, and its
     state is dropped.  Each micro-batch stores the newly closed windows'
-    counts and diffs each new day with the stored day before it.
+    counts and diffs each newly closed day with the stored day before it.  A closed day
+    without lines has no state; it is recognised by the watermark and diffed like the others.
     """
     stream = table_stream(spark, root, "log_lines", max_files_per_trigger)
     lines = (
@@ -44,7 +54,18 @@ def window_diff_stream(
         # micro-batch plan would not give the same rows again.
         write_batch(closed, f"{out}/window_counts", batch_id)
         stored = read_batches(spark, f"{out}/window_counts", COUNT_SCHEMA).where(F.col("batch_id") <= batch_id)
-        new_days = stored.where(F.col("batch_id") == batch_id).select("window_start").distinct()
+        # A day is new if it closed in this batch or, having no lines, if it follows a stored day and ended by the watermark.
+        day = F.expr("INTERVAL 1 DAY")
+        emitted = read_batches(spark, f"{out}/diffs", DIFF_SCHEMA).where(F.col("batch_id") < batch_id)
+        after = stored.select((F.col("window_start") + day).alias("window_start")).where(
+            F.col("window_start") + day + day <= F.lit(watermark(spark, f"{out}/_checkpoint", batch_id))
+        )
+        new_days = (
+            stored.where(F.col("batch_id") == batch_id)
+            .select("window_start")
+            .union(after.join(stored, "window_start", "left_anti").join(emitted, "window_start", "left_anti"))
+            .distinct()
+        )
         first_day = stored.agg(F.min("window_start")).scalar()
         cur = stored.join(new_days, "window_start", "left_semi").select(
             "window_start", "template_id", F.col("n").alias("cur"), F.lit(0).cast("long").alias("prev")
@@ -63,7 +84,7 @@ def window_diff_stream(
         write_batch(diffs.select(*DIFF_COLUMNS), f"{out}/diffs", batch_id)
 
     writer = counts.writeStream.outputMode("append").foreachBatch(batch)
-    return run_stream(writer, f"{out}/_checkpoint", available_now, flush_watermark=True)
+    return run_stream(writer, f"{out}/_checkpoint", available_now)
 
 
 def streamed_window_diffs(spark: SparkSession, out: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 INPUT_TABLES = (
@@ -15,19 +13,36 @@ INPUT_TABLES = (
     "outbox",
     "posted_messages",
     "stored_reports",
+    "workflow_policies",
 )
 
 
-def table_path(root: str, name: str) -> str:
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system and path object of ``path``, wherever it is stored."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    store, found = _file_system(spark, path)
+    return store.exists(found) and store.getFileStatus(found).isFile()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder; only for folders that the calling job has made itself."""
+    store, found = _file_system(spark, path)
+    store.delete(found, True)
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Location of table ``name`` under ``root``: ``name.parquet`` if present, else ``name``."""
     candidate = f"{root.rstrip('/')}/{name}.parquet"
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return f"{root.rstrip('/')}/{name}"
+    store, found = _file_system(spark, candidate)
+    return candidate if store.exists(found) else f"{root.rstrip('/')}/{name}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    return spark.read.parquet(table_path(spark, root, name))
 
 
 class Tables:

@@ -41,9 +41,10 @@ def _stage(paths, upto, into, name):
 
 
 def test_stream_ingest_equals_batch_across_restart(spark):
+    # The newest lines arrive first.
     root = sf_dir("odd")
     scratch = tempfile.mkdtemp(prefix="stream-ingest-")
-    paths = _split_table(spark, root, "log_lines", ["ingested_at", "run_id", "line_no"], 3, os.path.join(scratch, "parts"))
+    paths = _split_table(spark, root, "log_lines", [F.desc("ingested_at"), "run_id", "line_no"], 3, os.path.join(scratch, "parts"))
     src = os.path.join(scratch, "src")
     out = os.path.join(scratch, "out")
     ingest.ingest_stream(spark, _stage(paths, 2, src, "log_lines"), out, max_files_per_trigger=1)
@@ -91,14 +92,6 @@ def test_stream_window_diffs_equal_closed_days_of_batch(spark):
     got = window_diffs.streamed_window_diffs(spark, out)
     max_ts = Tables(spark, root).log_lines.agg(F.max("ts")).collect()[0][0]
     closed_before = max_ts - dt.timedelta(days=3)
-    # A stream emits a window only for a day that has lines; the batch form also
-    # lists days without lines, so compare on the days a stream can emit.
-    days_with_lines = (
-        Tables(spark, root).log_lines.where(F.col("ts").isNotNull())
-        .select(F.to_timestamp(F.to_date("ts")).alias("window_start")).distinct()
-    )
-    batch = jobs.daily_template_diffs(spark, root).where(
-        F.col("window_start") + F.expr("INTERVAL 1 DAY") <= F.lit(closed_before)
-    ).join(days_with_lines, "window_start", "left_semi")
+    batch = jobs.daily_template_diffs(spark, root).where(F.col("window_start") + F.expr("INTERVAL 1 DAY") <= F.lit(closed_before))
     assert got.count() > 0
     assert _rows(got) == _rows(batch)
