@@ -141,19 +141,20 @@ def describe_changes(ranked: DataFrame) -> DataFrame:
 def line_references(ranked: DataFrame, templated: DataFrame, cap: int) -> DataFrame:
     """The smallest ``cap`` line numbers on each side that carry each ranked change's template.
 
-    Lines are first cut down to the (run, template) keys of ranked changes.
-    ``row_number() <= cap`` is planned as a group limit applied before the
-    shuffle as well as after it, so a template covering a third of a huge run
-    still ships at most ``cap`` rows per task.
+    The limit comes first: ``row_number() <= cap`` straight on the lines is planned as a
+    group limit before the shuffle as well as after it, so a template covering a third
+    of a huge run ships at most ``cap`` rows per task.  Only then are the lines cut
+    down to the (run, template) keys of ranked changes.
     """
     keys = ranked.select(F.col("current_run_id").alias("run_id"), "template_id").unionByName(
         ranked.select(F.col("baseline_run_id").alias("run_id"), "template_id")
     ).distinct()
-    lines = templated.select("run_id", "line_no", "template_id").join(keys, ["run_id", "template_id"], "left_semi")
+    lines = templated.select("run_id", "line_no", "template_id")
     w = Window.partitionBy("run_id", "template_id").orderBy("line_no")
     refs = (
         lines.withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") <= cap)
+        .join(keys, ["run_id", "template_id"], "left_semi")
         .groupBy("run_id", "template_id")
         .agg(F.array_sort(F.collect_list("line_no")).alias("refs"))
     )

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,15 +21,6 @@ from ..sources import sinks
 from ..tables import Tables
 
 
-def _kept(df: DataFrame) -> DataFrame:
-    """Keep a line-level intermediate for reuse by the steps of one job.
-
-    Spilled blocks live on executor disks; a lost executor's blocks are
-    recomputed from the plan, which is a scan of the lines table.
-    """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 # Intermediates that several later steps share, each with the name of the table
 # it is written as.  A written step is read back, so later plans start from a
 # scan of a table instead of repeating the whole lineage: planning stays small,
@@ -108,12 +98,18 @@ class RunDiff:
             # The dictionary is learned from the lines in scope: the whole
             # history, or the probes and their baselines when restricted.
             t = refine.refine_templates(t, self.runs, self.opts.min_variants)
-        return _kept(t)
+        return t
 
     @cached_property
     def profile_rows(self) -> DataFrame:
         return self._staged("profile_rows", profiles.profile_rows(self.templated))
 
+    @cached_property
+    def line_counts(self) -> DataFrame:
+        """Distinct lines of every run that has a log, without reading their text."""
+        lines = self.log_lines.select("run_id", "line_no").distinct()
+        return lines.groupBy("run_id").agg(F.count(F.lit(1)).alias("lines_observed"))
+
     @cached_property
     def stats(self) -> DataFrame:
         return self._staged("stats", profiles.run_stats(self.profile_rows))
@@ -143,7 +139,7 @@ class RunDiff:
         return self._staged(
             "resolved",
             baselines.resolve_baselines(
-                self.probes, self.candidates, self.artifacts, self.stats.select("run_id"), self.opts.baseline_artifact_name
+                self.probes, self.candidates, self.artifacts, self.log_lines.select("run_id").distinct(), self.opts.baseline_artifact_name
             ),
         )
 

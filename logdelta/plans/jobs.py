@@ -22,7 +22,7 @@ from ..sources import lines as line_source
 from ..sources import reports as report_source
 from ..sources import runs as run_source
 from ..sources import sinks
-from ..session import configure, run_dir
+from ..session import configure, run_dir, store_dir
 from ..streaming import ingest, run_diffs, window_diffs
 from ..streaming import notifications as stream_notes
 from ..tables import Tables
@@ -52,11 +52,9 @@ def _diff(spark: SparkSession, root: str, options: Options = DEFAULT) -> RunDiff
 def ingest_log_lines(spark: SparkSession, root: str) -> DataFrame:
     """Clean lines table, written partitioned by run bucket; reports replays dropped."""
     out = run_dir(spark, "lines")
-    report = line_source.write_lines(
-        Tables(spark, root).log_lines, out, block_size=DEFAULT.block_size
-    )
-    spark.sparkContext.setJobDescription(f"lines written: {report}")
-    return spark.read.parquet(out).select(*line_source.LINE_COLUMNS)
+    report = line_source.write_lines(Tables(spark, root).log_lines, f"{out}/lines")
+    sinks.write_table(report, f"{out}/report")
+    return spark.read.parquet(f"{out}/lines").select(*line_source.LINE_COLUMNS)
 
 
 @job
@@ -155,18 +153,20 @@ def resolve_baselines(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def publish_baselines(spark: SparkSession, root: str, retention_days: int = DEFAULT.retention_days) -> DataFrame:
-    """Store each eligible run's log as a future baseline.
+    """Store each eligible run's log as a future baseline in the store of this history.
 
-    Logs are written partitioned by run with dynamic partition overwrite, so a
-    re-run replaces a run's stored copy and leaves other runs alone.
+    The store is one table, partitioned by run: a run's lines carry when it was stored and until when it is kept. Only the
+    partitions of the runs written are overwritten, so publishing again replaces a run's copy and never adds a second.
     """
     d = _diff(spark, root)
-    stored = baselines.baseline_candidates(d.runs, d.stats, retention_days)
-    base = run_dir(spark, "baseline_store")
-    logs = d.lines.select("run_id", "line_no", "ts", "line").join(stored.select("run_id"), "run_id", "left_semi")
-    logs = logs.repartition("run_id", F.floor(F.col("line_no") / d.opts.block_size))
-    sinks.overwrite_partitions(logs, f"{base}/logs", ("run_id",))
-    return sinks.write_table(stored, f"{base}/index")
+    stored = baselines.baseline_candidates(d.runs, d.line_counts, retention_days).drop("n_lines")
+    store = store_dir(spark, "baseline_store", root)
+    logs = line_source.ingest_log_lines(d.log_lines).join(stored, "run_id").hint("rebalance", F.col("run_id"))
+    sinks.overwrite_partitions(logs, store, ("run_id",))
+    kept = spark.read.parquet(store).join(stored.select("run_id"), "run_id", "left_semi")
+    return kept.groupBy(F.col("run_id").cast("long").alias("run_id"), "workflow_id", "stored_at", "expires_at").agg(
+        F.count(F.lit(1)).alias("n_lines")
+    ).select("run_id", "workflow_id", "n_lines", "stored_at", "expires_at")
 
 
 @job
@@ -318,7 +318,7 @@ def route_notifications(
     """Routing of every run's message; the outbox of rendered messages is written too."""
     d = _diff(spark, root)
     routed = verdicts.route_notifications(d.verdicts, d.runs, pr_level, commit_level)
-    digests = render.render_digests(d, Tables(spark, root).pull_requests)
+    digests = render.render_digests(d)
     outbox = render.outbox_rows(routed, digests, d.runs)
     sinks.write_table(outbox, run_dir(spark, "outbox"))
     return routed.select("run_id", "surface", "target", "level", "should_post")
@@ -410,7 +410,7 @@ def approx_distinct_templates(spark: SparkSession, root: str) -> DataFrame:
 @job
 def approx_log_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     d = _diff(spark, root)
-    return history.approx_log_length_quantiles(d.runs, d.stats, d.opts.quantile_accuracy)
+    return history.approx_log_length_quantiles(d.runs, d.line_counts, d.opts.quantile_accuracy)
 
 
 @job
@@ -435,7 +435,8 @@ def read_log_archives(spark: SparkSession, root: str) -> DataFrame:
 def archive_log_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Does each readable archive hold the same log as the line table for its run?"""
     t = Tables(spark, root)
-    arch = archives.read_log_archives(archives.parse_archives(t.log_archives, t.artifacts))
+    parsed = sinks.write_table(archives.parse_archives(t.log_archives, t.artifacts), run_dir(spark, "archives"))
+    arch = archives.read_log_archives(parsed)
     return consistency.archive_log_consistency(arch, line_source.clean_lines(t.log_lines), DEFAULT.block_size)
 
 
@@ -467,14 +468,20 @@ def render_reports(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def render_digests(spark: SparkSession, root: str) -> DataFrame:
-    return render.render_digests(_diff(spark, root), Tables(spark, root).pull_requests)
+    return render.render_digests(_diff(spark, root))
 
 
 @job
 def write_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Store one nested JSON report per pair (JSON lines) and return what was stored."""
-    out = run_dir(spark, "reports")
-    reports = render.assemble_reports(_diff(spark, root))
+    """Store one nested JSON report per pair (JSON lines) and return what was stored.
+
+    The lines behind each change are stored in full as a table beside the reports.
+    """
+    base = run_dir(spark, "reports")
+    out = f"{base}/reports"
+    d = _diff(spark, root)
+    sinks.write_table(render.changed_line_table(d), f"{base}/changed_lines")
+    reports = render.assemble_reports(d)
     reports.select("run_id", "baseline_run_id", "report.*").write.mode("overwrite").json(out)
     stored = spark.read.schema(report_source.REPORT_FILE_SCHEMA).json(out)
     return stored.select(
@@ -522,7 +529,7 @@ def diff_all(spark: SparkSession, root: str, out: str, options: Options = DEFAUL
     sinks.write_table(
         archives.archive_problems(archives.parse_archives(t.log_archives, t.artifacts)), f"{out}/quarantine/archives"
     )
-    line_source.write_lines(t.log_lines, f"{out}/lines", block_size=options.block_size)
+    sinks.write_table(line_source.write_lines(t.log_lines, f"{out}/lines"), f"{out}/lines_report")
     lines = spark.read.parquet(f"{out}/lines")
     # Every shared step is written under ``out`` as it is first used (runs,
     # profiles, run_stats, pairs, sized_pairs, deltas, classified_changes,
@@ -594,8 +601,12 @@ def backfill(
     in_range = runs.where((day >= F.lit(start_day).cast("date")) & (day < F.lit(end_day).cast("date")))
     d = RunDiff(t.log_lines, t.workflow_runs, t.artifacts, options, probe_runs=in_range.select("run_id"))
     rows = d.verdicts.join(runs.select("run_id", day.alias("day")), "run_id", "inner")
-    sinks.overwrite_partitions(rows.select("run_id", *verdicts.VERDICT_COLUMNS[1:], "day"), verdicts_path, ("day",))
-    written = spark.read.parquet(verdicts_path)
+    # A row without a run for every day of the range, so that days that no longer have runs are overwritten as well.
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(start_day).cast("date"), F.lit(end_day).cast("date"))).alias("day"))
+    columns = ["run_id", *verdicts.VERDICT_COLUMNS[1:], "day"]
+    rows = rows.select(*columns).unionByName(days.where(F.col("day") < F.lit(end_day).cast("date")), allowMissingColumns=True)
+    sinks.overwrite_partitions(rows, verdicts_path, ("day",))
+    written = spark.read.parquet(verdicts_path).where("run_id is not null")
     return written.where((F.col("day") >= F.lit(start_day).cast("date")) & (F.col("day") < F.lit(end_day).cast("date"))).select(
         "run_id", "day", "state", "total_changes", "significant_changes", "regression"
     )
@@ -603,7 +614,7 @@ def backfill(
 
 @job
 def backfill_verdicts(spark: SparkSession, root: str, start_day: str = "2026-03-01", end_day: str = "2026-06-01") -> DataFrame:
-    return backfill(spark, root, f"{run_dir(spark, 'verdicts_by_day')}", start_day, end_day)
+    return backfill(spark, root, store_dir(spark, "verdicts_by_day", root), start_day, end_day)
 
 
 # ---------------------------------------------------------------- streams, run to completion

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,3 +56,8 @@ def warehouse_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the warehouse."""
     return f"{warehouse_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def store_dir(spark: SparkSession, job: str, root: str) -> str:
+    """The lasting folder of ``job`` for the tables under ``root``: the same one each time."""
+    return f"{warehouse_dir(spark)}/{job}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"

@@ -32,29 +32,27 @@ def ingest_log_lines(log_lines: DataFrame) -> DataFrame:
     return clean_lines(log_lines).select(*LINE_COLUMNS)
 
 
-def write_lines(log_lines: DataFrame, path: str, buckets: int = 64, block_size: int = 131072) -> dict:
+def write_lines(log_lines: DataFrame, path: str, buckets: int = 64) -> DataFrame:
     """Clean ``log_lines``, write the result partitioned by run bucket and report
-    how many replayed rows were dropped.
+    how many replayed rows were dropped: one row of ``rows_in``, ``rows_written`` and ``replayed_rows_dropped``.
 
-    ``run_bucket`` is a hash of run_id, so a lookup of one run prunes to one
-    folder while the number of folders stays fixed as runs grow.  Rows are
-    spread by (run_bucket, line block) so one huge run is written by many
-    tasks.
+    ``run_bucket`` is a hash of run_id, so the number of folders stays fixed as runs
+    grow. The rebalance lets adaptive execution split large buckets over as many tasks as their
+    size asks for; lines are sorted by run inside each file, so a filter on ``run_id`` skips most of it.
     """
     out = ingest_log_lines(log_lines).withColumn("run_bucket", sinks.run_bucket("run_id", buckets))
-    out = out.repartition("run_bucket", F.floor(F.col("line_no") / block_size))
+    out = out.hint("rebalance", F.col("run_bucket")).sortWithinPartitions("run_bucket", "run_id", "line_no")
     out.write.mode("overwrite").partitionBy("run_bucket").parquet(path)
-    written = out.sparkSession.read.parquet(path)
-    # Both counts are single aggregates; Parquet answers the first from metadata.
-    total = log_lines.count()
-    kept = written.count()
-    return {"path": path, "rows_in": total, "rows_written": kept, "replayed_rows_dropped": total - kept}
+    # Both counts are answered from Parquet metadata.
+    total = log_lines.agg(F.count(F.lit(1)).alias("rows_in"))
+    written = out.sparkSession.read.parquet(path).agg(F.count(F.lit(1)).alias("rows_written"))
+    return total.crossJoin(written).withColumn("replayed_rows_dropped", F.col("rows_in") - F.col("rows_written"))
 
 
 # Default rule for the run id of a log file: the digits of a ``run_id=`` folder
 # (as Spark writes partitioned output), else the last group of digits in the
-# file name.
-RUN_ID_FROM_PATH = r"(?:run_id=(\d+)/)|(\d+)[^/0-9]*$"
+# file name, leaving aside a compression suffix.
+RUN_ID_FROM_PATH = r"(?:run_id=(\d+)/)|(\d+)[^/0-9]*(?:\.(?:bz2|lz4|gz|xz|zst|snappy|deflate))?$"
 
 
 def read_logs(spark, path: str, run_id_pattern: str = RUN_ID_FROM_PATH) -> DataFrame:
@@ -68,6 +66,7 @@ def read_logs(spark, path: str, run_id_pattern: str = RUN_ID_FROM_PATH) -> DataF
     file's earlier splits, taken from a per-split count table, so a huge log
     file is numbered by as many tasks as it has splits.  ``run_id`` comes from
     the first non-empty group of ``run_id_pattern`` matched against the path (the first match of its groups in turn).
+    Two files with one run id stop the job, since their lines could not be told apart.
     """
     scanned = spark.read.option("lineSep", "\n").text(path).select(
         F.col("value").alias("line"),
@@ -75,17 +74,21 @@ def read_logs(spark, path: str, run_id_pattern: str = RUN_ID_FROM_PATH) -> DataF
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_seq"),
     )
-    sizes = scanned.groupBy("_file", "_split").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_file", "_split", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    inner = F.row_number().over(Window.partitionBy("_file", "_split").orderBy("_seq")) - 1
-    numbered = scanned.withColumn("_inner", inner).join(offsets, ["_file", "_split"], "inner")
     run_id = F.coalesce(
         F.nullif(F.regexp_extract("_file", run_id_pattern, 1), F.lit("")),
         F.nullif(F.regexp_extract("_file", run_id_pattern, 2), F.lit("")),
     ).cast("long")
+    sizes = scanned.groupBy("_file", "_split").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    same_run = Window.partitionBy("run_id")
+    clash = F.min("_file").over(same_run) != F.max("_file").over(same_run)
+    message = F.concat(F.lit("two log files have the run id "), F.col("run_id").cast("string"), F.lit(", one is "), F.col("_file"))
+    offset = F.when(clash, F.raise_error(message).cast("long")).otherwise(F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    offsets = sizes.withColumn("run_id", run_id).select("_file", "_split", "run_id", offset.alias("_offset"))
+    inner = F.row_number().over(Window.partitionBy("_file", "_split").orderBy("_seq")) - 1
+    numbered = scanned.withColumn("_inner", inner).join(offsets, ["_file", "_split"], "inner")
     return numbered.select(
-        run_id.alias("run_id"),
+        "run_id",
         (F.col("_offset") + F.col("_inner")).cast("long").alias("line_no"),
         F.lit(None).cast("timestamp").alias("ts"),
         strip_trailing_cr("line").alias("line"),

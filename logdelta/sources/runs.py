@@ -2,17 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Fields of the triggering event that the run table needs.  The corrupt-record
-# column catches payloads that are truncated or not a JSON object.
-PAYLOAD_SCHEMA = (
-    "number BIGINT, ref STRING, after STRING, "
-    "pull_request STRUCT<base: STRUCT<ref: STRING>, head: STRUCT<ref: STRING, sha: STRING>>, "
-    "_corrupt STRING"
-)
-
 RUN_COLUMNS = (
     "run_id",
     "run_attempt",
@@ -63,9 +55,14 @@ def latest_attempts(workflow_runs: DataFrame) -> DataFrame:
 
 
 def _parsed(df: DataFrame) -> DataFrame:
-    return df.withColumn(
-        "_p", F.from_json("payload", PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    )
+    """Adds the payload as a JSON value ``_p``, null unless it is a readable object."""
+    value = F.try_parse_json("payload")
+    return df.withColumn("_p", F.when(F.schema_of_variant(value).startswith("OBJECT"), value))
+
+
+def _payload(path: str, kind: str = "string") -> Column:
+    """A field of the payload, null if it is missing or not of this kind."""
+    return F.try_variant_get("_p", f"$.{path}", kind)
 
 
 def normalize_runs(workflow_runs: DataFrame) -> DataFrame:
@@ -77,11 +74,9 @@ def normalize_runs(workflow_runs: DataFrame) -> DataFrame:
     unknown.  A missing or unreadable payload leaves the four payload columns null.
     """
     df = _parsed(latest_attempts(workflow_runs))
-    p = F.col("_p")
-    ok = p.isNotNull() & p["_corrupt"].isNull()
     event = F.lower(F.trim("event"))
     is_pr = event == "pull_request"
-    ref = F.regexp_replace(p["ref"], "^refs/heads/", "")
+    ref = F.regexp_replace(_payload("ref"), "^refs/heads/", "")
     status = F.lower(F.trim("build_status"))
     return df.select(
         "run_id",
@@ -91,10 +86,10 @@ def normalize_runs(workflow_runs: DataFrame) -> DataFrame:
         "workflow_name",
         "workflow_path",
         event.alias("event"),
-        F.when(ok, F.when(is_pr, p["pull_request"]["head"]["sha"]).otherwise(p["after"])).alias("head_sha"),
-        F.when(ok, F.when(is_pr, p["pull_request"]["head"]["ref"]).otherwise(ref)).alias("branch"),
-        F.when(ok, F.when(is_pr, p["pull_request"]["base"]["ref"]).otherwise(ref)).alias("base_branch"),
-        F.when(ok & is_pr, p["number"]).alias("pr_number"),
+        F.when(is_pr, _payload("pull_request.head.sha")).otherwise(_payload("after")).alias("head_sha"),
+        F.when(is_pr, _payload("pull_request.head.ref")).otherwise(ref).alias("branch"),
+        F.when(is_pr, _payload("pull_request.base.ref")).otherwise(ref).alias("base_branch"),
+        F.when(is_pr, _payload("number", "bigint")).alias("pr_number"),
         F.lower(F.trim("conclusion")).alias("conclusion"),
         F.when(status.isin("success", "green"), "green")
         .when(status.isin("failure", "red"), "red")
@@ -108,5 +103,5 @@ def normalize_runs(workflow_runs: DataFrame) -> DataFrame:
 def unparseable_payloads(workflow_runs: DataFrame) -> DataFrame:
     """Run records whose payload is present but is not a readable JSON object."""
     df = _parsed(workflow_runs.dropDuplicates())
-    bad = F.col("payload").isNotNull() & (F.col("_p").isNull() | F.col("_p")["_corrupt"].isNotNull())
+    bad = F.col("payload").isNotNull() & F.col("_p").isNull()
     return df.filter(bad).select(*RAW_COLUMNS).withColumn("reason", F.lit("unparseable_payload"))
