@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VERDICT_COLUMNS = ("run_id", "state", "total_changes", "significant_changes", "regression")
@@ -41,37 +41,81 @@ def run_verdicts(runs: DataFrame, resolved: DataFrame, summaries: DataFrame) ->
     ).withColumn("regression", F.col("state") == REGRESSION)
 
 
-def gate_runs(verdicts: DataFrame, fail_on: str = "none") -> DataFrame:
-    """exit_code 2 for runs the policy fails, else 0; cold starts never fail."""
-    if fail_on not in GATE_POLICIES:
-        raise ValueError(f"fail_on must be one of {GATE_POLICIES}")
-    s = F.col("state")
-    if fail_on == "significant":
-        fails = s.isin(DRIFT, REGRESSION)
-    elif fail_on == "regression":
-        fails = s == REGRESSION
-    else:
-        fails = F.lit(False)
+def _setting(value: str | Column, allowed: tuple[str, ...]) -> Column:
+    """A level or policy as a column: one word for all runs, which must be allowed, or a column with each run's own."""
+    if isinstance(value, str):
+        if value not in allowed:
+            raise ValueError(f"{value!r} is not one of {allowed}")
+        return F.lit(value)
+    return value
+
+
+def gate_runs(verdicts: DataFrame, fail_on: str | Column = "none") -> DataFrame:
+    """exit_code 2 for runs the policy fails, else 0; cold starts never fail.
+
+    ``fail_on`` is one policy for all runs or a column of ``verdicts``.
+    """
+    policy, state = _setting(fail_on, GATE_POLICIES), F.col("state")
+    fails = ((policy == "significant") & state.isin(DRIFT, REGRESSION)) | ((policy == "regression") & (state == REGRESSION))
     return verdicts.select("run_id", "state", F.when(fails, 2).otherwise(0).cast("int").alias("exit_code"))
 
 
-def fires(level: str, state) -> object:
-    if level not in LEVELS:
-        raise ValueError(f"level must be one of {LEVELS}")
-    if level == "never":
-        return F.lit(False)
-    if level == "regression":
-        return state == REGRESSION
-    if level == "significant":
-        return state.isin(DRIFT, REGRESSION)
-    return F.lit(True)
+def fires(level: str | Column, state: Column) -> Column:
+    """Whether a message of this state is posted at this level."""
+    level = _setting(level, LEVELS)
+    return (
+        F.when(level == "never", False)
+        .when(level == "regression", state == REGRESSION)
+        .when(level == "significant", state.isin(DRIFT, REGRESSION))
+        .otherwise(True)
+    )
+
+
+def policies_of_runs(runs: DataFrame, policies: DataFrame) -> DataFrame:
+    """The policy that each run's workflow had when the run was created.
+
+    One row per run: ``run_id``, ``policy_id``, ``fail_on``, ``pr_level`` and ``commit_level``. Of a workflow's policies that hold by then, the latest
+    counts, and of several that start together that with the largest id. Case and surrounding blanks are ignored; a missing or
+    unknown value takes its default (none, always, never), never that of an older policy. Policies are few for each workflow, so
+    they are gathered as a list that each run looks through.
+    """
+    listed = policies.groupBy("workflow_id").agg(
+        F.collect_list(F.struct("effective_at", "policy_id", "fail_on", "pr_level", "commit_level")).alias("listed")
+    )
+    known = runs.select("run_id", "workflow_id", "created_at").join(listed, "workflow_id", "left")
+    holding = F.array_max(F.filter("listed", lambda p: p["effective_at"] <= F.col("created_at")))
+
+    def value(name: str, allowed: tuple[str, ...], default: str) -> Column:
+        word = F.lower(F.trim(F.col("p")[name]))
+        return F.when(word.isin(*allowed), word).otherwise(default).alias(name)
+
+    return known.withColumn("p", holding).select(
+        "run_id", F.col("p.policy_id"), value("fail_on", GATE_POLICIES, "none"), value("pr_level", LEVELS, "always"),
+        value("commit_level", LEVELS, "never"),
+    )
+
+
+def enforce_policies(verdicts: DataFrame, runs: DataFrame, policies: DataFrame) -> DataFrame:
+    """Exit code and message routing of every run by its own workflow's policy."""
+    judged = verdicts.join(policies_of_runs(runs, policies), "run_id")
+    gated = gate_runs(judged, F.col("fail_on")).select("run_id", "exit_code")
+    routed = route_notifications(judged, runs, F.col("pr_level"), F.col("commit_level"))
+    return (
+        judged.select("run_id", "policy_id")
+        .join(gated, "run_id")
+        .join(routed, "run_id")
+        .select("run_id", "policy_id", "state", "exit_code", "surface", "should_post")
+    )
 
 
-def route_notifications(verdicts: DataFrame, runs: DataFrame, pr_level: str = "always", commit_level: str = "never") -> DataFrame:
+def route_notifications(
+    verdicts: DataFrame, runs: DataFrame, pr_level: str | Column = "always", commit_level: str | Column = "never"
+) -> DataFrame:
     """Surface, target, level and whether to post, for every run.
 
     A run with a PR number posts on the PR, else on its commit.  Runs with
-    neither a PR number nor a head sha have no target and do not post.
+    neither a PR number nor a head sha have no target and do not post.  A level is one
+    word for all runs or a column of ``verdicts``.
     """
     j = verdicts.join(runs.select("run_id", "pr_number", "head_sha"), "run_id", "left")
     on_pr = F.col("pr_number").isNotNull()
@@ -82,7 +126,7 @@ def route_notifications(verdicts: DataFrame, runs: DataFrame, pr_level: str = "a
         "run_id",
         F.when(on_pr, "pr").otherwise("commit").alias("surface"),
         target.alias("target"),
-        F.when(on_pr, pr_level).otherwise(commit_level).alias("level"),
+        F.when(on_pr, _setting(pr_level, LEVELS)).otherwise(_setting(commit_level, LEVELS)).alias("level"),
         (target.isNotNull() & should).alias("should_post"),
         "state",
     )

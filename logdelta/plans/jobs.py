@@ -311,6 +311,13 @@ def gate_runs(spark: SparkSession, root: str, fail_on: str = "none") -> DataFram
     return verdicts.gate_runs(_diff(spark, root).verdicts, fail_on)
 
 
+@job
+def enforce_policies(spark: SparkSession, root: str) -> DataFrame:
+    """Gate every run and route its message by the policy that its workflow had at the time."""
+    d = _diff(spark, root)
+    return verdicts.enforce_policies(d.verdicts, d.runs, Tables(spark, root).workflow_policies)
+
+
 @job
 def route_notifications(
     spark: SparkSession, root: str, pr_level: str = "always", commit_level: str = "never"

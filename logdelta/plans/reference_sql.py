@@ -327,6 +327,31 @@ RUN_VERDICTS_SQL = _with(
     "SELECT run_id, state, total_changes, significant_changes, state = 'regression' AS regression FROM verdicts",
 )
 GATE_RUNS_SQL = _with(_SEQUENCES, "SELECT run_id, state, 0 AS exit_code FROM verdicts")
+ENFORCE_POLICIES_SQL = _with(
+    _SEQUENCES,
+    """
+SELECT run_id, policy_id, state,
+       CASE WHEN (fail_on = 'significant' AND state IN ('drift', 'regression')) OR (fail_on = 'regression' AND state = 'regression')
+            THEN 2 ELSE 0 END AS exit_code,
+       surface,
+       (pr_number IS NOT NULL OR head_sha IS NOT NULL) AND CASE level
+         WHEN 'never' THEN false WHEN 'regression' THEN state = 'regression'
+         WHEN 'significant' THEN state IN ('drift', 'regression') ELSE true END AS should_post
+FROM (
+  SELECT v.run_id, p.policy_id, v.state, r.pr_number, r.head_sha, lower(trim(p.fail_on)) AS fail_on,
+         CASE WHEN r.pr_number IS NULL THEN 'commit' ELSE 'pr' END AS surface,
+         CASE WHEN r.pr_number IS NULL
+              THEN CASE WHEN lower(trim(p.commit_level)) IN ('never', 'regression', 'significant', 'always')
+                        THEN lower(trim(p.commit_level)) ELSE 'never' END
+              ELSE CASE WHEN lower(trim(p.pr_level)) IN ('never', 'regression', 'significant', 'always')
+                        THEN lower(trim(p.pr_level)) ELSE 'always' END END AS level
+  FROM verdicts v
+  JOIN runs r USING (run_id)
+  LEFT JOIN workflow_policies p ON p.policy_id = (
+    SELECT arg_max(q.policy_id, (q.effective_at, q.policy_id)) FROM workflow_policies q
+    WHERE q.workflow_id = r.workflow_id AND q.effective_at <= r.created_at)
+)""",
+)
 WORKFLOW_HEALTH_DAILY_SQL = _with(
     _SEQUENCES,
     "SELECT r.workflow_id, CAST(r.created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*)::BIGINT AS runs, "
