@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Options
-from ..operators import baselines, changes, consistency, deltas, history, profiles, refine, render, templates, verdicts
+from ..operators import baselines, changes, consistency, deltas, failures, history, profiles, refine, render, templates, verdicts
 from ..operators import notifications as notes
 from ..sources import archives
 from ..sources import lines as line_source
@@ -425,6 +425,20 @@ def daily_template_diffs(spark: SparkSession, root: str) -> DataFrame:
     return history.daily_template_diffs(_diff(spark, root).templated)
 
 
+@job
+def error_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each error of a branch began and ended, and the commits between which to look for its cause."""
+    d = _diff(spark, root)
+    return failures.error_incidents(d.runs, d.profile_rows)
+
+
+@job
+def failure_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Log templates that go with failed runs, per workflow, whether or not an error word marks them."""
+    d = _diff(spark, root)
+    return failures.failure_signals(d.runs, d.profile_rows)
+
+
 # ---------------------------------------------------------------- stored logs and reports
 
 

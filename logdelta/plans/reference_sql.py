@@ -352,6 +352,47 @@ FROM (
     WHERE q.workflow_id = r.workflow_id AND q.effective_at <= r.created_at)
 )""",
 )
+FAILURE_SIGNALS_SQL = _with(
+    _RESOLVED,
+    """
+SELECT *, failed_with / (failed_with + passed_with) - failed_without / nullif(failed_without + passed_without, 0) AS signal
+FROM (
+  SELECT workflow_id, template_id, bool_or(is_error) AS is_error,
+         count(DISTINCT run_id) FILTER (conclusion = 'failure') AS failed_with,
+         count(DISTINCT run_id) FILTER (conclusion = 'success') AS passed_with,
+         any_value(all_failed) - failed_with AS failed_without, any_value(all_passed) - passed_with AS passed_without
+  FROM templated
+  JOIN runs USING (run_id)
+  JOIN (
+    SELECT workflow_id, count(*) FILTER (conclusion = 'failure') AS all_failed, count(*) FILTER (conclusion = 'success') AS all_passed
+    FROM runs WHERE run_id IN (SELECT run_id FROM log_lines) GROUP BY workflow_id
+  ) USING (workflow_id)
+  WHERE conclusion IN ('success', 'failure')
+  GROUP BY workflow_id, template_id
+)""",
+)
+ERROR_INCIDENTS_SQL = _with(
+    _RESOLVED
+    + """, placed AS (
+  SELECT workflow_id, branch, run_id, head_sha, created_at,
+         lag(run_id) OVER w AS run_before, lag(head_sha) OVER w AS sha_before, lead(run_id) OVER w AS run_after
+  FROM runs
+  WHERE event <> 'pull_request' AND branch IS NOT NULL AND run_id IN (SELECT run_id FROM log_lines)
+  WINDOW w AS (PARTITION BY workflow_id, branch ORDER BY created_at, run_id)
+), errors AS (SELECT DISTINCT run_id, template_id FROM templated WHERE is_error
+), marked AS (
+  SELECT p.*, e.template_id, (b.run_id IS NULL)::INT AS starts,
+         sum((b.run_id IS NULL)::INT) OVER (PARTITION BY workflow_id, branch, e.template_id ORDER BY created_at, p.run_id) AS stretch
+  FROM placed p JOIN errors e ON e.run_id = p.run_id
+  LEFT JOIN errors b ON b.run_id = p.run_before AND b.template_id = e.template_id
+)""",
+    """
+SELECT workflow_id, branch, template_id,
+       max(run_id) FILTER (starts = 1) AS first_run_id, max(head_sha) FILTER (starts = 1) AS first_sha,
+       max(run_before) FILTER (starts = 1) AS last_good_run_id, max(sha_before) FILTER (starts = 1) AS last_good_sha,
+       arg_max(struct_pack(r := run_after), (created_at, run_id)).r AS fixed_run_id, count(*) AS n_runs
+FROM marked GROUP BY workflow_id, branch, template_id, stretch""",
+)
 WORKFLOW_HEALTH_DAILY_SQL = _with(
     _SEQUENCES,
     "SELECT r.workflow_id, CAST(r.created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*)::BIGINT AS runs, "
