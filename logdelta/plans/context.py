@@ -27,6 +27,7 @@ from ..tables import Tables
 # nothing is computed twice, and a lost executor re-runs one step only.
 STAGED_TABLES = {
     "runs": "runs",
+    "templated": "templated_lines",
     "profile_rows": "profiles",
     "stats": "run_stats",
     "resolved": "pairs",
@@ -98,7 +99,8 @@ class RunDiff:
             # The dictionary is learned from the lines in scope: the whole
             # history, or the probes and their baselines when restricted.
             t = refine.refine_templates(t, self.runs, self.opts.min_variants)
-        return t
+        # Written without the raw text: templates repeat, so the table is a small part of the logs.
+        return self._staged("templated", t.drop("line"))
 
     @cached_property
     def profile_rows(self) -> DataFrame:

@@ -109,7 +109,7 @@ def template_catalog(spark: SparkSession, root: str) -> DataFrame:
 def refine_templates(spark: SparkSession, root: str, min_variants: int = DEFAULT.min_variants) -> DataFrame:
     """Lines re-templated with their workflow's learned dictionary, which is written as a table."""
     d = _diff(spark, root)
-    refined = refine.refine_templates(d.templated, d.runs, min_variants)
+    refined = refine.refine_templates(templates.extract_templates(d.lines), d.runs, min_variants)
     return sinks.write_table(refined.select(*refine.REFINED_COLUMNS), run_dir(spark, "refined_templates"))
 
 
