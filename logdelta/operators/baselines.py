@@ -48,15 +48,11 @@ def live_baseline_logs(artifacts: DataFrame, name: str) -> DataFrame:
     )
 
 
-def resolve_baselines(
-    runs: DataFrame, candidates: DataFrame, artifacts: DataFrame, runs_with_lines: DataFrame, artifact_name: str
-) -> DataFrame:
-    """Pair every run with its last green run's stored log, or give a cold-start reason.
+def stored_log_of_candidate(runs: DataFrame, candidates: DataFrame, artifacts: DataFrame, artifact_name: str) -> DataFrame:
+    """Every run with its candidate and the candidate's stored log: ``run_id``, ``candidate_run_id``, ``artifact_id``.
 
     A stored log is live for run r when created_at <= r.created_at < expires_at;
-    the live one with the greatest (created_at, artifact_id) is used.  Reasons,
-    first that applies: no_green_run, no_stored_log, empty_log.  There is no
-    fallback to an older green run.
+    the live one with the greatest (created_at, artifact_id) is used, null if there is none.
     """
     probes = runs.select("run_id", "created_at").join(candidates, "run_id", "left")
     logs = live_baseline_logs(artifacts, artifact_name)
@@ -65,7 +61,7 @@ def resolve_baselines(
         & (logs["artifact_created_at"] <= probes["created_at"])
         & (probes["created_at"] < logs["expires_at"])
     )
-    with_log = (
+    return (
         probes.join(logs, cond, "left")
         .groupBy(probes["run_id"])
         .agg(
@@ -75,6 +71,17 @@ def resolve_baselines(
             ),
         )
     )
+
+
+def resolve_baselines(
+    runs: DataFrame, candidates: DataFrame, artifacts: DataFrame, runs_with_lines: DataFrame, artifact_name: str
+) -> DataFrame:
+    """Pair every run with its last green run's stored log, or give a cold-start reason.
+
+    Reasons, first that applies: no_green_run, no_stored_log, empty_log.  There is no
+    fallback to an older green run.
+    """
+    with_log = stored_log_of_candidate(runs, candidates, artifacts, artifact_name)
     has_lines = runs_with_lines.select(F.col("run_id").alias("candidate_run_id"), F.lit(True).alias("_has_lines"))
     j = with_log.join(has_lines, "candidate_run_id", "left")
     reason = (

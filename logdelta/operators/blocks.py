@@ -54,3 +54,21 @@ def with_position(df: DataFrame, key: str, order: str, out: str, block_size: int
         .withColumn(out, (F.col("_offset") + F.col("_inner")).cast("long"))
         .drop("_block", "_inner", "_offset")
     )
+
+
+def running_sums(df: DataFrame, keys: list[str], order: list[str], sums: list[str], block_size: int) -> DataFrame:
+    """Replace each of ``sums`` by its running total within ``keys``, in ``order`` and up to the row itself.
+
+    Blocks are ranges of the first column of ``order``; each starts from the total of the blocks before it.
+    """
+    b = df.withColumn("_block", block_of(order[0], block_size))
+    totals = b.groupBy(*keys, "_block").agg(*[F.sum(s).alias(s) for s in sums])
+    before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(*keys, "_block", *[F.coalesce(F.sum(s).over(before), F.lit(0)).alias(f"_{s}") for s in sums])
+    so_far = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inner = b.withColumns({s: F.sum(s).over(so_far) for s in sums})
+    return (
+        inner.join(carried, [*keys, "_block"], "inner")
+        .withColumns({s: F.col(s) + F.col(f"_{s}") for s in sums})
+        .drop("_block", *[f"_{s}" for s in sums])
+    )

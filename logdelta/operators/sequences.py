@@ -25,7 +25,11 @@ def template_ngrams(templated: DataFrame, block_size: int) -> DataFrame:
 
 def transition_probabilities(ngrams: DataFrame) -> DataFrame:
     """Per (run_id, src, dst): n bigrams, n_out = bigrams leaving src, probability = n / n_out."""
-    counts = ngrams.groupBy("run_id", "src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    return with_probability(ngrams.groupBy("run_id", "src", "dst").agg(F.count(F.lit(1)).alias("n")))
+
+
+def with_probability(counts: DataFrame) -> DataFrame:
+    """Add ``n_out`` and ``probability`` to bigram counts (run_id, src, dst, n)."""
     n_out = F.sum("n").over(Window.partitionBy("run_id", "src"))
     return counts.withColumn("n_out", n_out).withColumn("probability", F.col("n") / F.col("n_out"))
 

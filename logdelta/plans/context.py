@@ -207,6 +207,33 @@ class RunDiff:
     def verdicts(self) -> DataFrame:
         return self._staged("verdicts", verdicts.run_verdicts(self.probes, self.resolved, self.summaries))
 
+    @cached_property
+    def pair_outcomes(self) -> DataFrame:
+        """State, counts and divergences of every pair, keyed by ``run_id``.
+
+        State is clean without a significant change, regression when a significant
+        change has regression polarity, else drift.
+        """
+        sig = F.coalesce("significant_changes", F.lit(0)).cast("long")
+        state = (
+            F.when(sig == 0, verdicts.CLEAN)
+            .when(F.coalesce("has_regression", F.lit(False)), verdicts.REGRESSION)
+            .otherwise(verdicts.DRIFT)
+        )
+        return (
+            self.pairs.select("run_id")
+            .join(self.summaries, "run_id", "left")
+            .join(self.divergences, "run_id", "left")
+            .select(
+                "run_id",
+                F.coalesce("total_changes", F.lit(0)).cast("long").alias("total_changes"),
+                sig.alias("significant_changes"),
+                "kl_divergence",
+                "js_divergence",
+                state.alias("state"),
+            )
+        )
+
     @cached_property
     def described(self) -> DataFrame:
         return changes.describe_changes(self.ranked)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Options
-from ..operators import baselines, changes, consistency, deltas, failures, history, profiles, refine, render, templates, verdicts
+from ..operators import baselines, changes, consistency, deltas, failures, history, phases, profiles, refine, render, templates, verdicts
 from ..operators import notifications as notes
 from ..sources import archives
 from ..sources import lines as line_source
@@ -26,6 +26,7 @@ from ..session import configure, run_dir, store_dir
 from ..streaming import ingest, run_diffs, window_diffs
 from ..streaming import notifications as stream_notes
 from ..tables import Tables
+from . import incremental
 from .context import RunDiff
 
 
@@ -439,6 +440,27 @@ def failure_signals(spark: SparkSession, root: str) -> DataFrame:
     return failures.failure_signals(d.runs, d.profile_rows)
 
 
+@job
+def errors_elsewhere(spark: SparkSession, root: str, window_hours: int = 6) -> DataFrame:
+    """Runs and repositories elsewhere that got the same new error at about the same time: outages, not faulty changes."""
+    d = _diff(spark, root)
+    return failures.errors_elsewhere(changes.significant_of_kind(d.classified, "new_error_pattern"), d.runs, window_hours)
+
+
+@job
+def similar_failures(spark: SparkSession, root: str) -> DataFrame:
+    """For every run with errors, the earlier run of any repository that failed most alike."""
+    d = _diff(spark, root)
+    return failures.similar_failures(d.runs, d.profile_rows, run_dir(spark, "similar_failures"))
+
+
+@job
+def change_phases(spark: SparkSession, root: str) -> DataFrame:
+    """The phase of the run (setup, build, test and so on) in which each ranked change took place."""
+    d = _diff(spark, root)
+    return phases.change_phases(d.ranked, d.templated, Tables(spark, root).run_steps, d.opts.block_size)
+
+
 # ---------------------------------------------------------------- stored logs and reports
 
 
@@ -580,29 +602,30 @@ PAIR_DIFF_COLUMNS = ("pair_id", "total_changes", "significant_changes", "kl_dive
 def diff_pairs(spark: SparkSession, log_lines: DataFrame, pairs: DataFrame, options: Options = DEFAULT) -> DataFrame:
     """Diff user-chosen pairs (pair_id, baseline_run_id, run_id) without baseline lookup.
 
-    A run with no lines is an empty log.  State is clean without a significant
-    change, regression when a significant change has regression polarity, else
-    drift.
+    A run with no lines is an empty log.
     """
     d = RunDiff(log_lines, None, None, options, user_pairs=pairs)
-    sig = F.coalesce("significant_changes", F.lit(0)).cast("long")
-    state = (
-        F.when(sig == 0, verdicts.CLEAN)
-        .when(F.coalesce("has_regression", F.lit(False)), verdicts.REGRESSION)
-        .otherwise(verdicts.DRIFT)
+    return d.pair_outcomes.withColumnRenamed("run_id", "pair_id")
+
+
+@job
+def diff_stored_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Every run compared with the zipped log kept of its last green run, not with that run's lines.
+
+    The profile of each stored log is kept, so an archive is unzipped once however often the job runs.
+    """
+    t = Tables(spark, root)
+    return incremental.diff_stored_logs(
+        spark, t.log_lines, t.workflow_runs, t.artifacts, t.log_archives, store_dir(spark, "stored_log_profiles", root)
     )
-    return (
-        d.pairs.select("run_id")
-        .join(d.summaries, "run_id", "left")
-        .join(d.divergences, "run_id", "left")
-        .select(
-            F.col("run_id").alias("pair_id"),
-            F.coalesce("total_changes", F.lit(0)).cast("long").alias("total_changes"),
-            sig.alias("significant_changes"),
-            "kl_divergence",
-            "js_divergence",
-            state.alias("state"),
-        )
+
+
+@job
+def refresh_verdicts(spark: SparkSession, root: str, loaded_until: str = "2026-04-01T00:00:00Z") -> DataFrame:
+    """Runs whose verdict is new or has changed since the lines ingested up to ``loaded_until``; updates the stored verdicts."""
+    t = Tables(spark, root)
+    return incremental.refresh_verdicts(
+        spark, t.log_lines, t.workflow_runs, t.artifacts, store_dir(spark, "latest_verdicts", root), loaded_until
     )
 
 

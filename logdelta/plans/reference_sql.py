@@ -393,6 +393,66 @@ SELECT workflow_id, branch, template_id,
        arg_max(struct_pack(r := run_after), (created_at, run_id)).r AS fixed_run_id, count(*) AS n_runs
 FROM marked GROUP BY workflow_id, branch, template_id, stretch""",
 )
+ERRORS_ELSEWHERE_SQL = _with(
+    _CLASSIFIED
+    + """, fresh AS (
+  SELECT c.run_id, c.template_id, r.repo, r.created_at FROM classified c JOIN runs r ON r.run_id = c.run_id
+  WHERE c.significant AND c.kind = 'new_error_pattern'
+)""",
+    """
+SELECT a.run_id, a.template_id, count(b.run_id) AS other_runs, count(DISTINCT b.repo) AS other_repos
+FROM fresh a LEFT JOIN fresh b ON b.template_id = a.template_id AND b.repo <> a.repo
+ AND b.created_at BETWEEN a.created_at - INTERVAL 6 HOUR AND a.created_at + INTERVAL 6 HOUR
+GROUP BY ALL""",
+)
+SIMILAR_FAILURES_SQL = _with(
+    _PROFILES + "," + _RUNS
+    + """, errors AS (
+  SELECT p.run_id, p.template_id, r.created_at, count(*) OVER (PARTITION BY p.run_id) AS n
+  FROM profiles p JOIN runs r ON r.run_id = p.run_id WHERE p.is_error
+), alike AS (
+  SELECT a.run_id, b.run_id AS similar_run_id, b.created_at, count(*) AS n_shared, count(*) / (a.n + b.n - count(*)) AS similarity
+  FROM errors a JOIN errors b ON a.template_id = b.template_id AND (b.created_at, b.run_id) < (a.created_at, a.run_id)
+  GROUP BY a.run_id, b.run_id, b.created_at, a.n, b.n
+), best AS (
+  SELECT * FROM alike QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY similarity DESC, created_at DESC, similar_run_id DESC) = 1
+)""",
+    """
+SELECT e.run_id, b.similar_run_id, coalesce(b.n_shared, 0) AS n_shared, coalesce(b.similarity, 0.0) AS similarity
+FROM (SELECT DISTINCT run_id FROM errors) e LEFT JOIN best b ON b.run_id = e.run_id""",
+)
+CHANGE_PHASES_SQL = _with(
+    _CLASSIFIED
+    + """, steps AS (
+  SELECT DISTINCT run_id, step_no, first_line_no, coalesce(lower(trim(phase)), '') AS phase FROM run_steps WHERE first_line_no IS NOT NULL
+), phased AS (
+  SELECT t.run_id, t.template_id, t.line_no, arg_max(s.phase, (s.first_line_no, s.step_no)) AS phase
+  FROM templated t JOIN steps s ON s.run_id = t.run_id AND s.first_line_no <= t.line_no GROUP BY ALL
+), counted AS (
+  SELECT run_id, template_id, phase, count(*) AS n FROM phased WHERE phase <> '' GROUP BY ALL
+), both_runs AS (
+  SELECT k.run_id, k.rank, c.phase, sum(CASE WHEN c.run_id = k.baseline_run_id THEN n ELSE 0 END)::BIGINT AS previous_count,
+         sum(CASE WHEN c.run_id = k.run_id THEN n ELSE 0 END)::BIGINT AS current_count
+  FROM ranked k JOIN counted c ON c.template_id = k.template_id AND c.run_id IN (k.run_id, k.baseline_run_id) GROUP BY ALL
+), best AS (
+  SELECT * FROM both_runs WHERE previous_count <> current_count
+  QUALIFY row_number() OVER (PARTITION BY run_id, rank ORDER BY abs(current_count - previous_count) DESC, phase) = 1
+)""",
+    """
+SELECT k.run_id, k.rank::INTEGER AS rank, k.template_id, b.phase, coalesce(b.previous_count, 0) AS previous_count,
+       coalesce(b.current_count, 0) AS current_count
+FROM ranked k LEFT JOIN best b ON b.run_id = k.run_id AND b.rank = k.rank""",
+)
+REFRESH_VERDICTS_SQL = f"""
+SELECT n.run_id, e.state AS previous_state, n.state, n.total_changes, n.significant_changes
+FROM ({_with(_SEQUENCES, "SELECT * FROM verdicts")}) n
+LEFT JOIN (
+{_with(
+    "known_lines AS (SELECT * FROM log_lines WHERE ingested_at <= TIMESTAMPTZ '2026-04-01 00:00:00+00')," + _SEQUENCES.replace("FROM log_lines", "FROM known_lines"),
+    "SELECT v.* FROM verdicts v JOIN runs r ON r.run_id = v.run_id WHERE r.created_at <= TIMESTAMPTZ '2026-04-01 00:00:00+00'",
+)}) e ON e.run_id = n.run_id
+WHERE e.run_id IS NULL OR (e.state, e.total_changes, e.significant_changes) <> (n.state, n.total_changes, n.significant_changes)
+"""
 WORKFLOW_HEALTH_DAILY_SQL = _with(
     _SEQUENCES,
     "SELECT r.workflow_id, CAST(r.created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*)::BIGINT AS runs, "

@@ -14,6 +14,7 @@ INPUT_TABLES = (
     "posted_messages",
     "stored_reports",
     "workflow_policies",
+    "run_steps",
 )
 
 
@@ -28,6 +29,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.exists(found) and store.getFileStatus(found).isFile()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    store, found = _file_system(spark, path)
+    return store.exists(found)
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder; only for folders that the calling job has made itself."""
     store, found = _file_system(spark, path)
@@ -37,8 +43,7 @@ def remove(spark: SparkSession, path: str) -> None:
 def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Location of table ``name`` under ``root``: ``name.parquet`` if present, else ``name``."""
     candidate = f"{root.rstrip('/')}/{name}.parquet"
-    store, found = _file_system(spark, candidate)
-    return candidate if store.exists(found) else f"{root.rstrip('/')}/{name}"
+    return candidate if exists(spark, candidate) else f"{root.rstrip('/')}/{name}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
