@@ -24,12 +24,13 @@ map-side, so a template holding a third of all lines sends one row per task.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import error_flag, template_id
 from ..functions.text import MASK
+from ..session import run_dir
+from ..sources import sinks
 
 # Boundaries between a whitespace and a non-whitespace character.
 TOKEN_BOUNDARY = r"(?<=\S)(?=\s)|(?<=\s)(?=\S)"
@@ -107,9 +108,9 @@ def refined_dictionary(templated: DataFrame, run_workflows: DataFrame, min_varia
     restored = exploded.join(constants, ["workflow_id", "template_id", "pos"], "left").select(
         "workflow_id", "template_id", "pos", F.coalesce("value", "tok").alias("tok")
     )
-    # One row per template, read by three branches below; kept so the line-level
+    # One row per template, read by three branches below; written so the line-level
     # statistics behind it are computed once.
-    step1 = _assemble(restored, "tok").persist(StorageLevel.MEMORY_AND_DISK)
+    step1 = sinks.write_table(_assemble(restored, "tok"), run_dir(templated.sparkSession, "restored_templates"))
 
     # Each word position k of a template gives the key "the template with k
     # masked"; templates sharing a key differ only at k.

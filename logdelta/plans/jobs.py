@@ -518,6 +518,7 @@ def render_digests(spark: SparkSession, root: str) -> DataFrame:
 def write_reports(spark: SparkSession, root: str) -> DataFrame:
     """Store one nested JSON report per pair (JSON lines) and return what was stored.
 
+    Reports with very long raw sections go on in further lines, numbered by ``part``.
     The lines behind each change are stored in full as a table beside the reports.
     """
     base = run_dir(spark, "reports")
@@ -525,9 +526,9 @@ def write_reports(spark: SparkSession, root: str) -> DataFrame:
     d = _diff(spark, root)
     sinks.write_table(render.changed_line_table(d), f"{base}/changed_lines")
     reports = render.assemble_reports(d)
-    reports.select("run_id", "baseline_run_id", "report.*").write.mode("overwrite").json(out)
+    reports.select("run_id", "baseline_run_id", "part", "report.*").write.mode("overwrite").json(out)
     stored = spark.read.schema(report_source.REPORT_FILE_SCHEMA).json(out)
-    return stored.select(
+    return stored.where("part = 0").select(
         "run_id", "baseline_run_id", "report_version",
         F.col("summary.total_changes").alias("total_changes"),
         F.col("summary.significant_changes").alias("significant_changes"),

@@ -38,6 +38,8 @@ def run_diff_stream(
     def batch(records: DataFrame, batch_id: int) -> None:
         write_batch(records.select(*RAW_COLUMNS), f"{out}/run_records", batch_id)
         history = spark.read.parquet(f"{out}/run_records").where(F.col("batch_id") <= batch_id).drop("batch_id")
+        # Baselines come from the run's own workflow, so other workflows' history is not paired again.
+        history = history.join(records.select("workflow_id").distinct(), "workflow_id", "left_semi")
         arrived = records.select("run_id").distinct()
         done = read_batches(spark, f"{out}/verdicts", VERDICT_SCHEMA).where(F.col("batch_id") < batch_id)
         arrived = arrived.join(done.select("run_id"), "run_id", "left_anti")
