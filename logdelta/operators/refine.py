@@ -156,7 +156,7 @@ def refined_dictionary(templated: DataFrame, run_workflows: DataFrame, min_varia
     )
 
 
-def refine_templates(templated: DataFrame, runs: DataFrame, min_variants: int = 4) -> DataFrame:
+def refine_templates(templated: DataFrame, runs: DataFrame, min_variants: int = 4, history: DataFrame | None = None) -> DataFrame:
     """Re-template every line with its workflow's refined dictionary.
 
     ``templated`` is the first-pass output (run_id, line_no, line, template,
@@ -164,9 +164,11 @@ def refine_templates(templated: DataFrame, runs: DataFrame, min_variants: int =
     maps run_id to workflow_id.  Lines of runs without a run record keep their
     first-pass template.  Each first-pass template maps to one refined template
     per workflow, so refinement only merges templates, never splits them.
+    The dictionary is learned from ``history``, first-pass lines that include
+    those of ``templated``; without it, from ``templated``.
     """
     run_workflows = runs.select("run_id", "workflow_id").where(F.col("workflow_id").isNotNull())
-    dictionary = refined_dictionary(templated, run_workflows, min_variants)
+    dictionary = refined_dictionary(templated if history is None else history, run_workflows, min_variants)
     # The dictionary reaches the lines as one row per (run, template), so the
     # lines take part in a single join.
     mapping = (

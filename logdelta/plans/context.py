@@ -96,9 +96,10 @@ class RunDiff:
     def templated(self) -> DataFrame:
         t = templates.extract_templates(self.lines)
         if self.opts.refine_templates and self.workflow_runs is not None:
-            # The dictionary is learned from the lines in scope: the whole
-            # history, or the probes and their baselines when restricted.
-            t = refine.refine_templates(t, self.runs, self.opts.min_variants)
+            # The dictionary is learned from the whole history even when only some runs
+            # are judged, so a run gets the same verdict either way.
+            history = None if self.probe_runs is None else templates.extract_templates(line_source.clean_lines(self.log_lines))
+            t = refine.refine_templates(t, self.runs, self.opts.min_variants, history)
         # Written without the raw text: templates repeat, so the table is a small part of the logs.
         return self._staged("templated", t.drop("line"))
 

@@ -166,3 +166,12 @@ def test_refinement_equals_brute_force(spark, lines, min_variants):
         min_variants,
     )
     assert {k: t for k, (t, _) in got.items()} == expected
+
+
+def test_judging_some_runs_gives_the_refined_verdicts_of_all(spark):
+    root, options = sf_dir("sf0.001"), Options(refine_templates=True)
+    whole = RunDiff.load(spark, root, options)
+    some = whole.runs.where("run_id % 5 = 0").select("run_id")
+    part = RunDiff(whole.log_lines, whole.workflow_runs, whole.artifacts, options, probe_runs=some)
+    expected = sorted(map(tuple, whole.verdicts.join(some, "run_id", "left_semi").collect()))
+    assert sorted(map(tuple, part.verdicts.collect())) == expected and expected
