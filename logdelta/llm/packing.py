@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import json
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -25,6 +26,10 @@ from logdelta.llm.staging import small_text_batches
 
 # How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Longer runs of white space overflow the stack of the matcher of SPLIT, whose look-ahead backtracks.
+LONG_RUN = 50_000
+_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_SPACES = re.compile(rf"(?<![{_SPACES}])[{_SPACES}]{{{LONG_RUN},}}")
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
     "tier int, sequence_tokens int, step_group long"
@@ -51,6 +56,18 @@ def byte_tokenizer(vocabulary: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
 
 
+def text_ids(tokenizer: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of ``text``, with white-space runs of any length."""
+    ids, at = [], 0
+    for run in _LONG_SPACES.finditer(text) if len(text) >= LONG_RUN else ():
+        # SPLIT makes a run one part, without its last character if other text follows.
+        end = run.end() - (run.end() < len(text))
+        ids += tokenizer.encode_ordinary(text[at : run.start()])
+        ids += tokenizer._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + tokenizer.encode_ordinary(text[at:])
+
+
 @dataclass
 class Piece:
     """Part of a document's ids, from ``start`` on."""
@@ -155,7 +172,7 @@ def pack(
             if task is None and len(batch):
                 task = batch.column(2)[0].as_py() << 33
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.array([*tokenizer.encode_ordinary(text.as_py() or ""), separator], "<u4")
+                ids = np.array([*text_ids(tokenizer, text.as_py() or ""), separator], "<u4")
                 piece = Piece(doc_id, ids, 0, len(ids))
                 while len(piece.ids) > longest:
                     window, piece = piece.cut(longest)

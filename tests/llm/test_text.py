@@ -119,6 +119,18 @@ def test_vocabulary_gives_the_ids_of_the_tokenizers_library():
         assert fast.encode_ordinary(text) == known.encode(text, add_special_tokens=False).ids
 
 
+def test_long_white_space_gives_the_ids_of_the_tokenizers_library():
+    from tokenizers import Tokenizer
+
+    known = Tokenizer.from_file(queries.tokenizer_path())
+    known.encode_special_tokens = True
+    fast = packing.byte_tokenizer(packing.byte_vocabulary(queries.tokenizer_path()))
+    run = " " * 1_200_000
+    mixed = "\n\t \u00a0\u3000" * 12_000
+    for text in [run, f"a{run}b", f"a {run}\n1{mixed}", f"{mixed}\x1c{mixed}.", f"a{mixed}\n", " " * packing.LONG_RUN + "x"]:
+        assert packing.text_ids(fast, text) == known.encode(text, add_special_tokens=False).ids
+
+
 def test_every_id_is_packed_once(spark):
     texts = ODD + [f"text {i} " * (i % 70) for i in range(400)] + ["long " * 5000]
     found = packing.pack(spark, _docs(spark, texts), queries.tokenizer_path()).collect()
