@@ -8,6 +8,8 @@ bound are aligned, inside the band.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,21 +20,37 @@ from pyspark.sql import functions as F
 
 from logdelta.llm.staging import small_text_batches
 
-Q = 8  # characters of a gram, so that a gram is one 64-bit number
+Q = 8  # characters of a gram, so that a gram of their low bytes is one 64-bit number
 _TABLE_BITS = 20
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 # Bytes of benchmark text that are compared at a time.
 BLOCK_BYTES = 8 << 20
 _AT_ONCE = 1 << 20
 
-_letters = bytearray(b" " * 256)
-_letters[48:58], _letters[97:123], _letters[128:] = range(48, 58), range(97, 123), range(128, 256)
-_LETTERS = bytes(_letters)
+_LETTERS = bytes(ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(256))
+_OTHERS = re.compile(r"[\W_]+")
 
 
-def normalized(text: str | None) -> bytes:
-    """Lower-cased words of letters and digits with single spaces between them, in UTF-8."""
-    return b" ".join((text or "").lower().encode("utf-8", "replace").translate(_LETTERS).split())
+def normalized(text: str | None) -> str:
+    """Lower-cased words of letters and digits of any script, with single spaces between them."""
+    text = text or ""
+    try:
+        return b" ".join(text.encode("latin-1").translate(_LETTERS).split()).decode("latin-1")
+    except UnicodeEncodeError:
+        return _OTHERS.sub(" ", unicodedata.normalize("NFC", text.lower())).strip()
+
+
+def code_points(text: str) -> np.ndarray:
+    """The characters of ``text`` as numbers, of one byte each where that is enough."""
+    try:
+        return np.frombuffer(text.encode("latin-1"), np.uint8)
+    except UnicodeEncodeError:
+        return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _low_bytes(letters: np.ndarray) -> bytes:
+    """One byte for each character. Equal grams stay equal; the few others that become so fail when whole characters are aligned."""
+    return letters.astype(np.uint8).tobytes()
 
 
 def _grams(data: bytes) -> np.ndarray:
@@ -56,7 +74,7 @@ def banded_distance(passage: np.ndarray, text: np.ndarray, low: int, high: int,
     far = len(passage) + len(text)
     cost = np.where((diagonals >= 0) & (diagonals <= len(text)), 0, far).astype(np.int32)
     steps = np.arange(len(diagonals), dtype=np.int32)
-    padded = np.full(len(passage) + len(diagonals), -1, np.int16)
+    padded = np.full(len(passage) + len(diagonals), -1, np.int16 if text.itemsize == 1 else np.int32)
     start, end = max(low, 0), min(low + len(padded), len(text))
     padded[start - low : max(end - low, start - low)] = text[start:end]
     for row, letter in enumerate(passage.tolist()):
@@ -80,13 +98,13 @@ class PassageIndex:
     passages: list[np.ndarray]
 
     def __init__(self, items: list[tuple[int, str]], max_edits: float, min_chars: int):
-        kept = [(i, data) for i, text in items if len(data := normalized(text)) >= max(min_chars, Q)]
-        self.ids, self.passages = [i for i, _ in kept], [np.frombuffer(data, np.uint8) for _, data in kept]
-        size = np.array([len(data) for _, data in kept], np.int64)
+        kept = [(i, letters) for i, text in items if len(letters := code_points(normalized(text))) >= max(min_chars, Q)]
+        self.ids, self.passages = [i for i, _ in kept], [letters for _, letters in kept]
+        size = np.array([len(letters) for _, letters in kept], np.int64)
         # The budget of a short passage is as large as the lemma can still tell from chance.
         self.edits = np.minimum((size * max_edits).astype(np.int64), np.maximum((size - Q) // Q, 0))
         self.needed = size + 1 - Q - self.edits * Q
-        grams = [_grams(data) for _, data in kept]
+        grams = [_grams(_low_bytes(letters)) for _, letters in kept]
         owner = np.repeat(np.arange(len(kept)), np.array([len(g) for g in grams], np.int64)).astype(np.int32)
         place = np.concatenate([np.arange(len(g)) for g in grams] or [np.empty(0)]).astype(np.int32)
         every = np.concatenate(grams or [np.empty(0, np.uint64)])
@@ -121,10 +139,11 @@ class PassageIndex:
 
     def matches(self, text: str | None) -> list[tuple[int, int, float, int, int]]:
         """Passages in the text: item, edits, similarity, first word and number of words of the best place of each."""
-        data = normalized(text)
-        if len(data) < Q or not self.ids:
+        plain = normalized(text)
+        if len(plain) < Q or not self.ids:
             return []
-        owner, diagonal = self._shared(data)
+        letters = code_points(plain)
+        owner, diagonal = self._shared(_low_bytes(letters))
         if len(owner) < self.needed.min():
             return []
         # Any diagonals of one match lie in two neighbouring strips, so each two strips form a band; bands overlap by half.
@@ -132,7 +151,6 @@ class PassageIndex:
         keys, counts = np.unique((owner.astype(np.int64) << 42) | strip, return_counts=True)
         after = np.minimum(np.searchsorted(keys, keys + 1), len(keys) - 1)
         in_band = counts + np.where(keys[after] == keys + 1, counts[after], 0)
-        letters = np.frombuffer(data, np.uint8)
         best: dict[int, tuple[int, int]] = {}
         for key in keys[in_band >= self.needed[keys >> 42]].tolist():
             item, width = key >> 42, int(self.width[key >> 42])
@@ -146,8 +164,8 @@ class PassageIndex:
         for item, (edits, end) in sorted(best.items()):
             size = len(self.passages[item])
             start = max(end - size, 0)
-            first = data.count(b" ", 0, start + 1)
-            found.append((self.ids[item], edits, 1 - edits / size, first, data.count(b" ", start + 1, end) + 1))
+            first = plain.count(" ", 0, start + 1)
+            found.append((self.ids[item], edits, 1 - edits / size, first, plain.count(" ", start + 1, end) + 1))
         return found
 
 

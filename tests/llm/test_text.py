@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import unicodedata
 import zlib
 from collections import Counter, defaultdict
 
@@ -88,12 +89,38 @@ def test_benchmark_passages_are_found_with_few_edits_only(spark):
     found = decontaminate.benchmark_matches(spark, _docs(spark, texts), benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found} == expected
     exact = next(r for r in found if r.edits == 0)
-    words = decontaminate.normalized(texts[exact.doc_id // 3]).decode().split()
+    words = decontaminate.normalized(texts[exact.doc_id // 3]).split()
     assert " ".join(words[exact.first_word :][: exact.n_words]) == items[exact.item_id]
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.benchmark_matches(spark, _docs(spark, texts), nothing).collect() == []
 
 
+def test_benchmark_passages_are_found_whatever_their_typography(spark):
+    # Made-up passages.
+    items = [
+        "the quick brown fox isn't able to jump over the lazy dog on a cold day in may so it goes home to eat",
+        "où est passée la clé de l'école déjà fermée où le garçon a été élevé près de la forêt après l'été",
+        "быстрая лиса прыгает через ленивую собаку и бежит домой чтобы поесть горячего супа",
+        "敏捷的棕色狐狸跳过了懒狗然后回家吃饭因为天气很冷所以它想喝一碗热汤再睡觉明天早上它还要去森林里找朋友",
+    ]
+    shown = [
+        items[0].replace(" ", "\u00a0"),
+        items[0].replace(" ", "\u201d \u2014 \u201c").replace("'", "\u2019").upper(),
+        items[1].replace(" ", "\u202f\u00bb "),
+        unicodedata.normalize("NFD", items[1]),
+        items[2].upper().replace(" ", "\u2026 "),
+        items[3],
+        items[1].replace("é", "e", 9),  # nine edits of one character each
+    ]
+    texts = [f"Some words “before” it: {s}. And after" for s in shown] + ["быстрая собака " * 30]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = decontaminate.benchmark_matches(spark, _docs(spark, texts), benchmark).collect()
+    assert {(r.doc_id // 3, r.item_id, r.edits) for r in found} == {
+        (0, 0, 0), (1, 0, 0), (2, 1, 0), (3, 1, 0), (4, 2, 0), (5, 3, 0), (6, 1, 9)
+    }
+    assert {r.first_word for r in found} == {4}
+
+
 def test_banded_distance_is_the_edit_distance_to_the_best_part():
     rng = random.Random(6)
     for _ in range(200):
