@@ -16,21 +16,30 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop lines that an earlier document holds."""
+    """Drop lines that an earlier document holds, and number the rows.
+
+    ``row_key`` is fixed once the result is written. The next stages tell rows apart by it, since ids can repeat or be missing.
+    """
     found = lines.drop_repeated_lines(spark, docs).withColumn("n_chars", F.length("text").cast("long"))
-    return found.select(*docs.columns)
+    return found.select(*docs.columns, F.monotonically_increasing_id().alias("row_key"))
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("row_key").alias("doc_id"), "text")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group; rows without an id stay."""
-    found = simhash.near_duplicates(spark, docs, words=3, max_bits=3)
-    return docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each near-duplicate group: one with the smallest id, or any if none has an id."""
+    found = simhash.near_duplicates(spark, _by_row(docs), words=3, max_bits=3).select(F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = found.join(docs.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
+    return docs.join(kept.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage; rows without an id stay."""
-    found = decontaminate.benchmark_matches(spark, docs, read_table(spark, root, "benchmark"))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a benchmark passage."""
+    found = decontaminate.benchmark_matches(spark, _by_row(docs), read_table(spark, root, "benchmark"))
+    return docs.join(found.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
