@@ -1,6 +1,6 @@
 """Removal of lines that repeat across documents.
 
-Line hashes are dealt out by range and sorted by document and position, so the first document
+Equal lines are brought together by their hash and sorted by document and position, so the first document
 that holds a line streams past before all others. Each document gets back a bitmap of the lines that it
 keeps, and no text is moved for the comparison. A line that very many documents share would fill one
 task; such lines are recognised on a share of the documents and compared slice by slice.
