@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logdelta.llm import archives, decontaminate, language, lines, packing, quality, shards, simhash, vectors
+from logdelta.llm import archives, copies, decontaminate, language, lines, packing, quality, shards, simhash, vectors
 from logdelta.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -84,3 +84,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of at most 1024 ids."""
     return packing.pack(spark, read_table(spark, root, "documents"), tokenizer_path())
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with equal texts, and the one of each group that stays."""
+    return copies.exact_duplicates(spark, read_table(spark, root, "documents"))
