@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logdelta.llm import archives, copies, decontaminate, language, lines, packing, quality, shards, simhash, vectors
+from logdelta.llm import alignment, archives, copies, decontaminate, language, lines, packing, quality, shards, simhash, vectors
 from logdelta.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def held_out(doc_id: Column) -> Column:
@@ -89,3 +90,15 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Documents with equal texts, and the one of each group that stays."""
     return copies.exact_duplicates(spark, read_table(spark, root, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of two tokenizers aligned in every document, and how usual their pairs are in the corpus."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], PIECES)
+    aligned = alignment.align(spark, read_table(spark, root, "documents"), tokenizer_path(), pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    known = aligned.select("row", "doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"))
+    sums = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_links", "n_best", "count_sum")]
+    return known.join(alignment.link_strengths(spark, aligned), "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", *sums, "groups_sha256"
+    )
