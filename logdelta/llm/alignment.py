@@ -7,6 +7,7 @@ fragments join to one, in any order of joining, so fragments are merged in a tre
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -14,6 +15,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +62,7 @@ class Vocabulary:
         """Rows of id, first byte and end of each token, for ``data`` that starts at byte ``at``; None if their bytes are not those of ``data``."""
         if b"".join(map(self.words.__getitem__, ids)) != data:
             return None
-        found = np.empty((len(ids), 3), np.int64)
+        found = np.empty((3, len(ids)), np.int64).T  # each column in one piece
         found[:, 0] = ids
         found[:, 2] = at + np.cumsum(self.lengths[found[:, 0]])
         found[:, 1] = found[:, 2] - self.lengths[found[:, 0]]
@@ -140,6 +142,8 @@ class Aligner:
         ends = np.intersect1d(a[:, 2], b[:, 2], assume_unique=True)
         if not first and not len(ends):
             return Fragment(head=(a, b))
+        if first and len(ends) and ends[-1] == a[-1, 2] == b[-1, 2]:
+            return self.closed(a, b)
         low, high = (0 if first else ends[0]), (ends[-1] if len(ends) else 0)
         head, inner, tail = (
             tuple(t[(t[:, 2] > after) & (t[:, 2] <= until)] for t in (a, b)) for after, until in ((-1, low), (low, high), (high, np.inf))
@@ -161,6 +165,13 @@ class Aligner:
         return Fragment(True, sum(p.n_groups for p in parts), groups, _links(keys, counts), left.head, right.tail)
 
 
+@functools.lru_cache(maxsize=1)
+def _loaded(sent: Broadcast) -> tuple[Tokenizers, Aligner]:
+    """Both tokenizers, loaded once for all groups of a task."""
+    tokenizers = Tokenizers(*sent.value)
+    return tokenizers, Aligner(tokenizers)
+
+
 def ranges(text: str, size: int = RANGE, margin: int = MARGIN) -> Iterator[tuple[int, int, int, str]]:
     """Ranges of a space and ``text``: first byte, end, and what has to be tokenized to get all tokens that end there, with its first byte.
 
@@ -226,8 +237,7 @@ def align(spark: SparkSession, docs: DataFrame, byte_tokenizer_path: str, piece_
                 yield pa.RecordBatch.from_pylist([dict(zip(_PART_SCHEMA.names, part, strict=True)) for part in parts], _PART_SCHEMA)
 
     def fragments(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = Tokenizers(*sent.value)
-        aligner = Aligner(tokenizers)
+        tokenizers, aligner = _loaded(sent)
         for batch in found:
             rows = []
             for row, doc_id, part, low, high, at, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -235,12 +245,12 @@ def align(spark: SparkSession, docs: DataFrame, byte_tokenizer_path: str, piece_
                 if tokens is None:
                     rows.append(_row(row, doc_id, part, False, 0, 0, Fragment()))
                     continue
-                a, b = (t[(t[:, 2] > low) & (t[:, 2] <= high)] for t in tokens)
+                a, b = (t[slice(*np.searchsorted(t[:, 2], (low, high), "right"))] for t in tokens)
                 rows.append(_row(row, doc_id, part, True, len(a), len(b), aligner.fragment(a, b, low == 0)))
             yield _record(rows)
 
     def merge(group: pa.Table) -> pa.Table:
-        aligner = Aligner(Tokenizers(*sent.value))
+        aligner = _loaded(sent)[1]
         rows = sorted(group.to_pylist(), key=lambda r: r["part"])
         whole = all(r["whole"] for r in rows)
         joined = _fragment(rows[0])
