@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logdelta.llm.lookup import join_counted
-from logdelta.llm.packing import byte_tokenizer, byte_vocabulary, text_ids
+from logdelta.llm.packing import LONG_RUN, byte_tokenizer, byte_vocabulary, text_ids
 from logdelta.llm.staging import small_text_batches, stage
 
 # Characters of a range, and how far from its ends a place is sought where no token can go on.
@@ -54,19 +54,21 @@ class Vocabulary:
     """Ids of a vocabulary as bytes, and as text with either separator behind."""
 
     def __init__(self, words: list[bytes], last: str):
-        self.words = words
         self.lengths = np.array([len(w) for w in words], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.letters = np.frombuffer(b"".join(words), np.uint8)
         self.names = np.array([[f"{i},", f"{i}{last}"] for i in range(len(words))], object)
 
-    def tokens(self, ids: list[int], at: int, data: bytes) -> np.ndarray | None:
+    def tokens(self, ids: np.ndarray, at: int, data: bytes) -> np.ndarray | None:
         """Rows of id, first byte and end of each token, for ``data`` that starts at byte ``at``; None if their bytes are not those of ``data``."""
-        if b"".join(map(self.words.__getitem__, ids)) != data:
+        lengths = self.lengths[ids]
+        stop = np.cumsum(lengths)
+        if stop[-1] != len(data):
             return None
-        found = np.empty((3, len(ids)), np.int64).T  # each column in one piece
-        found[:, 0] = ids
-        found[:, 2] = at + np.cumsum(self.lengths[found[:, 0]])
-        found[:, 1] = found[:, 2] - self.lengths[found[:, 0]]
-        return found
+        place = np.arange(len(data)) + np.repeat(self.starts[ids] - stop + lengths, lengths)
+        if (self.letters[place] != np.frombuffer(data, np.uint8)).any():
+            return None
+        return np.stack([ids, at + stop - lengths, at + stop]).T  # each column in one piece
 
 
 class Tokenizers:
@@ -88,8 +90,9 @@ class Tokenizers:
     def tokens(self, text: str, at: int) -> tuple[np.ndarray, np.ndarray] | None:
         """Tokens of both for ``text``, which starts with a space."""
         data = text.encode()
-        a = self.a.tokens(text_ids(self.bytes, text), at, data)
-        b = self.b.tokens(self.pieces.encode(text[1:]), at, data)
+        ids = self.bytes.encode_to_numpy(text) if len(text) < LONG_RUN else text_ids(self.bytes, text)
+        a = self.a.tokens(np.asarray(ids, np.int64), at, data)
+        b = self.b.tokens(np.array(self.pieces.encode(text[1:]), np.int64), at, data)
         return None if a is None or b is None else (a, b)
 
 
@@ -126,24 +129,27 @@ class Aligner:
         """Groups of tokens that cover the same bytes."""
         if not len(a):
             return Fragment(met=True)
-        ends = np.intersect1d(a[:, 2], b[:, 2], assume_unique=True)
-        group_a, group_b = np.searchsorted(ends, a[:, 2]), np.searchsorted(ends, b[:, 2])
+        within = np.searchsorted(b[:, 2], a[:, 2])  # the B token with the last byte of each A token
+        last_a, last_b = b[within, 2] == a[:, 2], np.zeros(len(b), bool)
+        last_b[within[last_a]] = True
         shown = np.empty(len(a) + len(b), object)
-        shown[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = self.a.names[a[:, 0], (a[:, 2] == ends[group_a]).astype(int)]
-        shown[np.arange(len(b)) + np.searchsorted(group_a, group_b, "right")] = self.b.names[b[:, 0], (b[:, 2] == ends[group_b]).astype(int)]
-        first = np.searchsorted(b[:, 2], a[:, 1], "right")
-        n = np.searchsorted(b[:, 1], a[:, 2]) - first
+        # A group's A tokens follow the B tokens of the groups before; its B tokens follow its own A tokens.
+        b_before, a_until = np.append(0, np.flatnonzero(last_b) + 1), np.flatnonzero(last_a) + 1
+        shown[np.arange(len(a)) + b_before[np.cumsum(last_a) - last_a]] = self.a.names[a[:, 0], last_a.astype(int)]
+        shown[np.arange(len(b)) + a_until[np.cumsum(last_b) - last_b]] = self.b.names[b[:, 0], last_b.astype(int)]
+        first = np.append(0, (within + last_a)[:-1])
+        n = within + 1 - first
         other = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
         keys = np.repeat(a[:, 0] << 32, n) | b[other, 0]
-        return Fragment(True, len(ends), "".join(shown.tolist())[:-1], np.stack(np.unique(keys, return_counts=True)))
+        return Fragment(True, len(a_until), "".join(shown.tolist())[:-1], np.stack(np.unique(keys, return_counts=True)))
 
     def fragment(self, a: np.ndarray, b: np.ndarray, first: bool) -> Fragment:
         """Fragment of the tokens that end in a range; the first range of a document has no open group before it."""
+        if first and len(a) and len(b) and a[-1, 2] == b[-1, 2]:
+            return self.closed(a, b)
         ends = np.intersect1d(a[:, 2], b[:, 2], assume_unique=True)
         if not first and not len(ends):
             return Fragment(head=(a, b))
-        if first and len(ends) and ends[-1] == a[-1, 2] == b[-1, 2]:
-            return self.closed(a, b)
         low, high = (0 if first else ends[0]), (ends[-1] if len(ends) else 0)
         head, inner, tail = (
             tuple(t[(t[:, 2] > after) & (t[:, 2] <= until)] for t in (a, b)) for after, until in ((-1, low), (low, high), (high, np.inf))

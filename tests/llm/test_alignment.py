@@ -26,12 +26,17 @@ def _plain(texts):
     """Groups and links of each text, from whole texts and one loop over the tokens."""
     tokenizer, model = Tokenizer.from_file(BYTES), sentencepiece.SentencePieceProcessor(model_file=PIECES)
     tokenizer.encode_special_tokens = True
-    known = alignment.Tokenizers(alignment.byte_vocabulary(BYTES), open(PIECES, "rb").read())
+    of_bytes = {i: word for word, i in alignment.byte_vocabulary(BYTES).items()}
+
+    def piece(i):
+        shown = model.id_to_piece(i)
+        return bytes([int(shown[3:5], 16)]) if model.is_byte(i) else shown.replace("▁", " ").encode()
+
     found = []
     for text in texts:
         a = tokenizer.encode(" " + (text or ""), add_special_tokens=False).ids
         b = model.encode(text or "")
-        words = [[known.a.words[i] for i in a], [known.b.words[i] for i in b]]
+        words = [[of_bytes[i] for i in a], [piece(i) for i in b]]
         if not text or any(b"".join(w) != b" " + text.encode() for w in words):
             found.append((0, 0, "", Counter()))
             continue
