@@ -9,6 +9,7 @@ wrote, read back.
 from __future__ import annotations
 
 import dataclasses
+import datetime as dt
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
@@ -630,6 +631,9 @@ def refresh_verdicts(spark: SparkSession, root: str, loaded_until: str = "2026-0
     )
 
 
+BACKFILL_COLUMNS = ("run_id", "day", "state", "total_changes", "significant_changes", "regression")
+
+
 def backfill(
     spark: SparkSession, root: str, verdicts_path: str, start_day: str = "2026-03-01", end_day: str = "2026-06-01",
     options: Options = DEFAULT,
@@ -642,19 +646,15 @@ def backfill(
     """
     t = Tables(spark, root)
     runs = run_source.normalize_runs(t.workflow_runs)
+    first, end = dt.date.fromisoformat(start_day), dt.date.fromisoformat(end_day)
     day = F.to_date("created_at")
-    in_range = runs.where((day >= F.lit(start_day).cast("date")) & (day < F.lit(end_day).cast("date")))
+    in_range = runs.where((day >= first) & (day < end))
     d = RunDiff(t.log_lines, t.workflow_runs, t.artifacts, options, probe_runs=in_range.select("run_id"))
     rows = d.verdicts.join(runs.select("run_id", day.alias("day")), "run_id", "inner")
-    # A row without a run for every day of the range, so that days that no longer have runs are overwritten as well.
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(start_day).cast("date"), F.lit(end_day).cast("date"))).alias("day"))
-    columns = ["run_id", *verdicts.VERDICT_COLUMNS[1:], "day"]
-    rows = rows.select(*columns).unionByName(days.where(F.col("day") < F.lit(end_day).cast("date")), allowMissingColumns=True)
-    sinks.overwrite_partitions(rows, verdicts_path, ("day",))
-    written = spark.read.parquet(verdicts_path).where("run_id is not null")
-    return written.where((F.col("day") >= F.lit(start_day).cast("date")) & (F.col("day") < F.lit(end_day).cast("date"))).select(
-        "run_id", "day", "state", "total_changes", "significant_changes", "regression"
-    )
+    rows = sinks.write_table(rows.select(*BACKFILL_COLUMNS), run_dir(spark, "backfill"))
+    sinks.replace_days(rows, verdicts_path, first, end)
+    stored = spark.read.schema(rows.schema).parquet(verdicts_path)
+    return stored.where((F.col("day") >= first) & (F.col("day") < end)).select(*BACKFILL_COLUMNS)
 
 
 @job

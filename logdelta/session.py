@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Stored JSON documents may repeat a key; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 WAREHOUSE_CONF = "spark.logdelta.warehouse"
@@ -41,15 +43,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    """Folder for the tables the jobs write, all shared folders named by the cluster:
-    ``spark.logdelta.warehouse`` if set, else a folder beside the session's
-    checkpoint folder, else one inside Spark's SQL warehouse."""
+    """Folder for the tables the jobs write, the same in every session with the same settings.
+
+    It is ``spark.logdelta.warehouse`` if set, else a folder in the shared checkpoint folder that the cluster or the
+    session names, else one inside Spark's SQL warehouse.
+    """
     found = spark.conf.get(WAREHOUSE_CONF, None)
     if found:
         return found.rstrip("/")
-    ck = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if ck:
-        return ck.rstrip("/") + "/logdelta-warehouse"
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if not shared and spark.sparkContext.getCheckpointDir():
+        # Spark keeps the checkpoints of a session in a new folder of its own inside the one it was given.
+        shared = spark.sparkContext.getCheckpointDir().rstrip("/").rpartition("/")[0]
+    if shared:
+        return shared.rstrip("/") + "/logdelta-warehouse"
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/logdelta"
 
 

@@ -7,6 +7,8 @@ replaces only the partitions it wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +36,15 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def replace_days(df: DataFrame, path: str, first: dt.date, end: dt.date) -> None:
+    """Make ``df`` all that the table at ``path``, partitioned by ``day``, holds from ``first`` to the day before ``end``.
+
+    Days of the range that ``df`` lacks become empty; days outside stay untouched.
+    """
+    spark = df.sparkSession
+    overwrite_partitions(df, path, ("day",))
+    days = spark.read.schema(df.schema).parquet(path).where((F.col("day") >= first) & (F.col("day") < end)).select("day").distinct()
+    for row in days.join(df.select("day"), "day", "left_anti").collect():  # at most one row for each day of the range
+        df.limit(0).drop("day").write.mode("overwrite").parquet(f"{path}/day={row.day}")
