@@ -680,9 +680,9 @@ def stream_run_diffs(spark: SparkSession, root: str) -> DataFrame:
 
 
 @job
-def stream_window_diffs(spark: SparkSession, root: str, lateness: str = "3 days") -> DataFrame:
+def stream_window_diffs(spark: SparkSession, root: str, lateness: str = "3 days", size: str = "1 day") -> DataFrame:
     out = run_dir(spark, "stream_window_diffs")
-    window_diffs.window_diff_stream(spark, root, out, lateness)
+    window_diffs.window_diff_stream(spark, root, out, lateness, size)
     return window_diffs.streamed_window_diffs(spark, out)
 
 

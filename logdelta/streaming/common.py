@@ -25,8 +25,10 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All micro-batch outputs under ``path`` (empty when none were written)."""
+def read_batches(spark: SparkSession, path: str, schema: str, batch_id: int | None = None) -> DataFrame:
+    """Output under ``path`` of all micro-batches, or of the one with ``batch_id``, without looking at the others (empty when none was written)."""
+    if batch_id is not None:
+        return spark.read.schema(schema).parquet(f"{path}/batch_id={batch_id}")
     try:
         return spark.read.schema(schema + ", batch_id BIGINT").parquet(path)
     except Exception as exc:  # an empty or absent folder has nothing to read

@@ -2,11 +2,15 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
+from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from logdelta.operators.templates import extract_templates
 from logdelta.plans import jobs
 from logdelta.streaming import ingest, notifications, run_diffs, window_diffs
 from logdelta.tables import Tables
@@ -84,6 +88,46 @@ def test_stream_run_diffs_equal_batch(spark):
     assert _rows(run_diffs.streamed_verdicts(spark, out)) == _rows(jobs.run_verdicts(spark, root))
 
 
+def _plain_window_diffs(lines, size, lateness):
+    """Windows of lines in arrival order, by one loop."""
+    counts, largest, seen = Counter(), None, set()
+    for ingested, run, no, ts, line in sorted(lines, key=lambda x: x[:3]):
+        if (run, no) in seen or ts is None or (largest and ts < largest - lateness):
+            continue
+        seen.add((run, no))
+        largest = max(largest or ts, ts)
+        start = ts - (ts - dt.datetime(1970, 1, 1)) % size
+        counts[start, line] += 1
+    found, first = [], min(w for w, _ in counts)
+    for window, line in {(w + n * size, line) for w, line in counts for n in (0, 1)}:
+        if window > first and window + size <= largest - lateness:
+            before, now = counts[window - size, line], counts[window, line]
+            found.append((window, line, before, now, now - before))
+    return sorted(found)
+
+
+@pytest.mark.parametrize("size, hours, parts", [("1 day", 24, 1), ("1 day", 24, 4), ("6 hours", 6, 3)])
+def test_window_diffs_do_not_depend_on_micro_batches(spark, size, hours, parts):
+    rng, begin = random.Random(8), dt.datetime(2026, 3, 1)
+    lines = []
+    for n in range(900):
+        arrival = begin + dt.timedelta(minutes=n // 3 * 40)  # three lines at a time
+        ts = None if n % 50 == 0 else arrival - dt.timedelta(hours=rng.choice([0, 0, 0, 1, 20, 47, 48, 49, 90]))
+        if not 300 < n < 420:  # windows without lines
+            lines.append((arrival, rng.randrange(5), n, ts, rng.choice("abc")))
+    lines += rng.sample(lines, 40)  # replays
+    table = spark.createDataFrame(lines, "ingested_at timestamp, run_id long, line_no long, ts timestamp, line string")
+    scratch = tempfile.mkdtemp(prefix="stream-cuts-")
+    table.write.parquet(os.path.join(scratch, "whole", "log_lines"))
+    paths = _split_table(spark, os.path.join(scratch, "whole"), "log_lines", ["ingested_at", "run_id", "line_no"], parts, os.path.join(scratch, "parts"))
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    for upto in {max(parts - 1, 1), parts}:  # with a stop before the last part
+        window_diffs.window_diff_stream(spark, _stage(paths, upto, src, "log_lines"), out, "2 days", size, max_files_per_trigger=1)
+    names = {r.template_id: r.template for r in extract_templates(table).select("template_id", "template").distinct().collect()}
+    got = [(r[0], names[r[1]], *r[2:]) for r in window_diffs.streamed_window_diffs(spark, out).collect()]
+    assert sorted(got) == _plain_window_diffs(lines, dt.timedelta(hours=hours), dt.timedelta(days=2))
+
+
 def test_stream_window_diffs_equal_closed_days_of_batch(spark):
     root = sf_dir("sf0.001")
     scratch = tempfile.mkdtemp(prefix="stream-windows-")
