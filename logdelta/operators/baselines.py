@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from .asof import latest_before
 
 
-def last_green_runs(runs: DataFrame) -> DataFrame:
+def last_green_runs(runs: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Every run with the latest earlier successful run of the same workflow on its base branch.
 
     Candidates are runs with conclusion ``success``; a candidate's ``branch`` must
     equal the probe's ``base_branch``.  Order is (created_at, run_id), strictly
     below the run's own.  Stored logs play no part here: the newest green run is
-    chosen first and only then is its log looked up.
+    chosen first and only then is its log looked up.  Candidates come from ``history``
+    if given, else from ``runs`` themselves.
     """
     probes = runs.select("run_id", "workflow_id", F.col("base_branch").alias("_branch"), "created_at")
-    greens = runs.where(F.col("conclusion") == "success").select(
+    greens = (runs if history is None else history).where(F.col("conclusion") == "success").select(
         F.col("run_id").alias("candidate_run_id"),
         "workflow_id",
         F.col("branch").alias("_branch"),

@@ -30,6 +30,13 @@ def profile_rows(templated: DataFrame) -> DataFrame:
     return counts.join(totals, "run_id", "inner").withColumn("frequency", F.col("n") / F.col("run_lines"))
 
 
+def of_successions(rows: DataFrame) -> DataFrame:
+    """Profiles of logs known by the successions of their templates, without template text and times."""
+    text, time = F.lit(None).cast("string"), F.lit(None).cast("timestamp")
+    counts = rows.groupBy("run_id", "template_id", "is_error").agg(F.sum("n").alias("n"))
+    return counts.withColumns({"template": text, "min_ts": time, "max_ts": time})
+
+
 def template_profiles(profiles: DataFrame) -> DataFrame:
     return profiles.select(*PROFILE_COLUMNS)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,11 +31,25 @@ def read_batches(spark: SparkSession, path: str, schema: str, batch_id: int | No
     """Output under ``path`` of all micro-batches, or of the one with ``batch_id``, without looking at the others (empty when none was written)."""
     if batch_id is not None:
         return spark.read.schema(schema).parquet(f"{path}/batch_id={batch_id}")
+    return _read_written(spark, path, path, schema + ", batch_id BIGINT")
+
+
+def read_days(
+    spark: SparkSession, path: str, schema: str, first: dt.date | None = None, last: dt.date | None = None, days: list[dt.date] | None = None
+) -> DataFrame:
+    """Output under ``path`` of all micro-batches for some ``days``, or from ``first`` to ``last``, without looking at other days."""
+    if days is None:
+        days = [first + dt.timedelta(n) for n in range((last - first).days + 1)]
+    some = f"{path}/day={{{','.join(map(str, days))}}}"
+    return _read_written(spark, some, path, schema + ", day DATE, batch_id BIGINT")
+
+
+def _read_written(spark: SparkSession, path: str, base: str, schema: str) -> DataFrame:
     try:
-        return spark.read.schema(schema + ", batch_id BIGINT").parquet(path)
+        return spark.read.schema(schema).option("basePath", base).parquet(path)
     except Exception as exc:  # an empty or absent folder has nothing to read
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema + ", batch_id BIGINT")
+            return spark.createDataFrame([], schema)
         raise
 
 

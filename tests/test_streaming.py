@@ -86,6 +86,24 @@ def test_stream_run_diffs_equal_batch(spark):
     run_diffs.run_diff_stream(spark, _stage(paths, 2, src, "workflow_runs"), out, max_files_per_trigger=1)
     run_diffs.run_diff_stream(spark, _stage(paths, 3, src, "workflow_runs"), out, max_files_per_trigger=1)
     assert _rows(run_diffs.streamed_verdicts(spark, out)) == _rows(jobs.run_verdicts(spark, root))
+    index = spark.read.parquet(os.path.join(out, "baseline_store", "index"))
+    stored = spark.read.parquet(os.path.join(out, "baseline_store", "logs")).groupBy("run_id").agg(F.count("*").alias("n_lines"))
+    assert _rows(stored) == _rows(index.select("run_id", "n_lines"))
+
+
+def test_stream_run_diffs_need_no_logs_of_earlier_runs(spark):
+    root = sf_dir("sf0.001")
+    scratch = tempfile.mkdtemp(prefix="stream-memory-")
+    paths = _split_table(spark, root, "workflow_runs", ["created_at", "run_id", "run_attempt"], 2, os.path.join(scratch, "parts"))
+    src, out, t = os.path.join(scratch, "src"), os.path.join(scratch, "out"), Tables(spark, root)
+    t.artifacts.write.parquet(os.path.join(src, "artifacts"))
+    early = spark.read.parquet(paths[0]).select("run_id").distinct()
+    t.log_lines.join(early, "run_id", "left_semi").write.parquet(os.path.join(src, "log_lines"))
+    run_diffs.run_diff_stream(spark, _stage(paths, 1, src, "workflow_runs"), out)
+    # This folder takes the place of the first: only logs of later runs are left.
+    t.log_lines.join(early, "run_id", "left_anti").write.parquet(os.path.join(src, "log_lines.parquet"))
+    run_diffs.run_diff_stream(spark, _stage(paths, 2, src, "workflow_runs"), out)
+    assert _rows(run_diffs.streamed_verdicts(spark, out)) == _rows(jobs.run_verdicts(spark, root))
 
 
 def _plain_window_diffs(lines, size, lateness):
