@@ -37,6 +37,8 @@ class Options:
     # Lines per block when a per-run order is needed; a block is the unit of
     # work, so one huge run is spread over many tasks.
     block_size: int = 131072
+    # Templates in a sequence, for transitions, their entropy and new or vanished sequences.
+    sequence_size: int = 2
     # Refinement: a word position becomes variable when at least this many
     # templates differ only there.
     min_variants: int = 4

@@ -56,6 +56,21 @@ def with_position(df: DataFrame, key: str, order: str, out: str, block_size: int
     )
 
 
+def with_last(df: DataFrame, key: str, order: str, value: str, size: int, out: str, block_size: int) -> DataFrame:
+    """Add ``out``, the ``value`` of the last ``size`` rows of the same ``key`` up to the row itself, oldest first; fewer at the start.
+
+    Rows are numbered first, so that every block is full and what a block needs from before lies in the previous one: its last
+    ``size - 1`` rows are copied over. ``_position`` is kept: the 0-based place of the row.
+    """
+    block_size = max(block_size, size)
+    placed = with_position(df, key, order, "_position", block_size).withColumn("_block", block_of("_position", block_size))
+    own = placed.withColumn("_copy", F.lit(False))
+    ends = placed.where(F.col("_position") % block_size > block_size - size)
+    copied = ends.withColumns({"_block": F.col("_block") + 1, "_copy": F.lit(True)})
+    last = Window.partitionBy(key, "_block").orderBy("_position").rowsBetween(1 - size, Window.currentRow)
+    return own.union(copied).withColumn(out, F.collect_list(value).over(last)).where(~F.col("_copy")).drop("_block", "_copy")
+
+
 def running_sums(df: DataFrame, keys: list[str], order: list[str], sums: list[str], block_size: int) -> DataFrame:
     """Replace each of ``sums`` by its running total within ``keys``, in ``order`` and up to the row itself.
 

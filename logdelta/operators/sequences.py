@@ -5,22 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .blocks import with_next
-
-
-def template_ngrams(templated: DataFrame, block_size: int) -> DataFrame:
-    """One row per line that has a next line in its run: (run_id, line_no, src, dst)."""
-    nxt = with_next(
-        templated.select("run_id", "line_no", "template_id"),
-        key="run_id",
-        order="line_no",
-        value="template_id",
-        out="dst",
-        block_size=block_size,
-    )
-    return nxt.filter(F.col("dst").isNotNull()).select(
-        "run_id", "line_no", F.col("template_id").alias("src"), "dst"
-    )
+from .blocks import with_last, with_next
+
+
+def template_ngrams(templated: DataFrame, block_size: int, size: int = 2) -> DataFrame:
+    """Every sequence of ``size`` consecutive templates of a run: (run_id, line_no, src, dst).
+
+    ``line_no`` is that of its first line and ``dst`` its last template. ``src`` is what comes before: one template id, or for longer sequences
+    their ids joined by blanks. So all later steps, such as transition probabilities, work for any size.
+    """
+    lines = templated.select("run_id", "line_no", "template_id")
+    if size < 2:
+        raise ValueError("a sequence has at least two templates")
+    if size == 2:
+        nxt = with_next(lines, key="run_id", order="line_no", value="template_id", out="dst", block_size=block_size)
+        return nxt.filter(F.col("dst").isNotNull()).select("run_id", "line_no", F.col("template_id").alias("src"), "dst")
+    item = lines.withColumn("item", F.struct("line_no", "template_id"))
+    found = with_last(item, "run_id", "line_no", "item", size, "items", block_size).where(F.size("items") == size)
+    before = F.array_join(F.slice("items.template_id", 1, size - 1), " ")
+    return found.select("run_id", F.col("items")[0]["line_no"].alias("line_no"), before.alias("src"), F.col("template_id").alias("dst"))
 
 
 def transition_probabilities(ngrams: DataFrame) -> DataFrame:
@@ -57,3 +60,43 @@ def branching_entropy(transitions: DataFrame) -> DataFrame:
         F.first("n_out").alias("n_out"),
         (F.lit(0.0) - F.sum(F.col("probability") * F.log2("probability"))).alias("entropy_bits"),
     )
+
+
+def first_departures(pairs: DataFrame, templated: DataFrame, lengths: tuple[int, ...], block_size: int) -> DataFrame:
+    """The first line at which a run's log leaves the course of its baseline.
+
+    ``pairs`` has ``run_id`` and ``baseline_run_id``. A log is its templates, as many start marks before them as needed and an end mark after them. A run departs
+    at the first place where the last ``length`` items occur nowhere in the baseline's log in this order; the larger the length, the
+    earlier. One row per pair and length: ``run_id``, ``length``, ``departed``, ``n_followed`` (lines before that place), and ``line_no`` and
+    ``template_id`` of the line there, null at the end mark. A run that never departs has followed with all its lines.
+    """
+    runs = pairs.select("run_id").union(pairs.select(F.col("baseline_run_id").alias("run_id"))).distinct()
+    lines = templated.select("run_id", "line_no", "template_id").join(runs, "run_id", "left_semi")
+    sizes = lines.groupBy("run_id").agg(F.max("line_no").alias("last"))
+    # A line number after the last one stands for the end mark.
+    ends = runs.join(sizes, "run_id", "left").select("run_id", (F.coalesce("last", F.lit(-1)) + 1).alias("line_no"), F.lit("end").alias("template_id"))
+    longest = max(lengths)
+    items = with_last(lines.union(ends), "run_id", "line_no", "template_id", longest, "items", block_size)
+    padded = F.concat(F.array_repeat(F.lit("start"), longest - F.size("items")), F.col("items"))
+    # Equal sequences are counted once per run; they are compared by a digest of their ids.
+    ways = F.array(
+        *[F.struct(F.lit(n).alias("length"), F.md5(F.array_join(F.slice(padded, longest - n + 1, n), " ")).alias("way")) for n in lengths]
+    )
+    each = items.select("run_id", "_position", "line_no", "template_id", F.explode(ways).alias("w"))
+    # The last template follows from the sequence, and positions rise with line numbers.
+    seen = each.groupBy("run_id", "w.length", "w.way", "template_id").agg(F.min("_position").alias("at"), F.min("line_no").alias("line_no"))
+    own = pairs.select("run_id", "baseline_run_id").join(seen, "run_id")
+    known = seen.select(F.col("run_id").alias("baseline_run_id"), "length", "way")
+    first = own.join(known, ["baseline_run_id", "length", "way"], "left_anti").groupBy("run_id", "length")
+    first = first.agg(F.min(F.struct("at", "line_no", "template_id")).alias("place"))
+    n_lines = items.groupBy("run_id").agg((F.count(F.lit(1)) - 1).alias("n_lines"))
+    wanted = pairs.select("run_id", F.explode(F.array(*map(F.lit, lengths))).alias("length"))
+    at_line = F.col("place.template_id") != "end"
+    return wanted.join(first, ["run_id", "length"], "left").join(n_lines, "run_id").select(
+        "run_id",
+        "length",
+        F.col("place").isNotNull().alias("departed"),
+        F.coalesce("place.at", "n_lines").alias("n_followed"),
+        F.when(at_line, F.col("place.line_no")).alias("line_no"),
+        F.when(at_line, F.col("place.template_id")).alias("template_id"),
+    )

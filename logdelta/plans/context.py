@@ -172,7 +172,7 @@ class RunDiff:
     # sequences
     @cached_property
     def ngrams(self) -> DataFrame:
-        return sequences.template_ngrams(self.templated, self.opts.block_size)
+        return sequences.template_ngrams(self.templated, self.opts.block_size, self.opts.sequence_size)
 
     @cached_property
     def transitions(self) -> DataFrame:

@@ -16,7 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Options
-from ..operators import baselines, changes, consistency, deltas, failures, history, phases, profiles, refine, render, templates, verdicts
+from ..operators import (
+    baselines,
+    changes,
+    consistency,
+    deltas,
+    failures,
+    history,
+    phases,
+    profiles,
+    refine,
+    render,
+    sequences,
+    templates,
+    verdicts,
+)
 from ..operators import notifications as notes
 from ..sources import archives
 from ..sources import lines as line_source
@@ -121,9 +135,14 @@ def input_provenance(spark: SparkSession, root: str) -> DataFrame:
     return profiles.input_provenance(d.runs, d.stats)
 
 
+def _sequences(size: int) -> Options:
+    return dataclasses.replace(DEFAULT, sequence_size=size)
+
+
 @job
-def template_ngrams(spark: SparkSession, root: str) -> DataFrame:
-    return _diff(spark, root).ngrams
+def template_ngrams(spark: SparkSession, root: str, size: int = DEFAULT.sequence_size) -> DataFrame:
+    """Sequences of ``size`` consecutive templates: the last one, and what comes before it."""
+    return _diff(spark, root, _sequences(size)).ngrams
 
 
 @job
@@ -205,18 +224,25 @@ def vanished_templates(spark: SparkSession, root: str) -> DataFrame:
 
 
 @job
-def new_ngrams(spark: SparkSession, root: str) -> DataFrame:
-    return deltas.new_ngrams(_diff(spark, root).bigrams)
+def new_ngrams(spark: SparkSession, root: str, size: int = DEFAULT.sequence_size) -> DataFrame:
+    return deltas.new_ngrams(_diff(spark, root, _sequences(size)).bigrams)
 
 
 @job
-def vanished_ngrams(spark: SparkSession, root: str) -> DataFrame:
-    return deltas.vanished_ngrams(_diff(spark, root).bigrams)
+def vanished_ngrams(spark: SparkSession, root: str, size: int = DEFAULT.sequence_size) -> DataFrame:
+    return deltas.vanished_ngrams(_diff(spark, root, _sequences(size)).bigrams)
 
 
 @job
-def ngram_rate_changes(spark: SparkSession, root: str) -> DataFrame:
-    return _diff(spark, root).rate_changes
+def ngram_rate_changes(spark: SparkSession, root: str, size: int = DEFAULT.sequence_size) -> DataFrame:
+    return _diff(spark, root, _sequences(size)).rate_changes
+
+
+@job
+def first_departures(spark: SparkSession, root: str, lengths: tuple[int, ...] = (2, 3, 5)) -> DataFrame:
+    """The first line at which each run's log leaves the course of its baseline: where to start reading."""
+    d = _diff(spark, root)
+    return sequences.first_departures(deltas.paired(d.resolved), d.templated, lengths, d.opts.block_size)
 
 
 @job

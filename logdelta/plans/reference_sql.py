@@ -582,3 +582,32 @@ chain AS (
 )""",
     "SELECT run_id, max(steps)::BIGINT AS depth, arg_max(at_run, steps) AS root_run_id FROM chain GROUP BY run_id",
 )
+
+FIRST_DEPARTURES_SQL = _with(
+    _RESOLVED + r""",
+marked AS (
+  SELECT run_id, line_no, template_id FROM templated
+  UNION ALL SELECT r.run_id, coalesce(max(t.line_no), -1) + 1, 'end' FROM runs r LEFT JOIN templated t ON t.run_id = r.run_id GROUP BY r.run_id
+),
+lengths AS (SELECT unnest([2, 3, 5]) AS length),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY line_no) - 1 AS place,
+         list(template_id) OVER (PARTITION BY run_id ORDER BY line_no ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS last5
+  FROM marked
+),
+ways AS (
+  SELECT run_id, place, line_no, template_id, length,
+         CASE WHEN len(last5) < length THEN list_concat(['start'], last5) ELSE last5[len(last5) - length + 1:] END AS way
+  FROM placed, lengths
+),
+known AS (SELECT DISTINCT run_id, length, way FROM ways),
+departures AS (
+  SELECT p.run_id, w.length, min(w.place) AS place FROM pairs p JOIN ways w ON w.run_id = p.run_id
+  WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.run_id = p.baseline_run_id AND k.length = w.length AND k.way = w.way)
+  GROUP BY p.run_id, w.length
+)""",
+    "SELECT p.run_id, l.length, d.place IS NOT NULL AS departed, coalesce(d.place, p.current_lines)::BIGINT AS n_followed, "
+    "CASE WHEN w.template_id <> 'end' THEN w.line_no END AS line_no, nullif(w.template_id, 'end') AS template_id "
+    "FROM pairs p CROSS JOIN lengths l LEFT JOIN departures d ON d.run_id = p.run_id AND d.length = l.length "
+    "LEFT JOIN placed w ON w.run_id = d.run_id AND w.place = d.place",
+)

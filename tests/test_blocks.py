@@ -1,12 +1,14 @@
 """Order-dependent steps split into line blocks give the same result as one window per run."""
 
 import random
+from collections import defaultdict
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logdelta.operators.blocks import with_next, with_position
-from logdelta.operators.sequences import template_ngrams
+from logdelta.operators.sequences import first_departures, template_ngrams
 
 
 def _lines(spark):
@@ -40,3 +42,29 @@ def test_ngrams_ignore_block_size(spark):
     a = sorted(map(tuple, template_ngrams(df, 5).collect()))
     b = sorted(map(tuple, template_ngrams(df, 1 << 20).collect()))
     assert a == b and len(a) == 36 + 249
+
+
+@pytest.mark.parametrize("size", [2, 3, 6])
+def test_longer_sequences_match_a_plain_version(spark, size):
+    df = _lines(spark)
+    logs = defaultdict(list)
+    for r in sorted(df.collect()):
+        logs[r.run_id].append((r.line_no, r.template_id))
+    expected = sorted(
+        (run, log[i][0], " ".join(t for _, t in log[i : i + size - 1]), log[i + size - 1][1])
+        for run, log in logs.items() for i in range(len(log) - size + 1)
+    )
+    for block in (1, 7, 40, 1 << 20):
+        assert sorted(map(tuple, template_ngrams(df, block, size).collect())) == expected
+
+
+def test_departures_come_earlier_with_longer_sequences(spark):
+    logs = {1: "abcabd", 2: "abcabd", 3: "abdabc", 4: "", 5: "abcab"}
+    lines = spark.createDataFrame([(run, 10 * i, t) for run, log in logs.items() for i, t in enumerate(log)], "run_id long, line_no long, template_id string")
+    pairs = spark.createDataFrame([(run, 1) for run in (2, 3, 4, 5)], "run_id long, baseline_run_id long")
+    for block in (3, 1000):
+        got = {(r.run_id, r.length): tuple(r)[2:] for r in first_departures(pairs, lines, (1, 2, 3), block).collect()}
+        assert [got[2, n] for n in (1, 2, 3)] == [(False, 6, None, None)] * 3
+        assert [got[3, n] for n in (1, 2, 3)] == [(False, 6, None, None), (True, 3, 30, "a"), (True, 3, 30, "a")]
+        assert [got[4, n] for n in (1, 2, 3)] == [(False, 0, None, None), (True, 0, None, None), (True, 0, None, None)]
+        assert [got[5, n] for n in (1, 2, 3)] == [(False, 5, None, None), (True, 5, None, None), (True, 5, None, None)]
