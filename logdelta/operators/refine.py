@@ -11,6 +11,8 @@ makes its own template.  Refinement learns from all lines of a workflow:
 2. A word position is masked when at least ``min_variants`` templates of the
    workflow differ only in that position.  Level words (ERROR, WARN, ...) are
    never masked, so the error flag of a template never changes.
+3. Lists have any length: templates of a workflow that now differ only in how many masks stand
+   in a row share one template, with a single mask for the row.
 
 Every template keeps the whitespace of its lines: a line is split into
 alternating runs of whitespace and non-whitespace, which all lines of one
@@ -24,7 +26,7 @@ map-side, so a template holding a third of all lines sends one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import error_flag, template_id
@@ -40,6 +42,9 @@ TOKEN_BOUNDARY = r"(?<=\S)(?=\s)|(?<=\s)(?=\S)"
 LEVEL_WORDS = ("TRACE", "DEBUG", "INFO", "NOTICE", "WARN", "WARNING", "ERROR", "FATAL", "CRITICAL", "PANIC")
 LEVEL_TOKEN = r"(?i)^[\[\(<]*(" + "|".join(LEVEL_WORDS) + r")[\]\)>:,;.]*$"
 
+# Two or more masks in a row.
+MASK_ROW = r"(?<!\S)<\*>(\s+<\*>)+(?!\S)"
+
 REFINED_COLUMNS = ("run_id", "line_no", "workflow_id", "base_template_id", "template", "template_id", "is_error")
 
 
@@ -146,13 +151,16 @@ def refined_dictionary(templated: DataFrame, run_workflows: DataFrame, min_varia
         .join(masked, ["workflow_id", "template_id", "pos"], "left")
         .select("workflow_id", "template_id", "pos", F.when(F.col("mask"), F.lit(MASK)).otherwise(F.col("tok")).alias("tok"))
     )
-    text = F.array_join("tokens", "")
-    return _assemble(final, "tok").select(
+    whole = F.array_join("tokens", "")
+    listed = _assemble(final, "tok").select("workflow_id", "template_id", whole.alias("_text"), F.regexp_replace(whole, MASK_ROW, MASK).alias("_short"))
+    alike = Window.partitionBy("workflow_id", "_short")
+    text = F.when(F.min("_text").over(alike) != F.max("_text").over(alike), F.col("_short")).otherwise(F.col("_text"))
+    return listed.select("workflow_id", "template_id", text.alias("_text")).select(
         "workflow_id",
         "template_id",
-        text.alias("refined_template"),
-        template_id(text).alias("refined_template_id"),
-        error_flag(text).alias("refined_is_error"),
+        F.col("_text").alias("refined_template"),
+        template_id("_text").alias("refined_template_id"),
+        error_flag("_text").alias("refined_is_error"),
     )
 
 

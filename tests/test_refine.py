@@ -67,6 +67,18 @@ def test_level_word_never_masked_and_workflows_learn_apart(spark):
     assert got[(3, 0)][0] == "job e done"
 
 
+def test_lists_of_different_length_share_a_template_in_any_order(spark):
+    files = ["ash", "birch", "cedar", "elm"]
+    lines = [f"copied {a} {b}" for a in files for b in files] + [f"copied {a} {b} {c} to disk" for a in files for b in files for c in files]
+    lines += [f"copied {a} {b} {c}" for a in files for b in files for c in files] + ["moved 1 2", "moved 3 4"]
+    for order in (lines, lines[::-1]):
+        got = _refined(spark, [(1, i, None, line) for i, line in enumerate(order)], [(1, 7)])
+        found = {line: got[1, i][0] for i, line in enumerate(order)}
+        assert found["copied ash birch"] == found["copied elm ash cedar"] == "copied <*>"
+        # Lists of a single length stay as they are.
+        assert (found["copied ash ash elm to disk"], found["moved 1 2"]) == ("copied <*> <*> <*> to disk", "moved <*> <*>")
+
+
 def test_lines_without_run_record_keep_first_pass_template(spark):
     rows = [(1, 0, None, "x 1"), (1, 1, None, "x 1"), (99, 0, None, "x 1"), (1, 2, None, "")]
     got = _refined(spark, rows, [(1, 5)])
@@ -134,6 +146,11 @@ def _brute_force(rows, workflow_of, min_variants):
             if variants.get(key, 0) >= min_variants:
                 out[i] = "<*>"
         final[(wf, tmpl)] = "".join(out)
+    short = {key: re.sub(r"(?<!\S)<\*>(\s+<\*>)+(?!\S)", "<*>", text) for key, text in final.items()}
+    lengths = defaultdict(set)
+    for key, text in final.items():
+        lengths[key[0], short[key]].add(text)
+    final = {key: short[key] if len(lengths[key[0], short[key]]) > 1 else text for key, text in final.items()}
     return {k: final[(workflow_of[k[0]], first[k])] for k in rows}
 
 
