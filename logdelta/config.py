@@ -30,6 +30,9 @@ class Options:
     # Changes shown inline per pair, and line references kept per side.
     top_k: int = 20
     line_ref_cap: int = 100
+    # Reports are cut into pages of about this many bytes, and messages hold no more than the other.
+    page_bytes: int = 32_768
+    message_bytes: int = 65_536
     # Stored logs live this long.
     retention_days: int = 90
     # Name of a stored log usable as a baseline (compared case-insensitively).

@@ -95,6 +95,12 @@ def policies_of_runs(runs: DataFrame, policies: DataFrame) -> DataFrame:
     )
 
 
+def route_by_policy(verdicts: DataFrame, runs: DataFrame, policies: DataFrame) -> DataFrame:
+    """Where each run's message goes and whether it is posted, by its own workflow's policy."""
+    judged = verdicts.join(policies_of_runs(runs, policies), "run_id")
+    return route_notifications(judged, runs, F.col("pr_level"), F.col("commit_level"))
+
+
 def enforce_policies(verdicts: DataFrame, runs: DataFrame, policies: DataFrame) -> DataFrame:
     """Exit code and message routing of every run by its own workflow's policy."""
     judged = verdicts.join(policies_of_runs(runs, policies), "run_id")

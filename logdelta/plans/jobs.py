@@ -353,7 +353,7 @@ def route_notifications(
     """Routing of every run's message; the outbox of rendered messages is written too."""
     d = _diff(spark, root)
     routed = verdicts.route_notifications(d.verdicts, d.runs, pr_level, commit_level)
-    digests = render.render_digests(d)
+    digests = _stored_digests(spark, d)
     outbox = render.outbox_rows(routed, digests, d.runs)
     sinks.write_table(outbox, run_dir(spark, "outbox"))
     return routed.select("run_id", "surface", "target", "level", "should_post")
@@ -536,9 +536,34 @@ def render_reports(spark: SparkSession, root: str) -> DataFrame:
     return render.render_reports(_diff(spark, root))
 
 
+def _stored_digests(spark: SparkSession, d: RunDiff) -> DataFrame:
+    """Messages of all runs; the reports that some of them refer to are stored."""
+    path = run_dir(spark, "report_pages")
+    return render.render_digests(d, reports=sinks.write_table(render.render_reports(d), path), stored_at=path)
+
+
 @job
 def render_digests(spark: SparkSession, root: str) -> DataFrame:
-    return render.render_digests(_diff(spark, root))
+    """A message for every run, always small enough to post; full reports are stored as pages."""
+    return _stored_digests(spark, _diff(spark, root))
+
+
+@job
+def notify_runs(spark: SparkSession, root: str) -> DataFrame:
+    """From raw logs, run records and policies to the one current message on every pull request and commit.
+
+    A run is due if its workflow's policy says so; on each target the latest due run speaks, and a later one that isn't due leaves its message
+    in place. The messages are stored as one table for this history, which every run of the job replaces.
+    """
+    d = _diff(spark, root)
+    routed = verdicts.route_by_policy(d.verdicts, d.runs, Tables(spark, root).workflow_policies)
+    due = routed.where("should_post").join(d.runs.select("run_id", "repo", "created_at"), "run_id")
+    latest = F.max_by(F.struct("run_id", "state"), F.struct("created_at", "run_id")).alias("r")
+    speaking = due.groupBy("repo", "surface", "target").agg(latest).select("repo", "surface", "target", "r.run_id", "r.state")
+    messages = speaking.join(_stored_digests(spark, d).select("run_id", "body"), "run_id")
+    current = sinks.write_table(messages.select("repo", "surface", "target", "run_id", "state", "body"), run_dir(spark, "messages"))
+    sinks.write_table(current, store_dir(spark, "current_messages", root))
+    return current
 
 
 @job
@@ -555,13 +580,10 @@ def write_reports(spark: SparkSession, root: str) -> DataFrame:
     reports = render.assemble_reports(d)
     reports.select("run_id", "baseline_run_id", "part", "report.*").write.mode("overwrite").json(out)
     stored = spark.read.schema(report_source.REPORT_FILE_SCHEMA).json(out)
-    return stored.where("part = 0").select(
-        "run_id", "baseline_run_id", "report_version",
-        F.col("summary.total_changes").alias("total_changes"),
-        F.col("summary.significant_changes").alias("significant_changes"),
-        F.col("summary.js_divergence").alias("js_divergence"),
-        F.size("ranked_changes").cast("long").alias("n_changes"),
-        F.lit(out).alias("path"),
+    summary = [F.col(f"summary.{c}").alias(c) for c in ("total_changes", "significant_changes", "js_divergence")]
+    changes_in_part = F.coalesce(F.size("ranked_changes"), F.lit(0)).cast("long")
+    return stored.groupBy("run_id", "baseline_run_id", "report_version", *summary).agg(
+        F.sum(changes_in_part).alias("n_changes"), F.lit(out).alias("path")
     )
 
 

@@ -72,3 +72,23 @@ def test_repeated_keys_leave_documents_readable(spark):
         *[f"'x' {c.split()[0]}" for c in kinds.split(", ") if not c.startswith("event")],
     )
     assert (runs.normalize_runs(record).first().branch, runs.normalize_runs(record).first().head_sha) == ("main", "abc")
+
+
+def test_current_messages_follow_policies_and_stay_one_per_target(spark):
+    root = sf_dir("odd")
+    first, second = _rows(jobs.notify_runs(spark, root)), _rows(jobs.notify_runs(spark, root))
+    stored = spark.read.parquet(store_dir(spark, "current_messages", root))
+    assert [r[:5] for r in first] == [r[:5] for r in second] == [r[:5] for r in _rows(stored)]
+    assert len({r[:3] for r in first}) == len(first) > 10
+    assert all(0 < len(r[5].encode()) <= 65_536 for r in first)
+    allowed = {r.run_id: (r.surface, r.state) for r in jobs.enforce_policies(spark, root).where("should_post").collect()}
+    created = {r.run_id: (r.created_at, r.run_id) for r in jobs.normalize_runs(spark, root).collect()}
+    assert all(allowed[run] == (surface, state) for _, surface, _, run, state, _ in first)
+    # No due run of the same target came later.
+    target = {r.run_id: r.target for r in jobs.route_notifications(spark, root).collect()}
+    repo = {r.run_id: r.repo for r in jobs.normalize_runs(spark, root).collect()}
+    latest = {}
+    for run, (surface, _) in allowed.items():
+        key = (repo[run], surface, target[run])
+        latest[key] = max(latest.get(key, created[run]), created[run])
+    assert {r[:3]: r[3] for r in first} == {key: run for key, (_, run) in latest.items()}
