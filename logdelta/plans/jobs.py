@@ -23,6 +23,7 @@ from ..operators import (
     deltas,
     failures,
     history,
+    limits,
     phases,
     profiles,
     refine,
@@ -258,6 +259,15 @@ def classify_changes(spark: SparkSession, root: str) -> DataFrame:
     return _diff(spark, root).classified.select(*changes.CLASSIFIED_COLUMNS)
 
 
+@job
+def unusual_changes(spark: SparkSession, root: str, learned_until: str = "2026-05-01T00:00:00Z", min_runs: int = 20) -> DataFrame:
+    """Significant changes set against what is usual in the workflow's green runs until then; the learned limits are stored."""
+    d = _diff(spark, root)
+    learned_from = limits.learning_runs(d.runs, d.stats, learned_until)
+    learned = sinks.write_table(limits.learned_limits(learned_from, d.profile_rows), run_dir(spark, "noise_limits"))
+    return limits.unusual_changes(d.classified, d.runs, learned, learned_until, min_runs)
+
+
 @job
 def new_error_patterns(spark: SparkSession, root: str) -> DataFrame:
     c = changes.significant_of_kind(_diff(spark, root).classified, "new_error_pattern")

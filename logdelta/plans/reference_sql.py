@@ -611,3 +611,28 @@ departures AS (
     "FROM pairs p CROSS JOIN lengths l LEFT JOIN departures d ON d.run_id = p.run_id AND d.length = l.length "
     "LEFT JOIN placed w ON w.run_id = d.run_id AND w.place = d.place",
 )
+
+UNUSUAL_CHANGES_SQL = _with(
+    _CLASSIFIED + r""",
+green AS (
+  SELECT r.run_id, r.workflow_id FROM runs r JOIN stats s ON s.run_id = r.run_id
+  WHERE r.conclusion = 'success' AND r.created_at < TIMESTAMPTZ '2026-05-01 00:00:00+00'
+),
+sizes AS (SELECT workflow_id, count(*) AS n FROM green GROUP BY workflow_id),
+known_templates AS (SELECT DISTINCT g.workflow_id, p.template_id FROM green g JOIN profiles p ON p.run_id = g.run_id),
+usual AS (
+  SELECT k.workflow_id, k.template_id, list_sort(list(coalesce(p.frequency, 0.0))) AS shares
+  FROM known_templates k JOIN green g ON g.workflow_id = k.workflow_id
+  LEFT JOIN profiles p ON p.run_id = g.run_id AND p.template_id = k.template_id
+  GROUP BY k.workflow_id, k.template_id
+),
+judged AS (
+  SELECT c.run_id, c.template_id, c.kind, c.current_share AS share,
+         CASE WHEN s.n >= 20 THEN coalesce(u.shares[((s.n + 19) // 20)::INT], 0.0) END AS low,
+         CASE WHEN s.n >= 20 THEN coalesce(u.shares[((19 * s.n + 19) // 20)::INT], 0.0) END AS high
+  FROM classified c JOIN runs r ON r.run_id = c.run_id LEFT JOIN sizes s ON s.workflow_id = r.workflow_id
+  LEFT JOIN usual u ON u.workflow_id = r.workflow_id AND u.template_id = c.template_id
+  WHERE c.significant AND r.created_at >= TIMESTAMPTZ '2026-05-01 00:00:00+00'
+)""",
+    "SELECT *, coalesce(share < low OR share > high, true) AS unusual FROM judged",
+)
