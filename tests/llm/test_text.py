@@ -65,6 +65,20 @@ def test_shards_are_gapless_balanced_and_whole(spark):
     assert set(by) == set(range(8)) and max(by.values()) < 1.03 * min(by.values())
 
 
+def test_equal_texts_share_a_shard(spark):
+    """Copies of all sizes up to half a shard, beside one text with a third of all bytes."""
+    texts = [f"text {i} of a few words" for i in range(4000) for _ in range(1 + i % 3)]
+    texts += [f"common text {i} " * 5 for i in range(12) for _ in range(40 * i)] + ["the most common text of all " * 2] * 4000
+    found = shards.byte_shards(spark, _docs(spark, texts), shards=8).collect()
+    places, by = defaultdict(set), Counter()
+    for r in found:
+        places[texts[r.doc_id // 3]].add(r.shard)
+        by[r.shard] += r["size"]
+    split = {text for text, where in places.items() if len(where) > 1}
+    assert len(found) == len(texts) and split == {texts[-1]}
+    assert max(by.values()) < 1.02 * min(by.values())
+
+
 def test_benchmark_passages_are_found_with_few_edits_only(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randrange(2, 9)))
