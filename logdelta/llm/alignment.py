@@ -27,6 +27,8 @@ from logdelta.llm.staging import small_text_batches, stage
 RANGE, MARGIN = 32_768, 2_048
 # Fragments that one task joins at a time.
 FAN = 8
+# Texts that a task tokenizes together.
+AT_ONCE = 32
 # Id pairs whose counts are broadcast at most.
 HOT_PAIRS = 1_000_000
 # Neither tokenizer has tokens with a blank behind another character.
@@ -87,13 +89,16 @@ class Tokenizers:
         ]
         self.a, self.b = Vocabulary(words, "|"), Vocabulary(pieces, ";")
 
-    def tokens(self, text: str, at: int) -> tuple[np.ndarray, np.ndarray] | None:
-        """Tokens of both for ``text``, which starts with a space."""
-        data = text.encode()
-        ids = self.bytes.encode_to_numpy(text) if len(text) < LONG_RUN else text_ids(self.bytes, text)
-        a = self.a.tokens(np.asarray(ids, np.int64), at, data)
-        b = self.b.tokens(np.array(self.pieces.encode(text[1:]), np.int64), at, data)
-        return None if a is None or b is None else (a, b)
+    def tokens(self, texts: list[tuple[int, str]]) -> list[tuple[np.ndarray, np.ndarray] | None]:
+        """Tokens of both for each text, which starts with a space at the given byte. One tokenizer after the other: each keeps its tables in the processor's cache."""
+        first = [np.asarray(self.bytes.encode_ordinary(t) if len(t) < LONG_RUN else text_ids(self.bytes, t), np.int64) for _, t in texts]
+        second = [np.asarray(self.pieces.encode(t[1:]), np.int64) for _, t in texts]
+        found = []
+        for (at, text), *ids in zip(texts, first, second, strict=True):
+            data = text.encode()
+            both = tuple(vocabulary.tokens(i, at, data) for vocabulary, i in zip((self.a, self.b), ids, strict=True))
+            found.append(None if both[0] is None or both[1] is None else both)
+        return found
 
 
 _NO_TOKENS = np.empty((0, 3), np.int64)
@@ -246,13 +251,16 @@ def align(spark: SparkSession, docs: DataFrame, byte_tokenizer_path: str, piece_
         tokenizers, aligner = _loaded(sent)
         for batch in found:
             rows = []
-            for row, doc_id, part, low, high, at, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                tokens = tokenizers.tokens(text, at) if len(text) > 1 else None
-                if tokens is None:
-                    rows.append(_row(row, doc_id, part, False, 0, 0, Fragment()))
-                    continue
-                a, b = (t[slice(*np.searchsorted(t[:, 2], (low, high), "right"))] for t in tokens)
-                rows.append(_row(row, doc_id, part, True, len(a), len(b), aligner.fragment(a, b, low == 0)))
+            for start in range(0, len(batch), AT_ONCE):
+                parts = list(zip(*(c.to_pylist() for c in batch.slice(start, AT_ONCE).columns), strict=True))
+                known = iter(tokenizers.tokens([(at, text) for *_, at, text in parts if len(text) > 1]))
+                for row, doc_id, part, low, high, _, text in parts:
+                    tokens = next(known) if len(text) > 1 else None
+                    if tokens is None:
+                        rows.append(_row(row, doc_id, part, False, 0, 0, Fragment()))
+                        continue
+                    a, b = (t[slice(*np.searchsorted(t[:, 2], (low, high), "right"))] for t in tokens)
+                    rows.append(_row(row, doc_id, part, True, len(a), len(b), aligner.fragment(a, b, low == 0)))
             yield _record(rows)
 
     def merge(group: pa.Table) -> pa.Table:

@@ -96,7 +96,7 @@ def test_ranges_cover_a_text_and_joining_is_associative(texts):
     assert len(parts) > 50 and max(len(p[3]) for p in parts) > 900
     pieces = []
     for low, high, at, part in parts:
-        a, b = (t[(t[:, 2] > low) & (t[:, 2] <= high)] for t in tokenizers.tokens(part, at))
+        a, b = (t[(t[:, 2] > low) & (t[:, 2] <= high)] for t in tokenizers.tokens([(at, part)])[0])
         pieces.append(aligner.fragment(a, b, low == 0))
     assert any(len(f.head[0]) + len(f.tail[0]) for f in pieces)
     from_left = pieces[0]
@@ -105,7 +105,7 @@ def test_ranges_cover_a_text_and_joining_is_associative(texts):
     from_right = pieces[-1]
     for f in reversed(pieces[:-1]):
         from_right = aligner.join(f, from_right)
-    whole = aligner.closed(*tokenizers.tokens(" " + text, 0))
+    whole = aligner.closed(*tokenizers.tokens([(0, " " + text)])[0])
     assert from_left.groups == from_right.groups == whole.groups
     assert (from_left.links == whole.links).all() and (from_right.links == whole.links).all()
 
