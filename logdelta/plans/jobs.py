@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Options
 from ..operators import (
+    asof,
     baselines,
     changes,
     consistency,
@@ -668,6 +669,35 @@ def diff_pairs(spark: SparkSession, log_lines: DataFrame, pairs: DataFrame, opti
     return d.pair_outcomes.withColumnRenamed("run_id", "pair_id")
 
 
+def diff_build_folder(spark: SparkSession, builds: DataFrame, folder: str, options: Options = DEFAULT) -> DataFrame:
+    """Compare every build log in a folder with that of the job's last successful build, for any build server.
+
+    ``builds`` has ``job``, ``number`` and ``successful``; numbers are unique over all jobs, and each build's log is a plain text, gzip or zip file whose path holds its
+    number. One row per build: ``job``, ``number``, ``baseline_number``, ``state``, ``total_changes``, ``significant_changes``. Without an earlier successful
+    build, or if the last one has no readable log with lines, a build is a cold start; there is no fallback to an older one. A build without a
+    file has an empty log. Packed files that can't be read are listed with a reason in the table ``unreadable_logs``.
+    """
+    steps = run_dir(spark, "build_folder")
+    packed = sinks.write_table(archives.read_packed_logs(spark, folder), f"{steps}/packed")
+    sinks.write_table(archives.archive_problems(packed).drop("artifact_id"), f"{steps}/unreadable_logs")
+    plain = line_source.read_logs(spark, folder, skip=line_source.PACKED)
+    lines = plain.unionByName(archives.read_log_archives(packed).drop("artifact_id"), allowMissingColumns=True)
+    d = RunDiff(lines.withColumn("ingested_at", F.lit(None).cast("timestamp")), None, None, options)
+
+    probes = builds.select("job", F.col("number").alias("at"), "number")
+    good = builds.where("successful").select("job", F.col("number").alias("at"), F.col("number").alias("baseline_number"))
+    last = asof.latest_before(probes, good, ["job"], ["at"], F.floor(F.col("at") / 4096), "number", "baseline_number", "baseline_number")
+    logged = d.stats.select(F.col("run_id").alias("baseline_number"))
+    pairs = sinks.write_table(last.join(logged, "baseline_number", "left_semi"), f"{steps}/pairs")
+    d.user_pairs = pairs.select(F.col("number").alias("pair_id"), F.col("baseline_number").alias("baseline_run_id"), F.col("number").alias("run_id"))
+    found = pairs.join(d.pair_outcomes.withColumnRenamed("run_id", "number"), "number")
+    none = F.lit(0).cast("long")
+    return builds.select("job", "number").join(found, "number", "left").select(
+        "job", "number", "baseline_number", F.coalesce("state", F.lit(verdicts.COLD_START)).alias("state"),
+        F.coalesce("total_changes", none).alias("total_changes"), F.coalesce("significant_changes", none).alias("significant_changes"),
+    )
+
+
 @job
 def diff_stored_logs(spark: SparkSession, root: str) -> DataFrame:
     """Every run compared with the zipped log kept of its last green run, not with that run's lines.

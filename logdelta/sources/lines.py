@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import strip_trailing_cr
@@ -55,8 +55,20 @@ def write_lines(log_lines: DataFrame, path: str, buckets: int = 64) -> DataFrame
 RUN_ID_FROM_PATH = r"(?:run_id=(\d+)/)|(\d+)[^/0-9]*(?:\.(?:bz2|lz4|gz|xz|zst|snappy|deflate))?$"
 
 
-def read_logs(spark, path: str, run_id_pattern: str = RUN_ID_FROM_PATH) -> DataFrame:
-    """Read a corpus of plain or gzip text logs into lines (run_id, line_no, ts, line).
+# Files that hold a packed log.
+PACKED = r"(?i)\.(gz|zip)$"
+
+
+def run_id_of(path: str, pattern: str = RUN_ID_FROM_PATH) -> Column:
+    """Run id in a file's path: the first of the pattern's two groups that matches."""
+    first, second = (F.nullif(F.regexp_extract(path, pattern, group), F.lit("")) for group in (1, 2))
+    return F.coalesce(first, second).cast("long")
+
+
+def read_logs(spark, path: str, run_id_pattern: str = RUN_ID_FROM_PATH, skip: str | None = None) -> DataFrame:
+    """Read a corpus of plain or gzip text logs, in ``path`` and its folders, into lines (run_id, line_no, ts, line).
+
+    Files whose name matches ``skip`` are not opened.
 
     Lines end at LF only; one trailing CR is removed.  ``line_no`` counts from 0
     in file order.  A text scan has no row index, so each row gets
@@ -68,16 +80,16 @@ def read_logs(spark, path: str, run_id_pattern: str = RUN_ID_FROM_PATH) -> DataF
     the first non-empty group of ``run_id_pattern`` matched against the path (the first match of its groups in turn).
     Two files with one run id stop the job, since their lines could not be told apart.
     """
-    scanned = spark.read.option("lineSep", "\n").text(path).select(
+    files = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path)
+    if skip:
+        files = files.where(~F.col("_metadata.file_name").rlike(skip))
+    scanned = files.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_seq"),
     )
-    run_id = F.coalesce(
-        F.nullif(F.regexp_extract("_file", run_id_pattern, 1), F.lit("")),
-        F.nullif(F.regexp_extract("_file", run_id_pattern, 2), F.lit("")),
-    ).cast("long")
+    run_id = run_id_of("_file", run_id_pattern)
     sizes = scanned.groupBy("_file", "_split").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     same_run = Window.partitionBy("run_id")

@@ -3,7 +3,10 @@
 import gzip
 import os
 import tempfile
+import zipfile
 
+from logdelta.plans import jobs
+from logdelta.sources import archives
 from logdelta.sources.lines import read_logs
 
 
@@ -60,3 +63,30 @@ def test_round_trip_of_partitioned_text_output(spark):
         "run_id"
     ).text(out)
     assert _rows(read_logs(spark, out)) == sorted(rows)
+
+
+def test_build_folder_of_any_packing(spark):
+    """Builds 1 to 8 of one job and 9 of another; the damaged file is made so for the test."""
+    folder = tempfile.mkdtemp(prefix="builds-")
+    usual = "".join(f"step {chr(97 + n % 20)} done\r\n" for n in range(100))
+    failed = usual + "ERROR disk is full\n" * 5
+    os.makedirs(os.path.join(folder, "run_id=1"))
+    with open(os.path.join(folder, "run_id=1", "part-0.txt"), "w", newline="") as f:
+        f.write(usual)
+    for number, text in ((2, failed), (4, usual)):
+        with gzip.open(os.path.join(folder, f"build-{number}.log.gz"), "wt", newline="") as f:
+            f.write(text)
+    for number, text in ((3, usual), (6, failed), (9, usual)):
+        with zipfile.ZipFile(os.path.join(folder, f"{number}.zip"), "w") as z:
+            z.writestr("build.log", text)
+    with open(os.path.join(folder, "7.gz"), "wb") as f:
+        f.write(gzip.compress(usual.encode())[:60])
+    good = {1, 3, 4, 7}
+    builds = spark.createDataFrame([(9 if n == 9 else 1, n, n in good) for n in range(1, 10)], "job long, number long, successful boolean")
+    got = {r.number: (r.job, r.baseline_number, r.state) for r in jobs.diff_build_folder(spark, builds, folder).collect()}
+    assert got == {
+        1: (1, None, "cold-start"), 2: (1, 1, "regression"), 3: (1, 1, "clean"), 4: (1, 3, "clean"), 5: (1, 4, "drift"), 6: (1, 4, "regression"),
+        7: (1, 4, "drift"), 8: (1, None, "cold-start"), 9: (9, None, "cold-start"),
+    }
+    problems = archives.archive_problems(archives.read_packed_logs(spark, folder)).collect()
+    assert [(r.run_id, r.reason) for r in problems] == [(7, "unreadable: EOFError")]
