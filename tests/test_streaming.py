@@ -69,6 +69,8 @@ def test_stream_notifications_equal_upsert(spark):
     out = os.path.join(scratch, "out")
     notifications.notification_stream(spark, _stage(paths, 1, src, "outbox"), out, max_files_per_trigger=1)
     notifications.notification_stream(spark, _stage(paths, 3, src, "outbox"), out, max_files_per_trigger=1)
+    versions = {r.bucket: r.version for r in spark.read.parquet(os.path.join(out, "current", "batch_id=2")).collect()}
+    assert min(versions.values()) == 0 < max(versions.values())  # buckets without new messages were left
     # a replayed upload of everything changes nothing
     notifications.notification_stream(spark, _stage(paths + paths[:1], 3, src, "outbox"), out)
     assert _rows(notifications.current_notifications(spark, src, out)) == _rows(jobs.upsert_notifications(spark, root))
