@@ -27,7 +27,7 @@ from logdelta.llm.staging import small_text_batches, stage
 RANGE, MARGIN = 32_768, 2_048
 # Fragments that one task joins at a time.
 FAN = 8
-# Texts that a task tokenizes together.
+# Texts that a task tokenizes and returns together, which bounds its memory.
 AT_ONCE = 32
 # Id pairs whose counts are broadcast at most.
 HOT_PAIRS = 1_000_000
@@ -250,8 +250,8 @@ def align(spark: SparkSession, docs: DataFrame, byte_tokenizer_path: str, piece_
     def fragments(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers, aligner = _loaded(sent)
         for batch in found:
-            rows = []
             for start in range(0, len(batch), AT_ONCE):
+                rows = []
                 parts = list(zip(*(c.to_pylist() for c in batch.slice(start, AT_ONCE).columns), strict=True))
                 known = iter(tokenizers.tokens([(at, text) for *_, at, text in parts if len(text) > 1]))
                 for row, doc_id, part, low, high, _, text in parts:
@@ -261,7 +261,7 @@ def align(spark: SparkSession, docs: DataFrame, byte_tokenizer_path: str, piece_
                         continue
                     a, b = (t[slice(*np.searchsorted(t[:, 2], (low, high), "right"))] for t in tokens)
                     rows.append(_row(row, doc_id, part, True, len(a), len(b), aligner.fragment(a, b, low == 0)))
-            yield _record(rows)
+                yield _record(rows)
 
     def merge(group: pa.Table) -> pa.Table:
         aligner = _loaded(sent)[1]
