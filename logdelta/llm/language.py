@@ -21,9 +21,7 @@ from logdelta.llm.staging import small_text_batches
 
 UNDETERMINED = "und"
 DEPTH = 3
-# Bytes are numbered with 6 bits: the 63 most frequent ones of the training texts, and one number for the rest.
-_BITS = 6
-_SYMBOLS = 1 << _BITS
+_BYTES = 256
 _AT_ONCE = 1 << 20
 
 
@@ -32,47 +30,57 @@ def _folded(text: str) -> np.ndarray:
     return np.frombuffer(b" " * DEPTH + text.lower().encode("utf-8", "replace") + b" ", np.uint8)
 
 
-def _grams(symbols: np.ndarray, size: int) -> np.ndarray:
-    """Number of the ``size`` symbols that end at each place from ``DEPTH`` on."""
-    gram = np.zeros(len(symbols) - DEPTH, np.int32)
-    for back in range(size - 1, -1, -1):
-        gram = (gram << _BITS) | symbols[DEPTH - back : len(symbols) - back]
-    return gram
+def _strings(data: np.ndarray) -> np.ndarray:
+    """Every byte from ``DEPTH`` on with the three before it, as one number."""
+    wide = data.astype(np.uint32)
+    return (wide[:-3] << 24) | (wide[1:-2] << 16) | (wide[2:-1] << 8) | wide[3:]
+
+
+def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the sorted ``known`` of those ``wanted`` that it holds, and which these are."""
+    place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    held = known[place] == wanted
+    return place[held], held
 
 
 @dataclass
 class LanguageModel:
-    """Code lengths in bits: ``short`` for each three-symbol string, ``escape`` for leaving each
-    three-symbol context, and ``deep`` for the four-symbol strings that were seen, sorted by number."""
+    """Code lengths in bits, with a column for each language.
+
+    ``strings`` are the four-byte strings seen in training and ``triples`` the three-byte ones, both sorted. ``fourth`` and ``third``
+    are the code lengths of their last bytes, ``second`` those of a byte after any one byte. ``leave_triple`` and
+    ``leave_pair`` are the escapes from a context of three bytes and of two.
+    """
 
     languages: list[str]
-    symbol: np.ndarray
-    short: np.ndarray
-    escape: np.ndarray
     strings: np.ndarray
-    deep: np.ndarray
-
-    def __post_init__(self) -> None:
-        self._place: np.ndarray | None = None
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"_place": None}
+    fourth: np.ndarray
+    triples: np.ndarray
+    third: np.ndarray
+    leave_triple: np.ndarray
+    second: np.ndarray
+    leave_pair: np.ndarray
 
     def code_lengths(self, text: str) -> np.ndarray:
         """Bits that each language's statistics need for the whole text."""
-        if self._place is None:
-            self._place = np.zeros(_SYMBOLS ** (DEPTH + 1), np.int32)
-            self._place[self.strings] = np.arange(1, len(self.strings) + 1)
         total = np.zeros(len(self.languages))
-        data = self.symbol[_folded(text)]
+        data = _folded(text)
+
+        def pay(bits: np.ndarray, rows: np.ndarray) -> None:
+            nonlocal total
+            total += bits[rows].sum(axis=0, dtype=np.float64)
+
         for start in range(0, len(data) - DEPTH, _AT_ONCE):
-            part = data[start : start + _AT_ONCE + DEPTH]
-            string = _grams(part, DEPTH + 1)
-            place = self._place[string]
-            total += self.deep[place[place > 0] - 1].sum(axis=0, dtype=np.float64)
-            rest = string[place == 0]
-            total += self.short[rest & (_SYMBOLS**DEPTH - 1)].sum(axis=0, dtype=np.float64)
-            total += self.escape[rest >> _BITS].sum(axis=0, dtype=np.float64)
+            string = _strings(data[start : start + _AT_ONCE + DEPTH])
+            place, held = _find(self.strings, string)
+            pay(self.fourth, place)
+            string = string[~held]
+            pay(self.leave_triple, _find(self.triples, string >> 8)[0])
+            place, held = _find(self.triples, string & 0xFFFFFF)
+            pay(self.third, place)
+            string = string[~held]
+            pay(self.leave_pair, (string >> 8) & 0xFFFF)
+            pay(self.second, string & 0xFFFF)
         return total
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -85,25 +93,16 @@ class LanguageModel:
         return self.languages[best], float(1 / np.exp2(np.maximum(bits.min() - bits, -1000)).sum())
 
 
-def _tree(counts: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Code lengths of one language from its counts of strings of 1 to ``DEPTH`` + 1 symbols.
+def _level(seen: np.ndarray, context: np.ndarray, contexts: int, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code length of the last byte of every string of one length, and the escape from every context.
 
     A context with t bytes seen after it, d of them different, codes a byte seen c times with
-    probability c / (t + d) and escapes with d / (t + d).
+    probability c / (t + d) and escapes with d / (t + d); then the ``shorter`` context codes the byte.
     """
-    bits = np.full(_SYMBOLS, float(_BITS))
-    escape = np.zeros(1)
-    for size in range(1, DEPTH + 2):
-        seen = counts[size].reshape(-1, _SYMBOLS)
-        total, different = seen.sum(axis=1), (seen > 0).sum(axis=1)
-        known = total > 0
-        escape = np.where(known, np.log2(np.maximum(total + different, 1)) - np.log2(np.maximum(different, 1)), 0)
-        if size == DEPTH + 1:
-            return bits, escape, np.log2(np.maximum(total + different, 1))
-        shorter = np.tile(bits, len(seen) * _SYMBOLS // bits.size).reshape(len(seen), _SYMBOLS)
-        own = np.log2(np.maximum(total + different, 1))[:, None] - np.log2(np.maximum(seen, 1))
-        bits = np.where(seen > 0, own, shorter + escape[:, None]).ravel()
-    raise AssertionError
+    total, different = np.bincount(context, seen, contexts), np.bincount(context, seen > 0, contexts)
+    whole = np.log2(np.maximum(total + different, 1))
+    escape = np.where(total > 0, whole - np.log2(np.maximum(different, 1)), 0)
+    return np.where(seen > 0, whole[context] - np.log2(np.maximum(seen, 1)), escape[context] + shorter), escape
 
 
 def train(spark: SparkSession, texts: DataFrame, per_language: int = 3000) -> LanguageModel:
@@ -123,9 +122,7 @@ def train(spark: SparkSession, texts: DataFrame, per_language: int = 3000) -> La
         kept: dict[str, list[np.ndarray]] = {}
         for batch in found:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                data = _folded(text).astype(np.int64)
-                string = (data[:-3] << 24) | (data[1:-2] << 16) | (data[2:-1] << 8) | data[3:]
-                kept.setdefault(lang, []).append(string)
+                kept.setdefault(lang, []).append(_strings(_folded(text)).astype(np.int64))
         for lang, strings in kept.items():
             string, n = np.unique(np.concatenate(strings), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), pa.array(string), pa.array(n)], ["lang", "string", "n"])
@@ -139,36 +136,24 @@ def train(spark: SparkSession, texts: DataFrame, per_language: int = 3000) -> La
         .toArrow()
     )
     names, string, n = counted["lang"].to_numpy(), counted["string"].to_numpy(), counted["n"].to_numpy()
-    frequent = np.argsort(-np.bincount(string & 255, n, 256), kind="stable")[: _SYMBOLS - 1]
-    symbol = np.zeros(256, np.int32)
-    symbol[frequent] = np.arange(1, _SYMBOLS)
-    code = np.zeros(len(string), np.int64)
-    for shift in (24, 16, 8, 0):
-        code = (code << _BITS) | symbol[(string >> shift) & 255]
-
-    languages = sorted(set(names.tolist()))
-    seen = np.unique(code)
-    short, escape, deep = [], [], []
+    string = string.astype(np.uint32)
+    languages, strings = sorted(set(names.tolist())), np.unique(string)
+    triples = np.unique(np.concatenate([strings >> 8, strings & 0xFFFFFF]))
+    before, after = np.searchsorted(triples, strings >> 8), np.searchsorted(triples, strings & 0xFFFFFF)
+    byte, pair = np.arange(_BYTES), np.arange(_BYTES**2)
+    tables: list[list[np.ndarray]] = []
     for lang in languages:
         own = names == lang
-        longest = np.bincount(code[own], n[own], _SYMBOLS ** (DEPTH + 1))
-        counts = {
-            size: np.bincount(code[own] & (_SYMBOLS**size - 1), n[own], _SYMBOLS**size) for size in range(1, DEPTH + 1)
-        } | {DEPTH + 1: longest}
-        bits, leave, total = _tree(counts)
-        context, here = seen >> _BITS, longest[seen]
-        deep.append(
-            np.where(here > 0, total[context] - np.log2(np.maximum(here, 1)), leave[context] + bits[seen & (_SYMBOLS**DEPTH - 1)])
-        )
-        short.append(bits)
-        escape.append(leave)
-
-    def table(columns: list[np.ndarray], rows: int) -> np.ndarray:
-        return np.array(columns, np.float32).reshape(len(languages), rows).T.copy()
-
-    return LanguageModel(
-        languages, symbol, table(short, _SYMBOLS**DEPTH), table(escape, _SYMBOLS**DEPTH), seen, table(deep, len(seen))
+        times = np.bincount(np.searchsorted(strings, string[own]), n[own], len(strings))
+        first, _ = _level(np.bincount(strings & 0xFF, times, _BYTES), np.zeros_like(byte), 1, np.log2(_BYTES))
+        second, _ = _level(np.bincount(strings & 0xFFFF, times, _BYTES**2), pair >> 8, _BYTES, first[pair & 0xFF])
+        third, leave_pair = _level(np.bincount(after, times, len(triples)), triples >> 8, _BYTES**2, second[triples & 0xFFFF])
+        fourth, leave_triple = _level(times, before, len(triples), third[after])
+        tables.append([fourth, third, leave_triple, second, leave_pair])
+    fourth, third, leave_triple, second, leave_pair = (
+        np.array(columns, np.float32).T.copy() for columns in (zip(*tables, strict=True) if tables else [[]] * 5)
     )
+    return LanguageModel(languages, strings, fourth, triples, third, leave_triple, second, leave_pair)
 
 
 def identify(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -64,9 +64,31 @@ def test_code_lengths_are_those_of_a_plain_context_tree(spark):
                     break
                 total += log2(whole / len(after)) if after else 0
             else:
-                total += 6
+                total += 8
         return total
 
     for text in ("abba", "banana", "cab drab", "xyz"):
         want = [bits("abracadabra abba", text), bits("banana bandana", text)]
         assert abs(model.code_lengths(text) - want).max() < 1e-4
+
+
+def test_languages_of_several_scripts(spark):
+    """Languages that share a script but not their letters' order, each too rare to matter in the whole sample."""
+    known = {
+        "ru": "мы пошли в лес и нашли там старый дом, который стоял у реки много лет",
+        "bg": "ние отидохме в гората и намерихме там стара къща, която стоеше край реката",
+        "el": "πήγαμε στο δάσος και βρήκαμε εκεί ένα παλιό σπίτι που στεκόταν δίπλα στο ποτάμι",
+        "he": "הלכנו ליער ומצאנו שם בית ישן שעמד ליד הנהר שנים רבות",
+        "ar": "ذهبنا إلى الغابة ووجدنا هناك بيتا قديما يقف بجانب النهر منذ سنوات",
+        "fa": "ما به جنگل رفتیم و آنجا خانه‌ای قدیمی پیدا کردیم که کنار رودخانه بود",
+        "th": "เราไปที่ป่าและพบบ้านเก่าหลังหนึ่งที่ตั้งอยู่ริมแม่น้ำมาหลายปี",
+        "hi": "हम जंगल गए और वहाँ हमें नदी के किनारे एक पुराना घर मिला",
+        "zh": "我们去了森林，在那里发现了一座多年来一直矗立在河边的老房子",
+        "ja": "私たちは森へ行き、川のそばに長年立っている古い家を見つけました",
+    }
+    english = "we went into the forest and found an old house there that had stood by the river for years"
+    rows = [("en", f"{english} {i}", i) for i in range(300)] + [(lang, text, i) for i, (lang, text) in enumerate(known.items())]
+    model = language.train(spark, spark.createDataFrame(rows, "lang string, text string, pick int"))
+    asked = {"ru": "старый лес у дома", "bg": "старата къща край гората", "el": "το παλιό δάσος", "he": "הבית ליד היער", "ar": "البيت القديم في الغابة",
+             "fa": "خانه قدیمی کنار جنگل", "th": "บ้านริมป่า", "hi": "नदी के पास जंगल", "zh": "河边的森林", "ja": "川のそばの森", "en": "the house by the forest"}
+    assert {lang: model.predict(text)[0] for lang, text in asked.items()} == {lang: lang for lang in asked}
