@@ -36,8 +36,8 @@ def keep_bitmaps(spark: SparkSession, docs: DataFrame, min_chars: int = 10) -> D
     """Lines to keep of every document that loses some.
 
     A line whose key has at least ``min_chars`` characters stays only in the smallest ``doc_id`` that holds it, there with all
-    its repeats. One row per such document: ``doc_id``, ``n_dropped`` and ``keep``, a map from the number of a word of 64
-    lines to that word of the bitmap (bit 0 is its first line). Words without a dropped line are left out.
+    its repeats. One row per such document: ``doc_id``, ``n_dropped`` and ``keep``, the bitmap in words of 64 lines (bit 0 is a
+    word's first line). Words after the last dropped line are left out.
     Lines of rows without a ``doc_id`` are never compared.
     """
     held = (
@@ -72,16 +72,23 @@ def keep_bitmaps(spark: SparkSession, docs: DataFrame, min_chars: int = 10) -> D
     words = dropped.groupBy("doc_id", F.expr(f"line_no div {WORD}").cast("int").alias("word")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, line_no % {WORD})")).alias("bits"), F.count_distinct("line_no").alias("n")
     )
-    return words.groupBy("doc_id").agg(
-        F.sum("n").alias("n_dropped"), F.map_from_entries(F.collect_list(F.struct("word", F.bitwise_not("bits")))).alias("keep")
+    found = words.groupBy("doc_id").agg(
+        F.sum("n").alias("n_dropped"), F.array_sort(F.collect_list(F.struct("word", F.bitwise_not("bits").alias("bits")))).alias("words")
     )
 
+    def with_gap(entry: Column, at: Column) -> Column:
+        """The word after as many full words as lie between it and the one before."""
+        before = F.when(at == 0, F.lit(-1)).otherwise(F.get("words", at - 1)["word"])
+        return F.concat(F.array_repeat(F.lit(-1).cast("long"), entry["word"] - before - 1), F.array(entry["bits"]))
+
+    return found.select("doc_id", "n_dropped", F.flatten(F.transform("words", with_gap)).alias("keep"))
+
 
 def kept_text(text: Column, keep: Column) -> Column:
     """The text's lines that a bitmap of ``keep_bitmaps`` keeps, joined by line feeds; all of them if it is null."""
 
     def kept(_: Column, at: Column) -> Column:
-        word = F.coalesce(F.try_element_at(keep, (at / WORD).cast("int")), F.lit(-1).cast("long"))
+        word = F.coalesce(F.get(keep, (at / WORD).cast("int")), F.lit(-1).cast("long"))
         return F.getbit(word, at % WORD) == 1
 
     return F.when(keep.isNull(), F.coalesce(text, F.lit(""))).otherwise(F.array_join(F.filter(text_lines(text), kept), "\n"))
