@@ -41,7 +41,7 @@ def star_edges(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n = len(linked)
     label = np.arange(n)
     while True:
-        near = np.minimum(label, np.where(linked, label[None, :], n).min(axis=1))
+        near = np.minimum(label, np.where(linked, label[None, :], n).min(axis=1, initial=n))
         near = near[near]
         if (near == label).all():
             break

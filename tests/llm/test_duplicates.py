@@ -108,6 +108,23 @@ def test_vectors_link_as_by_comparing_every_pair(spark, monkeypatch, block, cell
     assert len(near) > 100
 
 
+@pytest.mark.parametrize("centres, dims, gains", [(40, 16, True), (1, 64, False), (1, 2, True)])
+def test_cells_never_compare_more_than_every_pair(centres, dims, gains):
+    """Vectors around many centres, in all directions of many dimensions, and on a circle."""
+    rng = np.random.default_rng(4)
+    spread = 0.05 if centres > 1 else 1.0
+    unit = vectors._unit(rng.normal(size=(centres, dims))[rng.integers(centres, size=3000)] * (centres > 1) + rng.normal(size=(3000, dims)) * spread)
+    radius = math.sqrt(2 - 2 * 0.93) if dims > 2 else 0.05
+    pivots = vectors.fewest_comparisons(unit[64:192], unit[:64], radius)
+    assert (len(pivots) > 0) == gains
+    if gains:
+        home, member = vectors.cells_of(unit, pivots, radius)
+        by_cell = sum(
+            (n := int((home == c).sum())) * (n - 1) // 2 + n * (int(member[:, c].sum()) - n) for c in range(len(pivots))
+        )
+        assert vectors.comparisons(home, member) == by_cell < len(unit) * (len(unit) - 1) // 4
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vectors.near_vectors(spark, empty).collect() == []
