@@ -4,6 +4,8 @@ A passage of m characters that occurs with at most k edits shares at least m + 1
 its character q-grams with the text, and all of them lie on neighbouring diagonals (place in the text minus
 place in the passage). Shared q-grams are counted in overlapping bands of diagonals; only bands that reach the
 bound are aligned, inside the band.
+
+In a short passage a single edit can make another phrase, so short passages are found only as they stand, as whole words.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -92,13 +95,22 @@ def banded_distance(passage: np.ndarray, text: np.ndarray, low: int, high: int,
 
 @dataclass
 class PassageIndex:
-    """Benchmark passages with their q-grams, edit budgets and least numbers of shared grams."""
+    """Benchmark passages with their q-grams, edit budgets and least numbers of shared grams, and short ones word by word."""
 
     ids: list[int]
     passages: list[np.ndarray]
 
     def __init__(self, items: list[tuple[int, str]], max_edits: float, min_chars: int):
-        kept = [(i, letters) for i, text in items if len(letters := code_points(normalized(text))) >= max(min_chars, Q)]
+        plain = [(i, normalized(text)) for i, text in items]
+        kept = [(i, code_points(text)) for i, text in plain if len(text) >= max(min_chars, Q)]
+        same: dict[str, list[int]] = {}
+        for i, text in plain:
+            if 0 < len(text) < max(min_chars, Q):
+                same.setdefault(text, []).append(i)
+        self.short = ahocorasick.Automaton()
+        for text, ids in same.items():
+            self.short.add_word(f" {text} ", (text, ids))
+        self.short.make_automaton()
         self.ids, self.passages = [i for i, _ in kept], [letters for _, letters in kept]
         size = np.array([len(letters) for _, letters in kept], np.int64)
         # The budget of a short passage is as large as the lemma can still tell from chance.
@@ -140,6 +152,23 @@ class PassageIndex:
     def matches(self, text: str | None) -> list[tuple[int, int, float, int, int]]:
         """Passages in the text: item, edits, similarity, first word and number of words of the best place of each."""
         plain = normalized(text)
+        return [*self._short_matches(plain), *self._long_matches(plain)]
+
+    def _short_matches(self, plain: str) -> list[tuple[int, int, float, int, int]]:
+        if not plain or not len(self.short):
+            return []
+        ends: dict[str, tuple[int, list[int]]] = {}
+        for end, (passage, ids) in self.short.iter(f" {plain} "):
+            ends.setdefault(passage, (end, ids))
+        found, words, at = [], 0, 0
+        for passage, (end, ids) in ends.items():
+            # Ends come in order, so the words of the text are counted once. The blank in front puts each end one place further.
+            words, at = words + plain.count(" ", at, end - 1), end - 1
+            n_words = passage.count(" ") + 1
+            found += [(i, 0, 1.0, words + 1 - n_words, n_words) for i in ids]
+        return found
+
+    def _long_matches(self, plain: str) -> list[tuple[int, int, float, int, int]]:
         if len(plain) < Q or not self.ids:
             return []
         letters = code_points(plain)
@@ -176,8 +205,8 @@ def benchmark_matches(
 
     One row per document and item: ``doc_id``, ``item_id``, ``edits`` (characters changed), ``similarity`` (1 - edits by length),
     ``first_word`` and ``n_words``, the place of the best match in the document's words. ``max_edits`` is the share of an item's characters that may differ. Items
-    of fewer than ``min_chars`` characters are too common to tell a leak and are never searched. A benchmark that is larger than
-    ``BLOCK_BYTES`` is searched in blocks. Null and empty texts match nothing.
+    of fewer than ``min_chars`` characters are found only without edits, as whole words. A benchmark that is larger than
+    ``BLOCK_BYTES`` is searched in blocks. Null and empty texts match nothing, nor do items without letters and digits.
     """
     items = benchmark.where("text is not null and item_id is not null").select(F.col("item_id").cast("long"), "text")
     blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1

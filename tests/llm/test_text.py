@@ -51,6 +51,16 @@ def test_repeated_lines_go_from_all_but_the_first_document(spark, monkeypatch, c
     assert got == expected
 
 
+def test_bitmaps_of_long_documents_have_no_gaps(spark):
+    """Repeated lines far apart in a document of many lines."""
+    repeated = {0, 63, 64, 1000, 9_999}
+    texts = ["\n".join(f"a repeated line {i}" for i in repeated)]
+    texts.append("\n".join(f"a repeated line {i}" if i in repeated else f"a line of its own {i}" for i in range(20_000)))
+    (found,) = lines.keep_bitmaps(spark, _docs(spark, texts)).collect()
+    dropped = {64 * at + bit for at, word in enumerate(found.keep) for bit in range(64) if not word >> bit & 1}
+    assert (dropped, found.n_dropped, len(found.keep)) == (repeated, 5, 157)
+
+
 def test_shards_are_gapless_balanced_and_whole(spark):
     texts = ODD + [f"text {i} " * (i % 40) for i in range(3000)] + ["the same text"] * 3000
     found = shards.byte_shards(spark, _docs(spark, texts), shards=8).collect()
@@ -135,6 +145,18 @@ def test_benchmark_passages_are_found_whatever_their_typography(spark):
     assert {r.first_word for r in found} == {4}
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    # Made-up items, two of them alike but for punctuation.
+    items = ["Capital of Peru: Lima", "yes", "capital of Peru? Lima!", "...", "什么是河", "a b"]
+    texts = ["The capital of Peru, Lima.", "the capital of peru limab", "eyes yesterday", "Well, YES - yes", "什么是河？ a-b a", None, "", "a c b"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontaminate.benchmark_matches(spark, _docs(spark, texts), benchmark).collect()
+    assert {(r.doc_id // 3, r.item_id, r.edits, r.first_word, r.n_words) for r in found} == {
+        (0, 0, 0, 1, 4), (0, 2, 0, 1, 4), (3, 1, 0, 1, 1), (4, 4, 0, 0, 1), (4, 5, 0, 1, 2)
+    }
+    assert len(found) == 5
+
+
 def test_banded_distance_is_the_edit_distance_to_the_best_part():
     rng = random.Random(6)
     for _ in range(200):
