@@ -9,6 +9,8 @@ from logdelta.llm import decontaminate, lines, packing, queries, simhash
 from logdelta.llm.staging import stage
 from logdelta.tables import read_table
 
+PASSAGE_CHARS = 20
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality classifier takes for junk."""
@@ -37,8 +39,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage."""
-    found = decontaminate.benchmark_matches(spark, _by_row(docs), read_table(spark, root, "benchmark"))
+    """Drop documents that hold a benchmark passage.
+
+    Items of fewer than ``PASSAGE_CHARS`` characters are answers such as "yes" or a name, which clean documents hold as well.
+    """
+    passages = read_table(spark, root, "benchmark").where(F.length("text") >= PASSAGE_CHARS)
+    found = decontaminate.benchmark_matches(spark, _by_row(docs), passages)
     return docs.join(found.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(*docs.columns)
 
 
