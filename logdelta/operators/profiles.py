@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 PROFILE_COLUMNS = ("run_id", "template_id", "n", "frequency")
 
 
-def profile_rows(templated: DataFrame) -> DataFrame:
+def profile_rows(templated: DataFrame, texts: DataFrame | None = None) -> DataFrame:
     """Count of each template per run, with its share of the run's lines.
 
     The count is combined map-side, so even a run holding a large share of all
@@ -17,16 +17,22 @@ def profile_rows(templated: DataFrame) -> DataFrame:
     with very many templates is then one skewed join key, which adaptive
     execution splits, instead of one window sorted on a single task.  Template
     text, error flag and time span ride along for later steps.
+
+    The text is a column of ``templated`` or comes from ``texts`` (template_id, template), which
+    is joined to the counts, not to the lines.
     """
     # Template text and error flag follow from the template id, so they are
     # grouping keys rather than first() values: every aggregate buffer is then
     # fixed-width and Spark plans a hash aggregate instead of sorting the lines.
-    counts = templated.groupBy("run_id", "template_id", "template", "is_error").agg(
+    text = ["template"] if texts is None else []
+    counts = templated.groupBy("run_id", "template_id", *text, "is_error").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("ts").alias("min_ts"),
         F.max("ts").alias("max_ts"),
     )
     totals = counts.groupBy("run_id").agg(F.sum("n").alias("run_lines"))
+    if texts is not None:
+        counts = counts.join(texts, "template_id")
     return counts.join(totals, "run_id", "inner").withColumn("frequency", F.col("n") / F.col("run_lines"))
 
 

@@ -41,6 +41,38 @@ def run_verdicts(runs: DataFrame, resolved: DataFrame, summaries: DataFrame) ->
     ).withColumn("regression", F.col("state") == REGRESSION)
 
 
+def latest_runs(runs: DataFrame, run_prs: DataFrame, pull_requests: DataFrame) -> DataFrame:
+    """The last run of every workflow on the current head of each open pull request: ``repo``, ``number``, ``run_id``."""
+    still_open = pull_requests.where("state = 'open'").select("repo", "number").distinct()
+    found = runs.select("run_id", "repo", "workflow_id", "created_at").join(run_prs.withColumnRenamed("pr_number", "number"), "run_id")
+    last = F.max_by("run_id", F.struct("created_at", "run_id")).alias("run_id")
+    return found.join(still_open, ["repo", "number"], "left_semi").groupBy("repo", "number", "workflow_id").agg(last).drop("workflow_id")
+
+
+def pull_request_verdicts(pull_requests: DataFrame, latest: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One verdict for each open pull request: the worst state of its ``latest`` runs, and the run that decides it.
+
+    Of several runs in that state the one with the most significant changes decides, then the one with the greatest id. A pull request
+    without runs has no state.
+    """
+    severity = F.array_position(F.array(*map(F.lit, (COLD_START, CLEAN, DRIFT, REGRESSION))), F.col("state"))
+    worst = F.max(F.struct(severity.alias("severity"), "significant_changes", "run_id", "state")).alias("worst")
+    judged = (
+        latest.join(verdicts, "run_id")
+        .groupBy("repo", "number")
+        .agg(F.count(F.lit(1)).alias("n_workflows"), F.sum("significant_changes").alias("significant_changes"), worst)
+    )
+    found = pull_requests.where("state = 'open'").select("number", "repo").join(judged, ["repo", "number"], "left")
+    return found.select(
+        "number",
+        "repo",
+        F.coalesce("n_workflows", F.lit(0)).cast("long").alias("n_workflows"),
+        "worst.state",
+        F.col("worst.run_id").alias("deciding_run_id"),
+        F.coalesce("significant_changes", F.lit(0)).cast("long").alias("significant_changes"),
+    )
+
+
 def _setting(value: str | Column, allowed: tuple[str, ...]) -> Column:
     """A level or policy as a column: one word for all runs, which must be allowed, or a column with each run's own."""
     if isinstance(value, str):

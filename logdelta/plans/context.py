@@ -27,7 +27,9 @@ from ..tables import Tables
 # nothing is computed twice, and a lost executor re-runs one step only.
 STAGED_TABLES = {
     "runs": "runs",
+    "received": "received_lines",
     "templated": "templated_lines",
+    "template_texts": "template_texts",
     "profile_rows": "profiles",
     "stats": "run_stats",
     "resolved": "pairs",
@@ -82,7 +84,8 @@ class RunDiff:
 
     # lines and templates
     @cached_property
-    def lines(self) -> DataFrame:
+    def needed_lines(self) -> DataFrame:
+        """The given lines of all runs that take part, replays included."""
         raw = self.log_lines
         if self.probe_runs is not None:
             # Only the probes and their candidate baselines need their logs read.
@@ -90,22 +93,42 @@ class RunDiff:
                 self.candidates.select(F.col("candidate_run_id").alias("run_id"))
             )
             raw = raw.join(needed.where(F.col("run_id").isNotNull()).distinct(), "run_id", "left_semi")
-        return line_source.clean_lines(raw)
+        return raw
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return line_source.clean_lines(self.needed_lines)
+
+    @property
+    def refined(self) -> bool:
+        return self.opts.refine_templates and self.workflow_runs is not None
+
+    @cached_property
+    def received(self) -> DataFrame:
+        """Lines as delivered, masked where they were read and written without a shuffle."""
+        t = templates.extract_templates(line_source.received_lines(self.needed_lines))
+        return self._staged("received", t.select("run_id", "line_no", "ts", "template_id", "is_error", "template"))
+
+    @cached_property
+    def template_texts(self) -> DataFrame:
+        """Text of each template. Lines and counts carry only the id until a text is shown."""
+        return self._staged("template_texts", self.received.select("template_id", "template").distinct())
 
     @cached_property
     def templated(self) -> DataFrame:
-        t = templates.extract_templates(self.lines)
-        if self.opts.refine_templates and self.workflow_runs is not None:
+        """Each line once, with its template. Replays are found by shuffling ids, without any text, unless templates are refined."""
+        if self.refined:
+            t = templates.extract_templates(self.lines)
             # The dictionary is learned from the whole history even when only some runs
             # are judged, so a run gets the same verdict either way.
             history = None if self.probe_runs is None else templates.extract_templates(line_source.clean_lines(self.log_lines))
             t = refine.refine_templates(t, self.runs, self.opts.min_variants, history)
-        # Written without the raw text: templates repeat, so the table is a small part of the logs.
-        return self._staged("templated", t.drop("line"))
+            return self._staged("templated", t.drop("line"))
+        return self._staged("templated", line_source.drop_replays(self.received.drop("template")))
 
     @cached_property
     def profile_rows(self) -> DataFrame:
-        return self._staged("profile_rows", profiles.profile_rows(self.templated))
+        return self._staged("profile_rows", profiles.profile_rows(self.templated, None if self.refined else self.template_texts))
 
     @cached_property
     def line_counts(self) -> DataFrame:

@@ -31,6 +31,7 @@ from ..operators import (
     render,
     sequences,
     templates,
+    values,
     verdicts,
 )
 from ..operators import notifications as notes
@@ -106,7 +107,8 @@ def orphan_log_lines(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def extract_templates(spark: SparkSession, root: str) -> DataFrame:
-    return _diff(spark, root).templated.select("run_id", "line_no", "template", "template_id", "is_error")
+    lines = templates.extract_templates(_diff(spark, root).lines)
+    return lines.select("run_id", "line_no", "template", "template_id", "is_error")
 
 
 @job
@@ -247,6 +249,22 @@ def first_departures(spark: SparkSession, root: str, lengths: tuple[int, ...] =
     return sequences.first_departures(deltas.paired(d.resolved), d.templated, lengths, d.opts.block_size)
 
 
+@job
+def time_changes(spark: SparkSession, root: str) -> DataFrame:
+    """After which log messages each run spent more or less time than its baseline: what slowed it down."""
+    d = _diff(spark, root)
+    spent = sinks.write_table(values.time_spent(d.templated, d.opts.block_size), run_dir(spark, "time_spent"))
+    return values.time_changes(deltas.paired(d.resolved), spent)
+
+
+@job
+def changed_values(spark: SparkSession, root: str, min_held: int = 2) -> DataFrame:
+    """Values in log messages, such as a tool's version, that changed after ``min_held`` or more runs in a row had the same one."""
+    t = Tables(spark, root)
+    held = values.held_values(line_source.received_lines(t.log_lines))
+    return values.changed_values(run_source.normalize_runs(t.workflow_runs), held, min_held)
+
+
 @job
 def branching_deltas(spark: SparkSession, root: str) -> DataFrame:
     return _diff(spark, root).branching
@@ -379,6 +397,20 @@ def resolve_pull_requests(spark: SparkSession, root: str) -> DataFrame:
     return notes.resolve_pull_requests(run_source.normalize_runs(t.workflow_runs), t.pull_requests)
 
 
+@job
+def pull_request_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """One verdict for each open pull request, over the last run of each workflow on its head commit.
+
+    Only these runs and their baselines have their logs read.
+    """
+    t = Tables(spark, root)
+    runs = run_source.normalize_runs(t.workflow_runs)
+    latest = verdicts.latest_runs(runs, notes.resolve_pull_requests(runs, t.pull_requests), t.pull_requests)
+    latest = sinks.write_table(latest, run_dir(spark, "latest_runs"))
+    d = RunDiff(t.log_lines, t.workflow_runs, t.artifacts, probe_runs=latest)
+    return verdicts.pull_request_verdicts(t.pull_requests, latest, d.verdicts)
+
+
 def _validated(spark: SparkSession, root: str, expected_workflow: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     runs = run_source.normalize_runs(t.workflow_runs)

@@ -636,3 +636,78 @@ judged AS (
 )""",
     "SELECT *, coalesce(share < low OR share > high, true) AS unusual FROM judged",
 )
+
+PULL_REQUEST_VERDICTS_SQL = _with(
+    _SEQUENCES + r""",
+owned AS (
+  SELECT r.run_id, r.repo, r.workflow_id, r.created_at,
+         (SELECT p.number FROM pull_requests p WHERE p.repo = r.repo AND p.head_sha = r.head_sha
+          ORDER BY p.state <> 'open', p.list_pos, p.number LIMIT 1) AS number
+  FROM runs r
+),
+counted AS (
+  SELECT o.repo, o.number, o.run_id, v.state, v.significant_changes,
+         list_position(['regression', 'drift', 'clean', 'cold-start'], v.state) AS place
+  FROM owned o JOIN verdicts v ON v.run_id = o.run_id
+  WHERE NOT EXISTS (SELECT 1 FROM owned n WHERE n.repo = o.repo AND n.number = o.number AND n.workflow_id = o.workflow_id
+                    AND (n.created_at > o.created_at OR (n.created_at = o.created_at AND n.run_id > o.run_id)))
+),
+deciding AS (
+  SELECT *, row_number() OVER (PARTITION BY repo, number ORDER BY place, significant_changes DESC, run_id DESC) AS rn,
+         count(*) OVER (PARTITION BY repo, number) AS n_workflows,
+         sum(significant_changes) OVER (PARTITION BY repo, number) AS all_changes
+  FROM counted
+)""",
+    "SELECT p.number, p.repo, coalesce(d.n_workflows, 0)::BIGINT AS n_workflows, d.state, d.run_id AS deciding_run_id, "
+    "coalesce(d.all_changes, 0)::BIGINT AS significant_changes "
+    "FROM pull_requests p LEFT JOIN deciding d ON d.repo = p.repo AND d.number = p.number AND d.rn = 1 WHERE p.state = 'open'",
+)
+
+CHANGED_VALUES_SQL = _with(
+    _TEMPLATED + "," + _RUNS + r""",
+pieces AS (SELECT run_id, template_id, regexp_extract_all(line, '[^\s]*[0-9][^\s]*') AS v FROM templated),
+places AS (SELECT DISTINCT template_id, unnest(range(1, len(v) + 1)) AS position FROM pieces),
+agreed AS (
+  SELECT x.run_id, x.template_id, p.position,
+         CASE WHEN count(x.v[p.position]) = count(*) AND count(DISTINCT x.v[p.position]) = 1 THEN min(x.v[p.position]) END AS value
+  FROM pieces x JOIN places p ON p.template_id = x.template_id GROUP BY ALL
+),
+placed AS (
+  SELECT a.*, r.workflow_id, r.base_branch,
+         row_number() OVER (PARTITION BY r.workflow_id, r.base_branch, a.template_id, a.position ORDER BY r.created_at, r.run_id) AS place
+  FROM agreed a JOIN runs r ON r.run_id = a.run_id WHERE r.base_branch IS NOT NULL
+),
+changed AS (
+  SELECT n.*, b.value AS previous_value FROM placed n
+  JOIN placed b USING (workflow_id, base_branch, template_id, position) WHERE b.place = n.place - 1 AND b.value <> n.value
+),
+held AS (
+  SELECT c.run_id, c.template_id, c.position, c.previous_value, c.value, c.place - 1 - coalesce(max(o.place), 0) AS held_runs
+  FROM changed c LEFT JOIN placed o
+    ON o.workflow_id = c.workflow_id AND o.base_branch = c.base_branch AND o.template_id = c.template_id AND o.position = c.position
+   AND o.place < c.place AND o.value IS DISTINCT FROM c.previous_value
+  GROUP BY c.run_id, c.template_id, c.position, c.previous_value, c.value, c.place
+)""",
+    "SELECT run_id, template_id, position::INT AS position, previous_value, value, held_runs::BIGINT AS held_runs FROM held WHERE held_runs >= 2",
+)
+
+TIME_CHANGES_SQL = _with(
+    _RESOLVED + r""",
+timed AS (
+  SELECT run_id, template_id,
+         coalesce(epoch_us(lead(ts) OVER (PARTITION BY run_id ORDER BY line_no)) - epoch_us(ts), 0) AS micros
+  FROM templated WHERE ts IS NOT NULL
+),
+spent AS (SELECT run_id, template_id, sum(micros) AS micros FROM timed GROUP BY ALL),
+both_sides AS (
+  SELECT * FROM pairs WHERE run_id IN (SELECT run_id FROM spent) AND baseline_run_id IN (SELECT run_id FROM spent)
+),
+keys AS (
+  SELECT DISTINCT p.run_id, p.baseline_run_id, s.template_id
+  FROM both_sides p JOIN spent s ON s.run_id = p.run_id OR s.run_id = p.baseline_run_id
+)""",
+    "SELECT k.run_id, k.template_id, coalesce(b.micros, 0)::BIGINT AS previous_micros, coalesce(c.micros, 0)::BIGINT AS current_micros, "
+    "(coalesce(c.micros, 0) - coalesce(b.micros, 0))::BIGINT AS delta_micros FROM keys k "
+    "LEFT JOIN spent b ON b.run_id = k.baseline_run_id AND b.template_id = k.template_id "
+    "LEFT JOIN spent c ON c.run_id = k.run_id AND c.template_id = k.template_id",
+)

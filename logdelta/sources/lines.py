@@ -11,6 +11,16 @@ from . import sinks
 LINE_COLUMNS = ("run_id", "line_no", "ts", "line")
 
 
+def received_lines(log_lines: DataFrame) -> DataFrame:
+    """Every delivered line, replays included, with one trailing CR removed. Row-local: nothing is shuffled."""
+    return log_lines.select("run_id", "line_no", "ts", "line", "ingested_at").withColumn("line", strip_trailing_cr("line"))
+
+
+def drop_replays(lines: DataFrame) -> DataFrame:
+    """One row for each (run_id, line_no), any of its copies. Drop text before this step where it isn't needed: all columns are shuffled."""
+    return lines.dropDuplicates(["run_id", "line_no"])
+
+
 def clean_lines(log_lines: DataFrame) -> DataFrame:
     """One row per distinct (run_id, line_no), with one trailing CR removed.
 
@@ -20,11 +30,7 @@ def clean_lines(log_lines: DataFrame) -> DataFrame:
     The de-duplication is an aggregate keyed by the whole (run_id, line_no)
     key, so a huge run spreads over every shuffle partition.
     """
-    return (
-        log_lines.select("run_id", "line_no", "ts", "line", "ingested_at")
-        .dropDuplicates(["run_id", "line_no"])
-        .withColumn("line", strip_trailing_cr("line"))
-    )
+    return drop_replays(received_lines(log_lines))
 
 
 def ingest_log_lines(log_lines: DataFrame) -> DataFrame:
