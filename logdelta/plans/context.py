@@ -49,7 +49,8 @@ class RunDiff:
 
     Inputs are the raw tables (``log_lines``, ``workflow_runs``, ``artifacts``);
     ``probe_runs`` optionally restricts which runs get a verdict while the whole
-    history still serves as candidates (used by streaming and backfills).
+    history still serves as candidates (used by streaming and backfills). ``clean`` says that
+    ``log_lines`` is a clean lines table, without replays.
     """
 
     def __init__(
@@ -61,6 +62,7 @@ class RunDiff:
         probe_runs: DataFrame | None = None,
         user_pairs: DataFrame | None = None,
         stage_dir: str | None = None,
+        clean: bool = False,
     ):
         self.log_lines = log_lines
         self.workflow_runs = workflow_runs
@@ -69,6 +71,7 @@ class RunDiff:
         self.probe_runs = probe_runs
         self.user_pairs = user_pairs
         self.stage_dir = stage_dir
+        self.clean = clean
 
     def _staged(self, name: str, df: DataFrame) -> DataFrame:
         """Write step ``name`` as its table under ``stage_dir`` (a fresh folder in
@@ -93,11 +96,14 @@ class RunDiff:
                 self.candidates.select(F.col("candidate_run_id").alias("run_id"))
             )
             raw = raw.join(needed.where(F.col("run_id").isNotNull()).distinct(), "run_id", "left_semi")
-        return raw
+        return raw if self.clean else line_source.received_lines(raw)
+
+    def _without_replays(self, lines: DataFrame) -> DataFrame:
+        return lines if self.clean else line_source.drop_replays(lines)
 
     @cached_property
     def lines(self) -> DataFrame:
-        return line_source.clean_lines(self.needed_lines)
+        return self._without_replays(self.needed_lines)
 
     @property
     def refined(self) -> bool:
@@ -106,7 +112,7 @@ class RunDiff:
     @cached_property
     def received(self) -> DataFrame:
         """Lines as delivered, masked where they were read and written without a shuffle."""
-        t = templates.extract_templates(line_source.received_lines(self.needed_lines))
+        t = templates.extract_templates(self.needed_lines)
         return self._staged("received", t.select("run_id", "line_no", "ts", "template_id", "is_error", "template"))
 
     @cached_property
@@ -124,7 +130,7 @@ class RunDiff:
             history = None if self.probe_runs is None else templates.extract_templates(line_source.clean_lines(self.log_lines))
             t = refine.refine_templates(t, self.runs, self.opts.min_variants, history)
             return self._staged("templated", t.drop("line"))
-        return self._staged("templated", line_source.drop_replays(self.received.drop("template")))
+        return self._staged("templated", self._without_replays(self.received.drop("template")))
 
     @cached_property
     def profile_rows(self) -> DataFrame:

@@ -670,8 +670,7 @@ def diff_all(spark: SparkSession, root: str, out: str, options: Options = DEFAUL
     # Every shared step is written under ``out`` as it is first used (runs,
     # profiles, run_stats, pairs, sized_pairs, deltas, classified_changes,
     # ranked_changes, transitions, bigram_deltas, change_summaries, verdicts).
-    d = RunDiff(lines, t.workflow_runs, t.artifacts, options, stage_dir=out)
-    d.__dict__["lines"] = lines.withColumn("ingested_at", F.lit(None).cast("timestamp"))
+    d = RunDiff(lines, t.workflow_runs, t.artifacts, options, stage_dir=out, clean=True)
     for step in ("runs", "profile_rows", "transitions", "resolved", "deltas", "ranked", "verdicts"):
         getattr(d, step)
     sinks.write_table(templates.template_catalog(d.profile_rows), f"{out}/templates")
