@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from logdelta.operators.blocks import with_next, with_position
-from logdelta.operators.sequences import first_departures, template_ngrams
+from logdelta.operators.blocks import with_next, with_next_in_block, with_position
+from logdelta.operators.sequences import first_departures, template_ngrams, transition_probabilities, transitions_of_lines
 
 
 def _lines(spark):
@@ -29,6 +29,21 @@ def test_with_next_matches_lead(spark):
         assert sorted(map(tuple, got.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_transitions_of_blocks_match_those_of_whole_runs(spark):
+    df = _lines(spark)
+    expected = sorted(map(tuple, transition_probabilities(template_ngrams(df, 1 << 20)).collect()))
+    for block in (1, 3, 16, 1 << 20):
+        placed = with_next_in_block(df.union(df), "run_id", "line_no", "template_id", "next_id", block, replayed=True)
+        assert placed.count() == df.count()
+        assert sorted(map(tuple, transitions_of_lines(placed).collect())) == expected
+
+
+def test_a_block_is_gathered_once_for_replays_and_order(spark):
+    placed = with_next_in_block(_lines(spark), "run_id", "line_no", "template_id", "next_id", 16, replayed=True)
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_with_position_matches_row_number(spark):
     df = _lines(spark)
     expected = df.withColumn("pos", (F.row_number().over(Window.partitionBy("run_id").orderBy("line_no")) - 1).cast("long"))
