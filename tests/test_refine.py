@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from logdelta.config import Options
-from logdelta.operators.refine import refine_templates
+from logdelta.operators.refine import constant_positions, refine_templates
 from logdelta.operators.templates import extract_templates
 from logdelta.plans.context import RunDiff
 
@@ -26,6 +26,13 @@ def _refined(spark, rows, runs, min_variants=4):
     return {(r.run_id, r.line_no): (r.template, r.is_error) for r in out.collect()}
 
 
+def test_values_of_lines_are_compared_without_sorting_them(spark):
+    rows = [(1, 0, None, "port 80 took 5s"), (1, 1, None, "port 80 took 7s")]
+    found = constant_positions(extract_templates(_lines(spark, rows)), spark.createDataFrame([(1, 10)], "run_id BIGINT, workflow_id BIGINT"))
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [r.pos for r in found.collect()] == [2]
+
+
 def test_constant_value_restored_and_varying_value_kept_masked(spark):
     rows = [
         (1, 0, None, "timeout after 30000ms"),
