@@ -2,35 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import mask_template, template_id
-from ..functions.text import VARIABLE_TOKEN
+from ..functions.text import VARIABLE_TOKEN, digest
 from .blocks import with_next
 
 
+def _pieces() -> Column:
+    """The pieces of a line that its template masks, from the left."""
+    return F.regexp_extract_all("line", F.lit(VARIABLE_TOKEN), F.lit(0))
+
+
 def held_values(lines: DataFrame) -> DataFrame:
     """The value that a run has at each masked place of a template, null unless all lines with that template agree.
 
-    One row per ``run_id``, ``template_id`` and ``position`` (from 1; 0 stands for the template as a whole). Only the least and the greatest value
-    are kept, so each task hands on one row per place, and replayed lines need not be dropped first.
+    One row per ``run_id``, ``template_id`` and ``position`` (from 1; 0 stands for the template as a whole). ``value`` is a digest of the text, which
+    ``with_values`` finds again. Only the least and the greatest digest are kept, so each task hands on one row per place without sorting its
+    lines, and replayed lines need not be dropped first.
     """
     # The blank at position 0 counts the lines. One with fewer values, which holds a mask as plain text, leaves a gap in a later count.
-    pieces = F.concat(F.array(F.lit("")), F.regexp_extract_all("line", F.lit(VARIABLE_TOKEN), F.lit(0)))
-    placed = lines.select("run_id", template_id(mask_template("line")).alias("template_id"), F.posexplode(pieces).alias("position", "value"))
+    pieces = F.concat(F.array(F.lit("")), _pieces())
+    placed = lines.select("run_id", template_id(mask_template("line")).alias("template_id"), F.posexplode(pieces).alias("position", "text"))
+    a, b = digest("text")
     key = ["run_id", "template_id"]
-    found = placed.groupBy(*key, "position").agg(F.min("value").alias("value"), F.max("value").alias("last"), F.count(F.lit(1)).alias("n"))
+    ends = [end(half).alias(f"{name}_{h}") for h, half in (("a", a), ("b", b)) for name, end in (("min", F.min), ("max", F.max))]
+    found = placed.groupBy(*key, "position").agg(F.count(F.lit(1)).alias("n"), *ends)
     n_lines = F.max("n").over(Window.partitionBy(*key))
-    agreed = F.when((F.col("value") == F.col("last")) & (F.col("n") == n_lines), F.col("value"))
+    agreed = F.when((F.col("min_a") == F.col("max_a")) & (F.col("min_b") == F.col("max_b")) & (F.col("n") == n_lines), F.struct("min_a", "min_b"))
     return found.select(*key, "position", agreed.alias("value"))
 
 
+def with_values(changes: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the texts ``previous_value`` and ``value`` to ``changed_values``; only lines of the runs in ``changes`` are looked through."""
+    now = changes.select("run_id", "template_id", "position")
+    wanted = now.union(changes.select("previous_run_id", "template_id", "position")).distinct()
+    logs = lines.join(wanted.select("run_id").distinct(), "run_id", "left_semi")
+    logs = logs.select("run_id", template_id(mask_template("line")).alias("template_id"), _pieces().alias("pieces"))
+    place = ["run_id", "template_id", "position"]
+    text = F.get("pieces", F.col("position") - 1)
+    # All lines of the run have the same text there.
+    texts = logs.join(wanted, ["run_id", "template_id"]).groupBy(*place).agg(F.min(text).alias("value"))
+    before = texts.select(F.col("run_id").alias("previous_run_id"), "template_id", "position", F.col("value").alias("previous_value"))
+    both = changes.join(texts, place).join(before, ["previous_run_id", "template_id", "position"])
+    return both.select(*place, "previous_value", "value", "held_runs")
+
+
 def changed_values(runs: DataFrame, values: DataFrame, min_held: int = 2) -> DataFrame:
     """Values that changed after at least ``min_held`` runs in a row had the same one.
 
     The runs whose log has the template are put in order for each workflow and base branch. A run without one value for the place ends a row of
-    equal ones. ``held_runs`` counts the runs that had ``previous_value``.
+    equal ones. ``previous_run_id`` is the last run with the value before, and ``held_runs`` counts the runs that had it.
     """
     if min_held < 1:
         raise ValueError("a value is held by at least one run")
@@ -42,7 +65,7 @@ def changed_values(runs: DataFrame, values: DataFrame, min_held: int = 2) -> Dat
     follows = F.coalesce((F.lag("place").over(at_place) == F.col("place") - 1) & (F.lag("value").over(at_place) == F.col("value")), F.lit(False))
     so_far = at_place.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     held = placed.withColumn("first", F.when(~follows, F.col("place"))).withColumn("first", F.max("first").over(so_far))
-    before = F.lag(F.struct("place", "value", (F.col("place") - F.col("first") + 1).alias("held"))).over(at_place)
+    before = F.lag(F.struct("place", "value", "run_id", (F.col("place") - F.col("first") + 1).alias("held"))).over(at_place)
     return (
         held.withColumn("before", before)
         .where((F.col("before.place") == F.col("place") - 1) & (F.col("before.value") != F.col("value")) & (F.col("before.held") >= min_held))
@@ -50,8 +73,7 @@ def changed_values(runs: DataFrame, values: DataFrame, min_held: int = 2) -> Dat
             "run_id",
             "template_id",
             F.col("position").cast("int").alias("position"),
-            F.col("before.value").alias("previous_value"),
-            "value",
+            F.col("before.run_id").alias("previous_run_id"),
             F.col("before.held").cast("long").alias("held_runs"),
         )
     )
