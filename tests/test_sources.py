@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from logdelta.operators.consistency import archive_log_consistency
 from logdelta.sources import archives, lines, reports, runs
 from logdelta.sources.archives import archive_lines
 
@@ -160,3 +161,17 @@ def test_streamed_archive_lines_equal_whole_decode(parts, pad_kb):
     else:
         assert problem is None
         assert lines == _whole_decode(data)
+
+
+def test_input_splits_are_not_sorted_to_find_replays(spark):
+    received = spark.createDataFrame([(1, 0, None, "a", None)], "run_id long, line_no long, ts timestamp, line string, ingested_at timestamp")
+    plan = lines.clean_lines(received)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan.rpartition("Exchange")[2]
+
+
+def test_archive_lines_are_compared_in_order_with_gaps_closed(spark):
+    stored = [(7, 1, 0, "a"), (7, 1, 1, "b"), (8, 2, 0, "a"), (8, 2, 1, "b"), (9, 3, 0, "a")]
+    table = [(1, 4, "a"), (1, 4, "a"), (1, 9, "b"), (2, 0, "b"), (2, 1, "a"), (4, 0, "a")]
+    archives = spark.createDataFrame(stored, "artifact_id long, run_id long, line_no long, line string")
+    found = archive_log_consistency(archives, spark.createDataFrame(table, "run_id long, line_no long, line string"), 5)
+    assert sorted(map(tuple, found.collect())) == [(7, 1, 2, 2, True), (8, 2, 2, 2, False), (9, 3, 1, 0, False)]
