@@ -83,3 +83,11 @@ def test_departures_come_earlier_with_longer_sequences(spark):
         assert [got[3, n] for n in (1, 2, 3)] == [(False, 6, None, None), (True, 3, 30, "a"), (True, 3, 30, "a")]
         assert [got[4, n] for n in (1, 2, 3)] == [(False, 0, None, None), (True, 0, None, None), (True, 0, None, None)]
         assert [got[5, n] for n in (1, 2, 3)] == [(False, 5, None, None), (True, 5, None, None), (True, 5, None, None)]
+
+
+def test_sequences_are_compared_without_their_text(spark):
+    lines = spark.createDataFrame([(run, i, t) for run in (1, 2) for i, t in enumerate("abcab")], "run_id long, line_no long, template_id string")
+    found = first_departures(spark.createDataFrame([(2, 1)], "run_id long, baseline_run_id long"), lines, (2,), 3)
+    stored = {file.rpartition("/")[0] for file in found.inputFiles() if "seen_sequences" in file}
+    assert len(stored) == 1
+    assert {kind for _, kind in spark.read.parquet(*stored).dtypes} <= {"int", "bigint"}
