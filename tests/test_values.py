@@ -1,5 +1,8 @@
 from pyspark.sql import functions as F
 
+from logdelta.functions import template_id
+from logdelta.functions.text import pack_id, unpack_id
+from logdelta.operators.deltas import branching_deltas
 from logdelta.operators.values import changed_values, held_values, with_values
 
 
@@ -13,3 +16,18 @@ def test_changed_values_are_found_without_sorting_lines(spark):
     assert "SortAggregate" not in held._jdf.queryExecution().executedPlan().toString()
     found = with_values(changed_values(runs, held, 2), lines)
     assert [(r.run_id, r.position, r.previous_value, r.value, r.held_runs) for r in found.collect()] == [(3, 1, "v1", "v2", 2)]
+
+
+def test_packed_ids_are_short_and_give_back_any_text(spark):
+    texts = ["a", "", "h:xyz", "h:" + "A" * 32, "x" * 16, "start\u00e9", "h:" + "0" * 32 + " h:" + "1" * 32]
+    ids = spark.createDataFrame([(t,) for t in texts], "id string")
+    ids = ids.union(ids.select(template_id("id"))).withColumn("packed", pack_id("id"))
+    rows = ids.select("id", unpack_id("packed").alias("again"), F.octet_length("packed").alias("size")).collect()
+    assert [r.again for r in rows] == [r.id for r in rows]
+    assert [r.size == 16 for r in rows] == [False] * len(texts) + [True] * len(texts)
+
+
+def test_branching_follows_from_the_probabilities_of_both_sides(spark):
+    bigrams = [(1, "a", "b", 0.5, 1.0), (1, "a", "c", 0.5, None), (1, "b", "a", None, 1.0)]
+    df = spark.createDataFrame(bigrams, "run_id long, src string, dst string, previous_probability double, current_probability double")
+    assert sorted(map(tuple, branching_deltas(df).collect())) == [(1, "a", 1.0, 0.0, -1.0), (1, "b", 0.0, 0.0, 0.0)]
