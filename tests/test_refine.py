@@ -33,6 +33,18 @@ def test_values_of_lines_are_compared_without_sorting_them(spark):
     assert [r.pos for r in found.collect()] == [2]
 
 
+def test_values_are_learned_from_lines_as_delivered(spark):
+    runs = spark.createDataFrame([(1, 10)], "run_id BIGINT, workflow_id BIGINT")
+
+    def found(*rows):
+        return [r.pos for r in constant_positions(extract_templates(_lines(spark, [(1, n, None, line) for n, line in rows])), runs).collect()]
+
+    # A replayed line is still one line.
+    assert found((0, "port 80"), (0, "port 80")) == []
+    # A token that reads like a mask stands in a mask's place.
+    assert found((0, "a <*> took 5s"), (1, "a 7 took 5s")) == [6]
+
+
 def test_constant_value_restored_and_varying_value_kept_masked(spark):
     rows = [
         (1, 0, None, "timeout after 30000ms"),
