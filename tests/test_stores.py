@@ -61,6 +61,24 @@ def test_days_without_new_rows_are_emptied_and_others_kept(spark):
     assert _rows(spark.read.schema(table.schema).parquet(path)) == [(0, day[0]), (4, day[4]), (9, day[2])]
 
 
+def test_stored_runs_are_replaced_alone_and_share_folders(spark):
+    path = tempfile.mkdtemp(prefix="runs-") + "/table"
+    lines = spark.range(200).selectExpr("id run_id", "explode(sequence(0L, 2L)) line_no", "'old' line")
+    sinks.replace_runs(lines, lines.select("run_id").distinct(), path, buckets=4)
+    again = lines.where("run_id < 5 and line_no < 2").withColumn("line", F.lit("new"))
+    sinks.replace_runs(again, again.select("run_id").distinct(), path, buckets=4)
+    stored = spark.read.parquet(path).select("run_id", "line_no", "line")
+    assert _rows(stored) == _rows(lines.where("run_id >= 5").union(again))
+    assert len([name for name in os.listdir(path) if "=" in name]) == 4
+
+
+def test_publishing_many_runs_makes_few_folders(spark, next_session):
+    root = sf_dir("odd")
+    published = jobs.publish_baselines(spark, root).count()
+    folders = [name for name in os.listdir(store_dir(spark, "baseline_store", root)) if "=" in name]
+    assert len(folders) <= 64 < published
+
+
 def test_repeated_keys_leave_documents_readable(spark):
     doc = '{"summary": {"total_changes": 1}, "summary": {"total_changes": 2}}'
     stored = spark.createDataFrame([(1, 1, "p", doc)], "report_id long, run_id long, path string, doc string")
