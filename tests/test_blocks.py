@@ -91,3 +91,13 @@ def test_sequences_are_compared_without_their_text(spark):
     stored = {file.rpartition("/")[0] for file in found.inputFiles() if "seen_sequences" in file}
     assert len(stored) == 1
     assert {kind for _, kind in spark.read.parquet(*stored).dtypes} <= {"int", "bigint"}
+
+
+def test_replays_are_dropped_where_the_next_row_is_found(spark):
+    rows = [(1, n, f"v{n}") for n in (0, 1, 2, 5, 9) for _ in range(1 + n % 3)] + [(2, 0, "w"), (2, 0, "w")]
+    df = spark.createDataFrame(rows, "k long, n long, v string")
+    placed = with_next_in_block(df, "k", "n", "v", "next", 4, replayed=True)
+    got = sorted(((r.k, r.n, r.v, r.next) for r in placed.collect()), key=repr)
+    assert got == [(1, 0, "v0", "v1"), (1, 1, "v1", "v2"), (1, 2, "v2", None), (1, 5, "v5", None), (1, 9, "v9", None), (2, 0, "w", None)]
+    # One pass over the sorted rows does both; an aggregate would go through them once more.
+    assert "Aggregate" not in placed._jdf.queryExecution().optimizedPlan().toString()
