@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from logdelta.functions import template_id
 from logdelta.functions.text import pack_id, unpack_id
-from logdelta.operators.deltas import branching_deltas
+from logdelta.operators.deltas import branching_deltas, entropy_changes
 from logdelta.operators.values import changed_values, held_values, with_values
 
 
@@ -31,3 +31,19 @@ def test_branching_follows_from_the_probabilities_of_both_sides(spark):
     bigrams = [(1, "a", "b", 0.5, 1.0), (1, "a", "c", 0.5, None), (1, "b", "a", None, 1.0)]
     df = spark.createDataFrame(bigrams, "run_id long, src string, dst string, previous_probability double, current_probability double")
     assert sorted(map(tuple, branching_deltas(df).collect())) == [(1, "a", 1.0, 0.0, -1.0), (1, "b", 0.0, 0.0, 0.0)]
+
+
+def test_moved_entropies_are_found_without_unchanged_bigrams(spark):
+    bigrams = [
+        (1, "moved", "a", 0.25, 0.5), (1, "moved", "b", 0.25, 0.5), (1, "moved", "c", 0.5, None),
+        (1, "same", "a", 0.25, 0.25), (1, "same", "b", 0.75, 0.75),
+        (1, "other successor", "a", 1.0, None), (1, "other successor", "b", None, 1.0),
+        (1, "partly", "a", 0.5, 0.5), (1, "partly", "b", 0.5, 0.25), (1, "partly", "c", None, 0.25),
+        (None, None, None, 0.5, None), (None, None, "a", 0.5, 1.0),
+    ]
+    df = spark.createDataFrame(bigrams, "run_id long, src string, dst string, previous_probability double, current_probability double")
+    kept = entropy_changes(df)
+    # Probabilities of a half and a quarter add the same to an entropy.
+    assert {(r.src, r.dst) for r in kept.collect()} == {("moved", "c"), ("partly", "c"), (None, None), (None, "a")}
+    moved = [{(r.run_id, r.template_id): r.delta_bits for r in branching_deltas(x).where("abs(delta_bits) > 1e-9").collect()} for x in (df, kept)]
+    assert moved[0] == moved[1] == {(1, "moved"): -0.5, (1, "partly"): 0.5, (None, None): -1.0}
