stream_run_diffs: find replays and successions of arriving lines without shuffling their text

Symptom: A micro-batch shuffles the text of all arriving lines to drop replays, reads that shuffle twice and masks every line twice; profiles and transitions of the runs are computed again for each use.
Evidence: the profiler's event log shows two stages that read the same text shuffle and both mask it, and template ids shuffled as 34 characters.
Fix: Lines are masked where they are read and kept as ids for the batch, replays and successions are found in one pass over blocks, ids are shuffled in 16 bytes, and profiles and transitions are written once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2861 -> 2260 s, shuffle 11.12 -> 6.58 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 2.67 GB, longest task 21 -> 42 s, peak JVM execution memory of a task 646 -> 780 MB; at 6 GB of input CPU 13923 -> 10879 s, shuffle 69.74 -> 38.63 GB, spill 9.05 -> 9.76 GB, read 14.53 -> 14.60 GB, longest task 52 -> 45 s, peak JVM execution memory of a task 1040 -> 1130 MB; with hot keys, at 1 GB of input CPU 2607 -> 2293 s, shuffle 10.78 -> 6.30 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 2.60 GB, longest task 21 -> 35 s, peak JVM execution memory of a task 646 -> 780 MB.

@@ -16,15 +16,22 @@ def block_of(line_no: str, block_size: int) -> Column:
     return F.floor(F.col(line_no) / F.lit(block_size)).cast("long")
 
 
-def with_next(df: DataFrame, key: str, order: str, value: str, out: str, block_size: int) -> DataFrame:
+def with_next(df: DataFrame, key: str, order: str, value: str, out: str, block_size: int, replayed: bool = False) -> DataFrame:
     """Add ``out`` = ``value`` of the next row of the same ``key`` in ``order``.
 
     Inside a block this is ``lead``.  The last row of a block takes the first row
-    of the next non-empty block, found by a window over one row per block.
+    of the next non-empty block, found by a window over one row per block. With ``replayed``, rows that agree on ``key`` and ``order``
+    are replays, and one of them is kept.
     """
-    b = df.withColumn("_block", block_of(order, block_size))
-    within = b.withColumn(out, F.lead(value).over(Window.partitionBy(key, "_block").orderBy(order)))
-    heads = b.groupBy(key, "_block").agg(F.min(F.struct(F.col(order), F.col(value))).alias("_head"))
+    if replayed:
+        within = with_next_in_block(df, key, order, value, out, block_size, replayed)
+        # Blocks are sorted by now. With all columns in the first row, both uses of the blocks read the same shuffle.
+        first = F.struct(order, value, *[c for c in df.columns if c not in (key, order, value)])
+        heads = within.groupBy(key, "_block").agg(F.min(first).alias("_head"))
+    else:
+        b = df.withColumn("_block", block_of(order, block_size))
+        within = b.withColumn(out, F.lead(value).over(Window.partitionBy(key, "_block").orderBy(order)))
+        heads = b.groupBy(key, "_block").agg(F.min(F.struct(F.col(order), F.col(value))).alias("_head"))
     following = heads.select(
         key,
         "_block",

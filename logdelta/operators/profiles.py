@@ -36,8 +36,8 @@ def profile_rows(templated: DataFrame) -> DataFrame:
 def of_successions(rows: DataFrame) -> DataFrame:
     """Profiles of logs known by the successions of their templates, without times."""
     time = F.lit(None).cast("timestamp")
-    counts = rows.groupBy("run_id", "template_id", "is_error").agg(F.sum("n").alias("n"))
-    return counts.withColumns({"min_ts": time, "max_ts": time})
+    counts = rows.withColumn("template_id", pack_id("template_id")).groupBy("run_id", "template_id", "is_error").agg(F.sum("n").alias("n"))
+    return counts.withColumns({"template_id": unpack_id("template_id"), "min_ts": time, "max_ts": time})
 
 
 def template_profiles(profiles: DataFrame) -> DataFrame:

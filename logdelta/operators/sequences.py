@@ -54,21 +54,22 @@ def with_probability(counts: DataFrame) -> DataFrame:
     return counts.withColumn("n_out", n_out).withColumn("probability", F.col("n") / F.col("n_out"))
 
 
-def successions(templated: DataFrame, key: str, block_size: int) -> DataFrame:
+def successions(templated: DataFrame, key: str, block_size: int, replayed: bool = False) -> DataFrame:
     """What a comparison needs to know of a log: how often each template was followed by each other one.
 
     One row per ``key``, ``template_id``, ``is_error`` and ``next_id`` (null for the last line), with ``n``. Small beside the log, it gives both its
-    profile and its transitions.
+    profile and its transitions. ``replayed`` says that lines may have been delivered more than once; each counts once.
     """
-    lines = templated.select(key, "line_no", "template_id", "is_error")
-    following = with_next(lines, key=key, order="line_no", value="template_id", out="next_id", block_size=block_size)
-    return following.groupBy(key, "template_id", "is_error", "next_id").agg(F.count(F.lit(1)).alias("n"))
+    lines = templated.select(key, "line_no", pack_id("template_id").alias("template_id"), "is_error")
+    following = with_next(lines, key=key, order="line_no", value="template_id", out="next_id", block_size=block_size, replayed=replayed)
+    counted = following.groupBy(key, "template_id", "is_error", "next_id").agg(F.count(F.lit(1)).alias("n"))
+    return counted.withColumns({name: unpack_id(name) for name in ("template_id", "next_id")})
 
 
 def of_successions(rows: DataFrame) -> DataFrame:
     """Transition probabilities of logs known by their ``successions``."""
-    pairs = rows.where("next_id is not null").select("run_id", F.col("template_id").alias("src"), F.col("next_id").alias("dst"), "n")
-    return with_probability(pairs)
+    pairs = rows.where("next_id is not null").select("run_id", pack_id("template_id").alias("src"), pack_id("next_id").alias("dst"), "n")
+    return with_probability(pairs).withColumns({name: unpack_id(name) for name in ("src", "dst")})
 
 
 def branching_entropy(transitions: DataFrame) -> DataFrame:

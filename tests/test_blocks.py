@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logdelta.operators.blocks import with_next, with_next_in_block, with_position
-from logdelta.operators.sequences import first_departures, template_ngrams, transition_probabilities, transitions_of_lines
+from logdelta.operators.sequences import first_departures, successions, template_ngrams, transition_probabilities, transitions_of_lines
 
 
 def _lines(spark):
@@ -38,6 +38,16 @@ def test_transitions_of_blocks_match_those_of_whole_runs(spark):
         assert sorted(map(tuple, transitions_of_lines(placed).collect())) == expected
 
 
+def test_successions_count_replayed_lines_once(spark):
+    df = _lines(spark)
+    unnumbered = spark.createDataFrame([(3, None, None)], df.schema)
+    df = df.union(unnumbered).withColumn("is_error", F.lit(False))
+    for block in (3, 1 << 20):
+        once, replayed = successions(df, "run_id", block), successions(df.union(df), "run_id", block, replayed=True)
+        assert set(map(tuple, replayed.collect())) == set(map(tuple, once.collect()))
+        assert once.agg(F.sum("n")).first()[0] == df.count()
+
+
 def test_a_block_is_gathered_once_for_replays_and_order(spark):
     placed = with_next_in_block(_lines(spark), "run_id", "line_no", "template_id", "next_id", 16, replayed=True)
     plan = placed._jdf.queryExecution().executedPlan().toString()
